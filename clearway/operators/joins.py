@@ -1,0 +1,18 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``dim`` for broadcast only if it holds at most ``max_rows`` rows.
+
+    The count runs once on the dimension (for a Parquet table it is answered
+    from file footers).  A larger dimension is returned unmarked, so the
+    planner and adaptive execution choose a shuffle join from measured sizes.
+    """
+    if dim.count() <= max_rows:
+        return F.broadcast(dim)
+    return dim

@@ -1,0 +1,183 @@
+"""Numbering rows within groups without sending a whole group to one task.
+
+A window ``row_number() OVER (PARTITION BY g ORDER BY o)`` puts every row of a
+group into a single task.  One importer may hold a large share of all lines,
+so positions are computed here with a range shuffle instead:
+
+1. Rows are range-partitioned and sorted on ``(g, o)``.  A large group spreads
+   over several consecutive partitions.
+2. One pass over each sorted partition (Arrow batches, vectorized with NumPy)
+   numbers the rows of every group locally and records the previous row's
+   values of selected columns.
+3. Only the first group of a partition can have started in an earlier
+   partition.  A small aggregate gives, per partition and group, the row count
+   and the values of its last row; a running sum over partitions turns counts
+   into offsets.  The rows that need an offset number at most one per
+   partition, so that table is bounded by the partition count and is
+   broadcast.
+
+The result equals ``row_number()`` and ``lag()`` over the window; among rows
+that tie on every ordering column the order is arbitrary, but positions stay
+distinct and gap-free.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_PART = "__part"
+_LOCAL = "__local"
+
+
+def _changed(cur: pa.Array, prev_last, batch_len: int) -> np.ndarray:
+    """Boolean mask: row i differs (null-safe) from row i-1 of the stream."""
+    if batch_len == 0:
+        return np.zeros(0, dtype=bool)
+    prev = pa.concat_arrays([pa.array([prev_last], type=cur.type), cur.slice(0, batch_len - 1)])
+    eq = pc.equal(cur, prev)
+    both_null = pc.and_(pc.is_null(cur), pc.is_null(prev))
+    same = pc.or_kleene(pc.fill_null(eq, False), both_null)
+    return ~np.asarray(same.to_numpy(zero_copy_only=False), dtype=bool)
+
+
+def _local_numbering(group_cols: Sequence[str], lag_cols: Sequence[str]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carry_keys = None
+        carry_count = 0
+        carry_lag = {c: None for c in lag_cols}
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            start = np.zeros(n, dtype=bool)
+            for i, g in enumerate(group_cols):
+                col = batch.column(batch.schema.get_field_index(g))
+                if carry_keys is None:
+                    first_diff = np.ones(n, dtype=bool)
+                    first_diff[1:] = _changed(col, None, n)[1:]
+                    start |= first_diff
+                else:
+                    start |= _changed(col, carry_keys[i], n)
+            if carry_keys is None:
+                start[0] = True
+            idx = np.arange(n, dtype=np.int64)
+            last_start = np.maximum.accumulate(np.where(start, idx, -1))
+            local = np.where(last_start >= 0, idx - last_start + 1, idx + 1 + carry_count)
+            cols = list(batch.columns) + [pa.array(local, type=pa.int64())]
+            names = list(batch.schema.names) + [_LOCAL]
+            for c in lag_cols:
+                col = batch.column(batch.schema.get_field_index(c))
+                prev = pa.concat_arrays([pa.array([carry_lag[c]], type=col.type), col.slice(0, n - 1)])
+                # The first row of a group has no previous row in that group.
+                prev = pc.if_else(pa.array(start), pa.nulls(n, type=col.type), prev)
+                cols.append(prev)
+                names.append(f"prev_{c}")
+            yield pa.RecordBatch.from_arrays(cols, names=names)
+            carry_keys = [batch.column(batch.schema.get_field_index(g))[n - 1].as_py()
+                          for g in group_cols]
+            carry_count = int(local[-1])
+            carry_lag = {c: batch.column(batch.schema.get_field_index(c))[n - 1].as_py()
+                         for c in lag_cols}
+    return run
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str) -> DataFrame:
+    cond = None
+    for c in cols:
+        e = left[c].eqNullSafe(right[c])
+        cond = e if cond is None else cond & e
+    joined = left.join(right, cond, how)
+    return joined.select(*[left[c] for c in left.columns],
+                         *[right[c] for c in right.columns if c not in cols])
+
+
+def number_within_groups(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
+                         position_col: str = "position", lag_cols: Sequence[str] = (),
+                         num_partitions: int | None = None) -> DataFrame:
+    """Add ``position`` (1..n per group in ``order_cols`` order) and ``prev_<c>``.
+
+    ``prev_<c>`` is the value of column ``c`` on the previous row of the same
+    group, NULL on the group's first row.  Ordering is ascending with NULLs
+    first, as in ``ORDER BY`` on Spark.  Works for groups of any size.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*group_cols, *order_cols]
+    ordered = (df.repartitionByRange(n, *keys)
+                 .sortWithinPartitions(*keys)
+                 .withColumn(_PART, F.spark_partition_id()))
+
+    out_schema = T.StructType(
+        list(ordered.schema.fields)
+        + [T.StructField(_LOCAL, T.LongType())]
+        + [T.StructField(f"prev_{c}", ordered.schema[c].dataType) for c in lag_cols]
+    )
+    numbered = ordered.mapInArrow(_local_numbering(list(group_cols), list(lag_cols)), out_schema)
+
+    last = F.max_by(F.struct(*[F.col(c) for c in lag_cols]), F.struct(*order_cols)) if lag_cols else None
+    aggs = [F.count(F.lit(1)).alias("__n")] + ([last.alias("__last")] if lag_cols else [])
+    blocks = ordered.groupBy(_PART, *group_cols).agg(*aggs)
+    w = Window.partitionBy(*group_cols).orderBy(_PART)
+    carried = blocks.withColumn(
+        "__offset", F.coalesce(F.sum("__n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    if lag_cols:
+        carried = carried.withColumn("__prev_last", F.lag("__last").over(w))
+    # Only the first group of a partition can continue from an earlier one,
+    # so at most one row per partition survives this filter.
+    fixes = carried.filter(F.col("__offset") > 0).select(
+        _PART, *group_cols, "__offset", *(["__prev_last"] if lag_cols else []))
+
+    joined = _null_safe_join(numbered, F.broadcast(fixes), [_PART, *group_cols], "left")
+    offset = F.coalesce(F.col("__offset"), F.lit(0))
+    result = joined.withColumn(position_col, F.col(_LOCAL) + offset)
+    for c in lag_cols:
+        result = result.withColumn(
+            f"prev_{c}",
+            F.when((F.col(_LOCAL) == 1) & (offset > 0), F.col("__prev_last")[c])
+             .otherwise(F.col(f"prev_{c}")))
+    drop = [_PART, _LOCAL, "__offset"] + (["__prev_last"] if lag_cols else [])
+    return result.drop(*drop)
+
+
+def runs_within_groups(numbered: DataFrame, group_cols: Sequence[str], value_col: str,
+                       position_col: str = "position") -> DataFrame:
+    """Maximal blocks of consecutive positions with equal ``value_col``.
+
+    ``numbered`` must carry ``position_col`` and ``prev_<value_col>`` from
+    :func:`number_within_groups`.  Returns one row per run with ``run_start``,
+    ``run_end``, ``run_length`` and the value.  A run ends one position before
+    the next run of its group starts, or at the group's last position.
+    """
+    pos = F.col(position_col)
+    starts = numbered.filter(
+        (pos == 1) | ~F.col(value_col).eqNullSafe(F.col(f"prev_{value_col}"))
+    ).select(*group_cols, pos.alias("run_start"), value_col)
+    sizes = numbered.groupBy(*group_cols).agg(F.max(pos).alias("__last_pos"))
+    # The next run's start is the previous row when runs are taken in
+    # descending order of start.
+    backwards = number_within_groups(
+        starts.withColumn("__neg_start", -F.col("run_start")),
+        group_cols, ["__neg_start"], position_col="__k", lag_cols=["run_start"])
+    with_size = _null_safe_join(backwards, sizes, list(group_cols), "inner")
+    run_end = F.coalesce(F.col("prev_run_start") - 1, F.col("__last_pos"))
+    return with_size.select(
+        *group_cols,
+        F.col("run_start").cast("bigint").alias("run_start"),
+        run_end.cast("bigint").alias("run_end"),
+        (run_end - F.col("run_start") + 1).cast("bigint").alias("run_length"),
+        value_col,
+    )
+
+
+def first_in_block(numbered: DataFrame, value_col: str, position_col: str = "position") -> Column:
+    """1 on the first row of each block of equal ``value_col`` values, else 0."""
+    return F.when(
+        (F.col(position_col) == 1) | ~F.col(value_col).eqNullSafe(F.col(f"prev_{value_col}")),
+        F.lit(1)).otherwise(F.lit(0))
