@@ -10,9 +10,9 @@ so positions are computed here with a range shuffle instead:
    numbers the rows of every group locally and records the previous row's
    values of selected columns.
 3. Only the first group of a partition can have started in an earlier
-   partition.  A small aggregate gives, per partition and group, the row count
-   and the values of its last row; a running sum over partitions turns counts
-   into offsets.  The rows that need an offset number at most one per
+   partition.  An aggregate of the numbered rows gives, per partition and
+   group, the row count and the values of its last row; a running sum over
+   partitions turns counts into offsets.  The rows that need an offset number at most one per
    partition, so that table is bounded by the partition count and is
    broadcast.
 
@@ -121,9 +121,14 @@ def number_within_groups(df: DataFrame, group_cols: Sequence[str], order_cols: S
     )
     numbered = ordered.mapInArrow(_local_numbering(list(group_cols), list(lag_cols)), out_schema)
 
-    last = F.max_by(F.struct(*[F.col(c) for c in lag_cols]), F.struct(*order_cols)) if lag_cols else None
-    aggs = [F.count(F.lit(1)).alias("__n")] + ([last.alias("__last")] if lag_cols else [])
-    blocks = ordered.groupBy(_PART, *group_cols).agg(*aggs)
+    # The summary comes from the numbered rows themselves, so it reads the
+    # very same range-partitioned data (one shared exchange) as the rows it
+    # is joined back to.  Local numbers restart in every partition, so the
+    # largest one is the group's row count there.
+    last = F.max_by(F.struct(*[F.col(c) for c in lag_cols]),
+                    F.col(_LOCAL)) if lag_cols else None
+    aggs = [F.max(_LOCAL).alias("__n")] + ([last.alias("__last")] if lag_cols else [])
+    blocks = numbered.groupBy(_PART, *group_cols).agg(*aggs)
     w = Window.partitionBy(*group_cols).orderBy(_PART)
     carried = blocks.withColumn(
         "__offset", F.coalesce(F.sum("__n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
@@ -131,10 +136,15 @@ def number_within_groups(df: DataFrame, group_cols: Sequence[str], order_cols: S
         carried = carried.withColumn("__prev_last", F.lag("__last").over(w))
     # Only the first group of a partition can continue from an earlier one,
     # so at most one row per partition survives this filter.
+    keys = [_PART, *group_cols]
     fixes = carried.filter(F.col("__offset") > 0).select(
-        _PART, *group_cols, "__offset", *(["__prev_last"] if lag_cols else []))
-
-    joined = _null_safe_join(numbered, F.broadcast(fixes), [_PART, *group_cols], "left")
+        *[F.col(k).alias(f"__fix{i}") for i, k in enumerate(keys)],
+        "__offset", *(["__prev_last"] if lag_cols else []))
+    same = [F.col(k).eqNullSafe(F.col(f"__fix{i}")) for i, k in enumerate(keys)]
+    cond = same[0]
+    for e in same[1:]:
+        cond = cond & e
+    joined = numbered.join(F.broadcast(fixes), cond, "left").drop(*[f"__fix{i}" for i in range(len(keys))])
     offset = F.coalesce(F.col("__offset"), F.lit(0))
     result = joined.withColumn(position_col, F.col(_LOCAL) + offset)
     for c in lag_cols:

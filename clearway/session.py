@@ -12,15 +12,18 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "clearway") -> SparkSession:
+                  app_name: str = "clearway", checkpoint_dir: str | None = None) -> SparkSession:
     """Create (or reuse) a session configured for the jobs in this package.
 
     Adaptive execution re-plans joins from runtime sizes (a side is only
     broadcast when its measured size is under the threshold) and splits skewed
     shuffle partitions.  Timestamps are interpreted in UTC.
     """
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     spark = (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -29,6 +32,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
@@ -39,21 +43,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting must name a shared file system folder.  Only a
-    local-mode session without the setting gets a private folder, created once
-    and recorded in the session so that later calls agree.
+    On a cluster the setting must name a shared file system folder (it is a
+    static setting, given when the session is built).  Only a local-mode
+    session without it gets a private folder, created once and recorded as the
+    context's checkpoint folder so that later calls agree.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; name a shared folder for checkpoints")
-    root = tempfile.mkdtemp(prefix="clearway-ckpt-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clearway-ckpt-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:

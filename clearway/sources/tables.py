@@ -43,7 +43,7 @@ def list_files(spark: SparkSession, path: str, suffix: str) -> list[str]:
     return sorted(r.path for r in listing.collect())
 
 
-def _header(spark: SparkSession, path: str, fmt: str, sep: str = ",") -> list[str]:
+def file_header(spark: SparkSession, path: str, fmt: str, sep: str = ",") -> list[str]:
     if fmt == "parquet":
         return spark.read.parquet(path).columns
     return spark.read.option("header", True).option("sep", sep).csv(path).columns
@@ -83,7 +83,7 @@ def scan_manifest(spark: SparkSession, path: str | list[str], fmt: str = "parque
     one by one and sets aside those that do not fit.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    first = _header(spark, paths[0], fmt)
+    first = file_header(spark, paths[0], fmt)
     mapped = manifest_file_columns(first)
     if mapped is None:
         raise ValueError(f"manifest columns do not match: {first}")
@@ -109,7 +109,7 @@ def scan_tariff(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """
     from clearway.functions import normalize_hs_code
 
-    columns = _header(spark, path, fmt, sep="\t")
+    columns = file_header(spark, path, fmt, sep="\t")
     mapped = [schemas.TARIFF_HEADERS.get(c, c) for c in columns]
     mapped = ["anti_dumping" if c == "anti-dumping" else c for c in mapped]
     if fmt == "parquet":
@@ -137,7 +137,7 @@ def scan_senders(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     repeated ids included; :func:`clearway.operators.documents.load_senders`
     repairs the postcode.
     """
-    columns = _header(spark, path, fmt)
+    columns = file_header(spark, path, fmt)
     mapped = [schemas.SENDER_HEADERS.get(c, c) for c in columns]
     if fmt == "parquet":
         raw = spark.read.parquet(path).toDF(*mapped)
