@@ -24,7 +24,13 @@ from clearway.functions import (
 from clearway.operators.ranking import first_in_block, number_within_groups, runs_within_groups
 
 HOUSE = ["shipment_id", "vat_no"]
-DOCUMENT_ORDER = ["carton_id", "line_no"]
+# Lines print by carton id, then line number.  Differing versions of one line
+# that arrived at the same instant tie on both; the remaining columns order
+# them so that positions are reproducible.
+DOCUMENT_ORDER = ["carton_id", "line_no", "waybill", "hs_code", "name_en", "name_zh",
+                  "quantity", "unit_price", "gross_kg", "material", "product_url", "tracking_no",
+                  "master_bill", "eori", "consignee", "street", "postcode", "city", "country_code",
+                  "country_name", "delivery_country", "incoterm", "incoterm_city", "regime"]
 CAPACITY_LINES = 1980  # lines that fit one printed invoice
 CURRENCY = "EUR"
 ORIGIN_COUNTRY = "CN"
@@ -66,7 +72,7 @@ def document_positions(lines: DataFrame) -> DataFrame:
 
 def document_order(lines: DataFrame) -> DataFrame:
     """Position of every line within its house in document order."""
-    narrow = lines.select("shipment_id", "line_no", "vat_no", "carton_id", "waybill")
+    narrow = lines.select("shipment_id", "vat_no", *DOCUMENT_ORDER)
     return document_positions(narrow).select(
         "shipment_id", "line_no", "vat_no", "carton_id", F.col("position").cast("bigint"))
 
@@ -197,8 +203,8 @@ def hs_summary(lines: DataFrame) -> DataFrame:
 def consignee_profile(lines: DataFrame) -> DataFrame:
     """Importer name, ids, address and terms from each house's first line.
 
-    The first line is the lowest (carton id, line number), chosen with a
-    ``min_by`` aggregate, which combines partial results on the map side.
+    The first line is the lowest in document order, chosen with a ``min_by``
+    aggregate, which combines partial results on the map side.
     """
     first = lines.groupBy(*HOUSE).agg(
         F.min_by(F.struct(*PROFILE_COLUMNS), F.struct(*DOCUMENT_ORDER)).alias("p"))

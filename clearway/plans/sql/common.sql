@@ -88,7 +88,15 @@ house_numbers AS (
     FROM houses
 ),
 positions AS (
-    SELECT *, row_number() OVER (PARTITION BY shipment_id, vat_no ORDER BY carton_id, line_no) AS position
+    SELECT *, row_number() OVER (PARTITION BY shipment_id, vat_no
+                                 ORDER BY carton_id, line_no, waybill NULLS FIRST, hs_code NULLS FIRST,
+                                          name_en NULLS FIRST, name_zh NULLS FIRST, quantity NULLS FIRST,
+                                          unit_price NULLS FIRST, gross_kg NULLS FIRST, material NULLS FIRST,
+                                          product_url NULLS FIRST, tracking_no NULLS FIRST, master_bill NULLS FIRST,
+                                          eori NULLS FIRST, consignee NULLS FIRST, street NULLS FIRST,
+                                          postcode NULLS FIRST, city NULLS FIRST, country_code NULLS FIRST,
+                                          country_name NULLS FIRST, delivery_country NULLS FIRST,
+                                          incoterm NULLS FIRST, incoterm_city NULLS FIRST, regime NULLS FIRST) AS position
     FROM lines
 ),
 labels AS (
@@ -97,12 +105,11 @@ labels AS (
 ),
 profile AS (
     SELECT shipment_id, vat_no,
-        arg_min({'consignee': consignee, 'eori': eori, 'street': street, 'postcode': postcode,
-                 'city': city, 'country_code': country_code, 'country_name': country_name,
-                 'delivery_country': delivery_country, 'incoterm': incoterm,
-                 'incoterm_city': incoterm_city, 'regime': regime},
-                {'c': carton_id, 'l': line_no}) AS p
-    FROM lines GROUP BY shipment_id, vat_no
+        {'consignee': consignee, 'eori': eori, 'street': street, 'postcode': postcode,
+         'city': city, 'country_code': country_code, 'country_name': country_name,
+         'delivery_country': delivery_country, 'incoterm': incoterm,
+         'incoterm_city': incoterm_city, 'regime': regime} AS p
+    FROM positions WHERE position = 1
 ),
 sender_by_shipment AS (
     SELECT p.shipment_id, p.sender_id, one.sender_name, one.sender_street, one.sender_city,
@@ -123,3 +130,135 @@ sender_by_shipment AS (
         FROM senders_loaded GROUP BY sender_id
     ) one ON p.sender_id = one.sender_id
 )
+,
+-- Tariff refresh.  The audit date is the jobs' default, 2025-01-31.
+page_codes AS (
+    SELECT
+        CASE WHEN NOT regexp_full_match(regexp_replace(trim(hs_code), '\.0$', ''), '[0-9]+') THEN NULL
+             WHEN length(regexp_replace(trim(hs_code), '\.0$', '')) > 10
+                 THEN substr(regexp_replace(trim(hs_code), '\.0$', ''), 1, 10)
+             WHEN length(regexp_replace(trim(hs_code), '\.0$', '')) = 9
+                 THEN '0' || regexp_replace(trim(hs_code), '\.0$', '')
+             ELSE regexp_replace(trim(hs_code), '\.0$', '') END AS hs_code,
+        fetched_on, html
+    FROM tariff_pages
+),
+pages_latest AS (
+    SELECT * FROM page_codes
+    WHERE hs_code IS NOT NULL AND fetched_on <= DATE '2025-01-31'
+    QUALIFY row_number() OVER (PARTITION BY hs_code ORDER BY fetched_on DESC, html) = 1
+),
+page_fields AS (
+    SELECT hs_code, fetched_on,
+        CASE WHEN regexp_matches(html, '(?s)<span[^>]*class="[^"]*\bsmaller-title\b[^"]*"[^>]*>(.*?)</span>')
+             THEN replace(regexp_replace(regexp_extract(html, '(?s)<span[^>]*class="[^"]*\bsmaller-title\b[^"]*"[^>]*>(.*?)</span>', 1), '<[^>]*>', '', 'g'), ' ', '') END AS title_code,
+        CASE WHEN regexp_matches(html, '(?s)<ul[^>]*class="[^"]*\bnostyle\b[^"]*"[^>]*>(.*?)</ul>')
+             THEN replace(replace(regexp_replace(regexp_extract(html, '(?s)<ul[^>]*class="[^"]*\bnostyle\b[^"]*"[^>]*>(.*?)</ul>', 1), '<[^>]*>', '', 'g'), chr(10), ''), repeat(' ', 35), ' /') END AS description,
+        CASE WHEN regexp_matches(html, '(?s)<table[^>]*class="[^"]*\btable-nopadding\b[^"]*"[^>]*>(.*?)</table>')
+             THEN replace(regexp_replace(replace(regexp_replace(regexp_extract(html, '(?s)<table[^>]*class="[^"]*\btable-nopadding\b[^"]*"[^>]*>(.*?)</table>', 1), '<[^>]*>', '', 'g'), chr(10), ''), '^\s+|\s+$', '', 'g'), 'Footnotes:', '') END AS footnotes,
+        CASE WHEN regexp_matches(html, '(?s)<table[^>]*class="[^"]*\btable-nopadding\b[^"]*\bbottom-aligned\b[^"]*"[^>]*>(.*?)</table>')
+             THEN replace(regexp_replace(replace(regexp_replace(regexp_extract(html, '(?s)<table[^>]*class="[^"]*\btable-nopadding\b[^"]*\bbottom-aligned\b[^"]*"[^>]*>(.*?)</table>', 1), '<[^>]*>', '', 'g'), chr(10), ''), '^\s+|\s+$', '', 'g'), 'Supplementary unit:', '') END AS supplementary_unit
+    FROM pages_latest
+),
+page_blocks AS (
+    SELECT hs_code, fetched_on, CAST(i AS INTEGER) AS block_no,
+           string_split(regexp_replace(block, '<[^>]*>', '', 'g'), chr(10)) AS t
+    FROM (
+        SELECT hs_code, fetched_on, unnest(l) AS block, generate_subscripts(l, 1) AS i
+        FROM (SELECT hs_code, fetched_on,
+                     regexp_extract_all(html, '(?s)<div[^>]*class="[^"]*\bmeas-header\b[^"]*"[^>]*>(.*?)</div>', 1) AS l
+              FROM pages_latest) x
+    ) y
+),
+page_measures AS (
+    SELECT hs_code, fetched_on, block_no, t[1] AS block_type, CAST(m + 1 AS INTEGER) AS measure_no,
+           trim(t[20 + 20 * m] || '  ' || t[21 + 20 * m]) AS area,
+           trim(t[22 + 20 * m] || '  ' || t[23 + 20 * m]) AS measure_type,
+           trim(t[24 + 20 * m] || '  ' || t[25 + 20 * m]) AS rate
+    FROM (SELECT *, unnest(range(CASE WHEN len(t) >= 39 THEN (len(t) - 19) // 20 ELSE 0 END)) AS m
+          FROM page_blocks) z
+),
+facts AS (
+    SELECT p.hs_code,
+        (SELECT arg_min(rate, block_no * 1000000 + measure_no) FROM page_measures m
+          WHERE m.hs_code = p.hs_code AND trim(block_type) = 'Tariff measures'
+            AND measure_type = 'Third country duty') AS duty,
+        coalesce((SELECT bool_or(area = 'CN - China') FROM page_measures m WHERE m.hs_code = p.hs_code), false)
+            AS anti_dumping
+    FROM pages_latest p
+),
+stat_rows AS (
+    SELECT cn8, CAST(i AS INTEGER) AS row_no, r->>'country' AS country,
+           json_extract_string(r, '$.samples."2021".importValue') AS value_text,
+           json_extract_string(r, '$.samples."2021".importQuantity') AS quantity_text
+    FROM (
+        SELECT cn8, unnest(CAST(json_extract(body, '$.rows') AS JSON[])) AS r,
+               generate_subscripts(CAST(json_extract(body, '$.rows') AS JSON[]), 1) AS i
+        FROM trade_stats_raw
+        WHERE CASE WHEN json_valid(body) THEN json_type(body, '$.rows') = 'ARRAY' ELSE false END
+    ) s
+),
+stat_rows_repaired AS (
+    SELECT *,
+        CASE WHEN NOT contains(trim(value_text), '.')
+                 THEN CASE WHEN regexp_full_match(trim(value_text), '[+-]?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(trim(value_text) AS DOUBLE) END
+             WHEN length(regexp_extract(trim(value_text), '\.([^.]*)$', 1)) BETWEEN 1 AND 3
+                 THEN CASE WHEN regexp_full_match(replace(trim(value_text), '.', ''), '[+-]?[0-9]+')
+                           THEN TRY_CAST(replace(trim(value_text), '.', '') AS DOUBLE)
+                                * pow(10, 3 - length(regexp_extract(trim(value_text), '\.([^.]*)$', 1))) END
+             ELSE CASE WHEN regexp_full_match(trim(value_text), '[+-]?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(trim(value_text) AS DOUBLE) END
+        END AS import_value,
+        CASE WHEN NOT contains(trim(quantity_text), '.')
+                 THEN CASE WHEN regexp_full_match(trim(quantity_text), '[+-]?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(trim(quantity_text) AS DOUBLE) END
+             WHEN length(regexp_extract(trim(quantity_text), '\.([^.]*)$', 1)) BETWEEN 1 AND 3
+                 THEN CASE WHEN regexp_full_match(replace(trim(quantity_text), '.', ''), '[+-]?[0-9]+')
+                           THEN TRY_CAST(replace(trim(quantity_text), '.', '') AS DOUBLE)
+                                * pow(10, 3 - length(regexp_extract(trim(quantity_text), '\.([^.]*)$', 1))) END
+             ELSE CASE WHEN regexp_full_match(trim(quantity_text), '[+-]?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(trim(quantity_text) AS DOUBLE) END
+        END AS import_quantity
+    FROM stat_rows
+),
+bench AS (
+    SELECT t.cn8,
+        CASE WHEN NOT resolved THEN NULL
+             WHEN n_rows = 0 OR q = 0 THEN 0.0
+             ELSE round_even(v / q * 100, 0) / 100 END AS benchmark_eur_kg,
+        resolved
+    FROM (
+        SELECT r.cn8,
+               coalesce(CASE WHEN json_valid(r.body) THEN json_type(r.body, '$.rows') = 'ARRAY' END, false)
+                   AND NOT coalesce(a.bad, false) AS resolved,
+               coalesce(a.n_rows, 0) AS n_rows, a.v, a.q
+        FROM trade_stats_raw r
+        LEFT JOIN (SELECT cn8, count(*) AS n_rows, sum(import_value) AS v, sum(import_quantity) AS q,
+                          bool_or(import_value IS NULL OR import_quantity IS NULL) AS bad
+                   FROM stat_rows_repaired GROUP BY cn8) a USING (cn8)
+    ) t
+),
+missing AS (
+    SELECT DISTINCT hs_code, substr(hs_code, 1, 8) AS cn8 FROM candidates
+    WHERE hs_code IS NOT NULL AND hs_code NOT IN (SELECT hs_code FROM tariff_loaded WHERE hs_code IS NOT NULL)
+),
+new_rows AS (
+    SELECT m.hs_code, f.duty, b.benchmark_eur_kg, f.anti_dumping, p.description AS description_en,
+           tr.description_zh, DATE '2025-01-31' AS looked_up_on, '' AS link
+    FROM missing m
+    JOIN page_fields p ON p.hs_code = m.hs_code
+        AND p.title_code IS NOT NULL AND p.description IS NOT NULL
+        AND p.footnotes IS NOT NULL AND p.supplementary_unit IS NOT NULL
+    JOIN facts f ON f.hs_code = m.hs_code AND f.duty IS NOT NULL
+    JOIN translations tr ON tr.description_en = p.description
+    JOIN bench b ON b.cn8 = m.cn8 AND b.resolved
+),
+refreshed AS (
+    SELECT hs_code, duty, benchmark_eur_kg, anti_dumping, description_en, description_zh, looked_up_on, link
+    FROM tariff_loaded
+    UNION ALL
+    SELECT * FROM new_rows
+),
+detail AS (
+    SELECT c.shipment_id, c.waybill, c.hs_code, c.value_per_kg, c.name_en, c.name_zh, t.duty,
+           t.benchmark_eur_kg, t.anti_dumping, t.description_en, t.description_zh, t.looked_up_on, t.link,
+           c.value_per_kg - t.benchmark_eur_kg AS gap, c.value_per_kg - t.benchmark_eur_kg < 0 AS undervalued
+    FROM candidates c LEFT JOIN refreshed t ON c.hs_code = t.hs_code
+)

@@ -1,2 +1 @@
-SELECT DISTINCT hs_code, substr(hs_code, 1, 8) AS cn8 FROM candidates
-WHERE hs_code IS NOT NULL AND hs_code NOT IN (SELECT hs_code FROM tariff_loaded WHERE hs_code IS NOT NULL)
+SELECT * FROM missing
