@@ -1,16 +1 @@
-WITH hg AS (
-    SELECT shipment_id, vat_no, CAST(sum(gross_kg) AS DECIMAL(38,3)) AS house_gross_kg
-    FROM lines GROUP BY shipment_id, vat_no
-), sg AS (
-    SELECT shipment_id, CAST(sum(house_gross_kg) AS DECIMAL(38,3)) AS shipment_gross_kg
-    FROM hg GROUP BY shipment_id
-), fee AS (
-    SELECT s.shipment_id,
-           coalesce(CASE WHEN regexp_full_match(trim(p.freight_text), '[+-]?[0-9]+(\.[0-9]+)?')
-                         THEN TRY_CAST(trim(p.freight_text) AS DOUBLE) END, 1300.0) AS fee
-    FROM sg s LEFT JOIN shipment_params p USING (shipment_id)
-)
-SELECT hg.shipment_id, hg.vat_no, fee.fee, hg.house_gross_kg, sg.shipment_gross_kg,
-       CAST(round_even(fee.fee * (CASE WHEN CAST(sg.shipment_gross_kg AS DOUBLE) <> 0
-            THEN CAST(hg.house_gross_kg AS DOUBLE) / CAST(sg.shipment_gross_kg AS DOUBLE) END), 0) AS BIGINT) AS freight
-FROM hg JOIN sg USING (shipment_id) JOIN fee USING (shipment_id)
+SELECT * FROM freight

@@ -262,3 +262,56 @@ detail AS (
            c.value_per_kg - t.benchmark_eur_kg AS gap, c.value_per_kg - t.benchmark_eur_kg < 0 AS undervalued
     FROM candidates c LEFT JOIN refreshed t ON c.hs_code = t.hs_code
 )
+,
+freight AS (
+    SELECT hg.shipment_id, hg.vat_no, fee.fee, hg.house_gross_kg, sg.shipment_gross_kg,
+           CAST(round_even(fee.fee * (CASE WHEN CAST(sg.shipment_gross_kg AS DOUBLE) <> 0
+                THEN CAST(hg.house_gross_kg AS DOUBLE) / CAST(sg.shipment_gross_kg AS DOUBLE) END), 0) AS BIGINT) AS freight
+    FROM (SELECT shipment_id, vat_no, CAST(sum(gross_kg) AS DECIMAL(38,3)) AS house_gross_kg
+          FROM lines GROUP BY shipment_id, vat_no) hg
+    JOIN (SELECT shipment_id, CAST(sum(gross_kg) AS DECIMAL(38,3)) AS shipment_gross_kg
+          FROM lines GROUP BY shipment_id) sg USING (shipment_id)
+    JOIN (SELECT s.shipment_id,
+                 coalesce(CASE WHEN regexp_full_match(trim(p.freight_text), '[+-]?[0-9]+(\.[0-9]+)?')
+                               THEN TRY_CAST(trim(p.freight_text) AS DOUBLE) END, 1300.0) AS fee
+          FROM (SELECT DISTINCT shipment_id FROM lines) s LEFT JOIN shipment_params p USING (shipment_id)) fee
+        USING (shipment_id)
+),
+house_tot AS (
+    SELECT shipment_id, vat_no, CAST(sum(quantity) AS BIGINT) AS quantity,
+           CAST(sum(line_value) AS DECIMAL(38,4)) AS value,
+           CAST(sum(CAST(net_kg AS DECIMAL(38,2))) AS DOUBLE) AS net_kg,
+           CAST(sum(gross_kg) AS DECIMAL(38,3)) AS gross_kg,
+           count(DISTINCT carton_id) AS cartons, count(DISTINCT hs_code) AS hs_codes
+    FROM lines GROUP BY shipment_id, vat_no
+),
+header AS (
+    SELECT p.shipment_id, p.vat_no, n.house_no,
+           b.master_bill_label || ' - ' || CAST(n.house_no AS VARCHAR) AS reference,
+           'HBL - ' || b.master_bill_label || ' - ' || CAST(n.house_no AS VARCHAR) AS invoice_no,
+           b.master_bill_label || '-HBL-' || CAST(n.house_no AS VARCHAR) AS house_bill,
+           b.master_bill_label,
+           strftime(DATE '2025-01-31', '%d/%m/%Y') AS invoice_date, 'EUR' AS currency,
+           s.sender_name, s.sender_street,
+           coalesce(s.sender_city, '') || ' ' || coalesce(s.sender_postcode, '') || ' ' || coalesce(s.sender_country, '') AS sender_line2,
+           p.p.consignee AS consignee, p.p.eori AS eori, p.p.street AS consignee_street,
+           coalesce(p.p.city, '') || ' ' || coalesce(p.p.postcode, '') || ' ' || coalesce(p.p.country_name, '') AS consignee_line2,
+           p.p.incoterm AS incoterm, p.p.incoterm_city AS incoterm_city,
+           p.p.delivery_country AS delivery_country, p.p.regime AS regime
+    FROM profile p
+    JOIN house_numbers n USING (shipment_id, vat_no)
+    JOIN labels b USING (shipment_id)
+    LEFT JOIN sender_by_shipment s USING (shipment_id)
+),
+tariff_now AS (
+    SELECT hs_code, arg_max(benchmark_eur_kg, looked_up_on) AS benchmark_eur_kg,
+           arg_max(anti_dumping, looked_up_on) AS anti_dumping
+    FROM (SELECT * FROM tariff_loaded UNION ALL SELECT * FROM new_rows) t
+    WHERE hs_code IS NOT NULL
+    GROUP BY hs_code
+),
+lines_bench AS (
+    SELECT l.*, coalesce(l.value_per_kg < t.benchmark_eur_kg, false) AS is_under,
+           coalesce(t.anti_dumping, false) AS is_dumping, t.benchmark_eur_kg AS bench_now
+    FROM lines l LEFT JOIN tariff_now t USING (hs_code)
+)

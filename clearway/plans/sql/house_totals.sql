@@ -1,6 +1 @@
-SELECT shipment_id, vat_no, CAST(sum(quantity) AS BIGINT) AS quantity,
-       CAST(sum(line_value) AS DECIMAL(38,4)) AS value,
-       CAST(sum(CAST(net_kg AS DECIMAL(38,2))) AS DOUBLE) AS net_kg,
-       CAST(sum(gross_kg) AS DECIMAL(38,3)) AS gross_kg,
-       count(DISTINCT carton_id) AS cartons, count(DISTINCT hs_code) AS hs_codes
-FROM lines GROUP BY shipment_id, vat_no
+SELECT * FROM house_tot
