@@ -12,6 +12,7 @@ from clearway.functions.codes import (
 )
 from clearway.functions.numbers import (
     DEFAULT_FREIGHT_EUR,
+    exact_mean,
     freight_fee,
     parse_plain_number,
     repair_grouped_number,
@@ -30,7 +31,7 @@ from clearway.functions.text import (
 
 __all__ = [
     "cn8_of", "map_regime", "normalize_hs_code", "strip_decimal_suffix",
-    "DEFAULT_FREIGHT_EUR", "freight_fee", "parse_plain_number",
+    "DEFAULT_FREIGHT_EUR", "exact_mean", "freight_fee", "parse_plain_number",
     "repair_grouped_number", "round_half_even", "to_price", "to_quantity",
     "to_weight", "address_line", "document_date", "document_references",
     "element_text", "strip_tags",

@@ -79,3 +79,15 @@ def repair_grouped_number(col: Column | str) -> Column:
 def freight_fee(col: Column | str) -> Column:
     """EU freight fee typed by the operator, or the default when unreadable."""
     return F.coalesce(parse_plain_number(col, "double"), F.lit(DEFAULT_FREIGHT_EUR))
+
+
+def exact_mean(col: Column | str, scale: int = 10) -> Column:
+    """Mean of the non-NULL values, summed exactly as decimals.
+
+    Double sums depend on the order in which partitions are combined; summing
+    ``decimal(38, scale)`` values is exact, so the mean (one final division in
+    doubles) is the same however the data is split.  NULL when all are NULL.
+    """
+    c = _c(col)
+    total = F.sum(c.cast(f"decimal(38,{scale})")).cast("double")
+    return F.try_divide(total, F.count(c).cast("double"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clearway.functions import exact_mean
 from clearway.operators.joins import bounded_broadcast
 
 CANDIDATE_COLUMNS = ["shipment_id", "waybill", "hs_code", "value_per_kg", "name_en", "name_zh"]
@@ -61,17 +62,17 @@ def hs_value_profile(detail: DataFrame) -> DataFrame:
     """Mean benchmark and mean value per kg by shipment, code and Chinese names."""
     keys = ["shipment_id", "hs_code", "description_zh", "name_zh"]
     return detail.dropna(subset=keys).groupBy(*keys).agg(
-        F.avg("benchmark_eur_kg").alias("mean_benchmark_eur_kg"),
-        F.avg("value_per_kg").alias("mean_value_per_kg"))
+        exact_mean("benchmark_eur_kg").alias("mean_benchmark_eur_kg"),
+        exact_mean("value_per_kg").alias("mean_value_per_kg"))
 
 
 def undervaluation_summary(undervalued: DataFrame) -> DataFrame:
     """Mean benchmark, value per kg and gap of undervalued rows by code and names."""
     keys = ["shipment_id", "hs_code", "name_en", "name_zh"]
     agg = undervalued.dropna(subset=keys).groupBy(*keys).agg(
-        F.avg("benchmark_eur_kg").alias("mean_benchmark_eur_kg"),
-        F.avg("value_per_kg").alias("mean_value_per_kg"),
-        F.avg("gap").alias("mean_gap"))
+        exact_mean("benchmark_eur_kg").alias("mean_benchmark_eur_kg"),
+        exact_mean("value_per_kg").alias("mean_value_per_kg"),
+        exact_mean("gap").alias("mean_gap"))
     return agg.select("shipment_id", "hs_code", F.lit(True).alias("undervalued"), "name_en",
                       "name_zh", "mean_benchmark_eur_kg", "mean_value_per_kg", "mean_gap")
 

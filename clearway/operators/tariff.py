@@ -234,12 +234,20 @@ def refresh_tariff(tariff: DataFrame, new_rows: DataFrame) -> DataFrame:
     return extend_tariff(tariff, new_rows).drop("is_new")
 
 
+CURRENT_TIE_BREAK = ["duty", "benchmark_eur_kg", "anti_dumping", "description_en",
+                     "description_zh", "link"]
+
+
 def tariff_current(extended: DataFrame) -> DataFrame:
-    """One row per code: the one with the latest lookup date (NULL dates lose)."""
+    """One row per code: the one with the latest lookup date (NULL dates lose).
+
+    Differing rows with the same latest date are ordered by their other
+    columns, and the greatest is kept whole, so the choice is reproducible.
+    """
     cols = schemas.TARIFF_COLUMNS
     latest = (extended.filter(F.col("hs_code").isNotNull())
               .groupBy("hs_code")
-              .agg(F.max_by(F.struct(*cols), F.struct("looked_up_on")).alias("t")))
+              .agg(F.max_by(F.struct(*cols), F.struct("looked_up_on", *CURRENT_TIE_BREAK)).alias("t")))
     return latest.select(*[F.col(f"t.{c}").alias(c) for c in cols])
 
 

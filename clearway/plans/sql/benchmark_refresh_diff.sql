@@ -1,6 +1,4 @@
 SELECT t.hs_code, substr(t.hs_code, 1, 8) AS cn8, t.benchmark_eur_kg AS stored, b.benchmark_eur_kg AS computed,
        b.benchmark_eur_kg - t.benchmark_eur_kg AS diff, t.looked_up_on
-FROM (SELECT hs_code, max(looked_up_on) AS looked_up_on,
-             arg_max(benchmark_eur_kg, looked_up_on) AS benchmark_eur_kg
-      FROM refreshed WHERE hs_code IS NOT NULL GROUP BY hs_code) t
+FROM tariff_now t
 JOIN bench b ON b.cn8 = substr(t.hs_code, 1, 8) AND b.resolved

@@ -304,11 +304,11 @@ header AS (
     LEFT JOIN sender_by_shipment s USING (shipment_id)
 ),
 tariff_now AS (
-    SELECT hs_code, arg_max(benchmark_eur_kg, looked_up_on) AS benchmark_eur_kg,
-           arg_max(anti_dumping, looked_up_on) AS anti_dumping
-    FROM (SELECT * FROM tariff_loaded UNION ALL SELECT * FROM new_rows) t
-    WHERE hs_code IS NOT NULL
-    GROUP BY hs_code
+    SELECT * FROM refreshed WHERE hs_code IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY hs_code
+        ORDER BY looked_up_on DESC NULLS LAST, duty DESC NULLS LAST, benchmark_eur_kg DESC NULLS LAST,
+                 anti_dumping DESC NULLS LAST, description_en DESC NULLS LAST,
+                 description_zh DESC NULLS LAST, link DESC NULLS LAST) = 1
 ),
 lines_bench AS (
     SELECT l.*, coalesce(l.value_per_kg < t.benchmark_eur_kg, false) AS is_under,
