@@ -1,0 +1,54 @@
+"""Positions and runs within groups agree with window functions, for any split."""
+
+from __future__ import annotations
+
+import random
+
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from clearway.operators.ranking import number_within_groups, runs_within_groups
+
+
+@pytest.fixture(scope="module")
+def groups(spark):
+    rng = random.Random(7)
+    rows = [(rng.choice(["a", "b", "c", None]), rng.choice(["x", "y", None]), rng.randint(1, 40),
+             rng.choice(["p", "q", None])) for _ in range(2000)]
+    # One group holds most rows, so it spans every partition.
+    rows += [("hot", "h", i, f"w{i // 7}") for i in range(6000)]
+    return spark.createDataFrame(rows, "g1 string, g2 string, o int, v string")
+
+
+@pytest.mark.parametrize("parts", [1, 2, 5, 16])
+def test_positions_match_row_number(groups, parts):
+    got = number_within_groups(groups, ["g1", "g2"], ["o"], lag_cols=["v"], num_partitions=parts)
+    exp = groups.withColumn("rn", F.row_number().over(Window.partitionBy("g1", "g2").orderBy("o")))
+
+    def spans(df, col):
+        return df.groupBy("g1", "g2", "o").agg(F.min(col).alias("lo"), F.max(col).alias("hi"),
+                                               F.count("*").alias("n"))
+    a, b = spans(got, "position"), spans(exp, "rn")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    hot = got.filter("g1 = 'hot'").withColumn(
+        "expected", F.lag("v").over(Window.partitionBy("g1", "g2").orderBy("o")))
+    assert hot.filter(~F.col("expected").eqNullSafe(F.col("prev_v"))).count() == 0
+
+
+@pytest.mark.parametrize("parts", [1, 4, 9])
+def test_runs(groups, parts):
+    hot = number_within_groups(groups.filter("g1 = 'hot'"), ["g1", "g2"], ["o"], lag_cols=["v"],
+                               num_partitions=parts)
+    runs = runs_within_groups(hot, ["g1", "g2"], "v").collect()
+    assert len(runs) == 858
+    assert sum(r.run_length for r in runs) == 6000
+    assert all(r.run_length == 7 for r in runs if r.run_start < 5995)
+    assert sorted(r.run_start for r in runs) == list(range(1, 6001, 7))
+
+
+def test_runs_of_repeating_values(spark):
+    df = spark.createDataFrame([("h", i, v) for i, v in enumerate("AABA", start=1)], "g string, o int, v string")
+    numbered = number_within_groups(df, ["g"], ["o"], lag_cols=["v"], num_partitions=3)
+    runs = sorted((r.run_start, r.run_end, r.run_length, r.v) for r in runs_within_groups(numbered, ["g"], "v").collect())
+    assert runs == [(1, 2, 2, "A"), (3, 3, 1, "B"), (4, 4, 1, "A")]
