@@ -8,7 +8,7 @@ very large shipment does not land in one task) and joined back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clearway import schemas
@@ -38,16 +38,19 @@ ISSUES = ["no_carton", "bad_price", "bad_quantity", "bad_weight", "bad_hs_code"]
 def current_manifest(raw: DataFrame) -> DataFrame:
     """One current version per shipment line.
 
-    Exact repeats collapse first (a grouped aggregate over all columns, which
-    combines copies on the map side however many there are).  Of the remaining
-    versions of a line, those with the greatest ``received_at`` stay; differing
-    versions that share that time all stay.
+    One grouped aggregate per line key collects the set of distinct versions
+    and the latest arrival time; the versions at that time stay.  Exact
+    repeats collapse in the set, already on the map side, so a line copied any
+    number of times never grows a group.  Differing versions that share the
+    latest time all stay.  One shuffle, keyed by line.
     """
-    distinct = raw.select(*schemas.MANIFEST_COLUMNS).dropDuplicates()
-    latest = F.max("received_at").over(Window.partitionBy(*KEY))
-    return (distinct.withColumn("__latest", latest)
-            .filter(F.col("received_at") == F.col("__latest"))
-            .drop("__latest"))
+    rest = [c for c in schemas.MANIFEST_COLUMNS if c not in KEY]
+    grouped = raw.groupBy(*KEY).agg(
+        F.max("received_at").alias("__latest"),
+        F.collect_set(F.struct(*rest)).alias("__versions"))
+    current = grouped.select(
+        *KEY, F.explode(F.filter("__versions", lambda v: v["received_at"] == F.col("__latest"))).alias("v"))
+    return current.select(*KEY, *[F.col("v")[c].alias(c) for c in rest])
 
 
 def typed_measures(df: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ so positions are computed here with a range shuffle instead:
    over several consecutive partitions.
 2. One pass over each sorted partition (Arrow batches, vectorized with NumPy)
    numbers the rows of every group locally and records the previous row's
-   values of selected columns.
+   values of selected columns.  The result is checkpointed, so the pass runs
+   once and every later step sees the same partitions.
 3. Only the first group of a partition can have started in an earlier
    partition.  An aggregate of the numbered rows gives, per partition and
    group, the row count and the values of its last row; a running sum over
@@ -32,6 +33,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clearway.session import materialize
+
 _PART = "__part"
 _LOCAL = "__local"
 
@@ -119,12 +122,13 @@ def number_within_groups(df: DataFrame, group_cols: Sequence[str], order_cols: S
         + [T.StructField(_LOCAL, T.LongType())]
         + [T.StructField(f"prev_{c}", ordered.schema[c].dataType) for c in lag_cols]
     )
-    numbered = ordered.mapInArrow(_local_numbering(list(group_cols), list(lag_cols)), out_schema)
+    # Stored once: the summary below and the rows it is joined back to must see
+    # the very same partitions, and the Python pass should run only once.
+    numbered = materialize(
+        ordered.mapInArrow(_local_numbering(list(group_cols), list(lag_cols)), out_schema))
 
-    # The summary comes from the numbered rows themselves, so it reads the
-    # very same range-partitioned data (one shared exchange) as the rows it
-    # is joined back to.  Local numbers restart in every partition, so the
-    # largest one is the group's row count there.
+    # Local numbers restart in every partition, so the largest one is the
+    # group's row count there.
     last = F.max_by(F.struct(*[F.col(c) for c in lag_cols]),
                     F.col(_LOCAL)) if lag_cols else None
     aggs = [F.max(_LOCAL).alias("__n")] + ([last.alias("__last")] if lag_cols else [])

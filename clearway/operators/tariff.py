@@ -118,16 +118,19 @@ def tariff_facts(latest_pages: DataFrame) -> DataFrame:
             .select("hs_code", "duty", F.coalesce("china", F.lit(False)).alias("anti_dumping")))
 
 
-def _parsed_bodies(raw: DataFrame) -> DataFrame:
+def parsed_bodies(raw: DataFrame) -> DataFrame:
+    """Each stored response parsed once: validity and its rows array.
+
+    ``valid`` is false for text that is not JSON, so a truncated body is never
+    read partially.
+    """
     parsed = F.from_json("body", schemas.TRADE_STATS_BODY)
     return raw.select("cn8", F.try_parse_json("body").isNotNull().alias("valid"),
                       parsed["rows"].alias("rows"))
 
 
-def trade_stats_rows(raw: DataFrame, year: str = "2021") -> DataFrame:
-    """One row per reporting country of each stored response, for ``year``."""
-    bodies = _parsed_bodies(raw).filter("valid")
-    rows = bodies.select("cn8", F.posexplode("rows").alias("pos", "r"))
+def _rows_of(bodies: DataFrame, year: str) -> DataFrame:
+    rows = bodies.filter("valid").select("cn8", F.posexplode("rows").alias("pos", "r"))
     sample = F.col("r.samples")[year]
     return rows.select(
         "cn8", (F.col("pos") + 1).cast("int").alias("row_no"),
@@ -140,9 +143,14 @@ def trade_stats_rows(raw: DataFrame, year: str = "2021") -> DataFrame:
     })
 
 
+def trade_stats_rows(raw: DataFrame, year: str = "2021") -> DataFrame:
+    """One row per reporting country of each stored response, for ``year``."""
+    return _rows_of(parsed_bodies(raw), year)
+
+
 def repaired_numbers(raw: DataFrame) -> DataFrame:
     """Every distinct value and quantity text of valid responses, repaired."""
-    bodies = _parsed_bodies(raw).filter("valid")
+    bodies = parsed_bodies(raw).filter("valid")
     samples = (bodies.select(F.explode("rows").alias("r"))
                .select(F.explode(F.map_values("r.samples")).alias("s")))
     texts = samples.select(F.explode(F.array("s.importValue", "s.importQuantity")).alias("value_text"))
@@ -156,21 +164,29 @@ def benchmark_price(raw: DataFrame, year: str = "2021") -> DataFrame:
     Summed value over summed quantity across countries, rounded to cents; 0
     when the quantity is 0 or there are no rows.  Unresolved (NULL) when the
     response is not valid JSON, has no rows array, or a row lacks a readable
-    value or quantity for the year.
+    value or quantity for the year.  Each response is parsed once; the sums
+    are taken within the response, so no shuffle is needed.
     """
-    bodies = _parsed_bodies(raw)
-    rows = trade_stats_rows(raw, year)
-    sums = rows.groupBy("cn8").agg(
-        F.sum("import_value").alias("v"),
-        F.sum("import_quantity").alias("q"),
-        F.bool_or(F.col("import_value").isNull() | F.col("import_quantity").isNull()).alias("bad"),
-    )
-    out = bodies.join(sums, "cn8", "left")
-    resolved = F.col("valid") & F.col("rows").isNotNull() & ~F.coalesce(F.col("bad"), F.lit(False))
-    value = (F.when(~resolved, F.lit(None).cast("double"))
-             .when((F.size("rows") == 0) | (F.col("q") == 0), F.lit(0.0))
-             .otherwise(round_half_even(F.col("v") / F.col("q"))))
-    return out.select("cn8", value.alias("benchmark_eur_kg"), resolved.alias("resolved"))
+    bodies = parsed_bodies(raw)
+    value = F.aggregate(
+        F.col("rows"), F.struct(F.lit(0.0).alias("v"), F.lit(0.0).alias("q"), F.lit(False).alias("bad")),
+        lambda acc, r: _accumulate(acc, r, year))
+    totals = bodies.withColumn("t", F.when(F.col("valid"), value))
+    resolved = F.col("valid") & F.col("rows").isNotNull() & ~F.coalesce(F.col("t.bad"), F.lit(False))
+    price = (F.when(~resolved, F.lit(None).cast("double"))
+             .when((F.size("rows") == 0) | (F.col("t.q") == 0), F.lit(0.0))
+             .otherwise(round_half_even(F.col("t.v") / F.col("t.q"))))
+    return totals.select("cn8", price.alias("benchmark_eur_kg"), resolved.alias("resolved"))
+
+
+def _accumulate(acc: Column, r: Column, year: str) -> Column:
+    sample = r["samples"][year]
+    v = repair_grouped_number(sample["importValue"])
+    q = repair_grouped_number(sample["importQuantity"])
+    return F.struct(
+        (acc["v"] + F.coalesce(v, F.lit(0.0))).alias("v"),
+        (acc["q"] + F.coalesce(q, F.lit(0.0))).alias("q"),
+        (acc["bad"] | v.isNull() | q.isNull()).alias("bad"))
 
 
 def translate_descriptions(descriptions: DataFrame, translations: DataFrame) -> DataFrame:
@@ -200,7 +216,9 @@ def buildable_tariff_rows(codes: DataFrame, pages: DataFrame, translations: Data
     fields = tariff_page_fields(latest).filter("complete").select("hs_code", "description")
     facts = tariff_facts(latest).filter(F.col("duty").isNotNull())
     zh = translate_descriptions(fields, translations).filter(F.col("description_zh").isNotNull())
-    bench = benchmark_price(stats_raw).filter("resolved")
+    # Only the responses of the wanted 8-digit prefixes are parsed.
+    prefixes = codes.select(cn8_of("hs_code").alias("cn8")).distinct()
+    bench = benchmark_price(stats_raw.join(prefixes, "cn8", "left_semi")).filter("resolved")
     rows = (fields.join(facts, "hs_code")
             .join(zh, F.col("description") == zh["description_en"])
             .withColumn("cn8", cn8_of("hs_code"))

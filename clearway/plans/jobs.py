@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearway.operators import analytics, audit, documents, manifest, tariff
+from clearway.session import materialize
 from clearway.sources import read_table
 
 # Audit date used when none is given: after the last manifest arrival in the
@@ -38,11 +39,13 @@ class Inputs:
 
     @cached_property
     def current(self) -> DataFrame:
-        return manifest.current_manifest(self.raw_manifest)
+        """Current manifest lines, stored once: every later step scans them."""
+        return materialize(manifest.current_manifest(self.raw_manifest))
 
     @cached_property
     def lines(self) -> DataFrame:
-        return manifest.prepare_manifest(self.current)
+        """Prepared lines, stored once: most jobs read them in several branches."""
+        return materialize(manifest.prepare_manifest(self.current))
 
     @cached_property
     def tariff(self) -> DataFrame:
@@ -99,8 +102,8 @@ class Inputs:
 
     @cached_property
     def lookup_tariff(self) -> DataFrame:
-        """The refreshed tariff as far as any candidate can match it."""
-        return tariff.refresh_tariff(self.tariff, self.catalog)
+        """The refreshed tariff as far as any candidate can match it (a dimension, stored once)."""
+        return materialize(tariff.refresh_tariff(self.tariff, self.catalog))
 
     @cached_property
     def detail(self) -> DataFrame:

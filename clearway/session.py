@@ -61,3 +61,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, purpose: str = "stage"):
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
+
+    Used where a result feeds several branches of one plan: the branches then
+    scan the stored columns they need instead of recomputing the result, and
+    the lineage is cut, so a lost executor costs a re-read rather than a
+    recomputation.  (A reliable ``checkpoint()`` would compute the plan twice,
+    once to count and once to save, and store rows that cannot be pruned.)
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
