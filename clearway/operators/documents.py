@@ -50,6 +50,82 @@ def _net_sum(col: str = "net_kg") -> Column:
     return F.sum(F.col(col).cast("decimal(38,2)")).cast("double")
 
 
+# ---------------------------------------------------------------- house facts
+
+
+def house_facts(lines: DataFrame) -> DataFrame:
+    """Everything the documents need per house, from one grouped aggregate.
+
+    First-line importer details, totals, distinct cartons and codes, line
+    count and the house's master bills.  The documents derive headers,
+    numbers, references and freight from this one table, so the lines are
+    read and shuffled once for all of them.
+    """
+    return lines.groupBy(*HOUSE).agg(
+        F.min_by(F.struct(*PROFILE_COLUMNS), F.struct(*DOCUMENT_ORDER)).alias("profile"),
+        F.sum("quantity").cast("bigint").alias("quantity"),
+        F.sum("line_value").cast("decimal(38,4)").alias("value"),
+        F.sum(F.col("net_kg").cast("decimal(38,2)")).alias("net_dec"),
+        F.sum("gross_kg").cast("decimal(38,3)").alias("gross_kg"),
+        F.countDistinct("carton_id").alias("cartons"),
+        F.countDistinct("hs_code").alias("hs_codes"),
+        F.count(F.lit(1)).alias("lines"),
+        F.collect_set("master_bill").alias("master_bills"))
+
+
+def _profile_of(facts: DataFrame) -> DataFrame:
+    return facts.select(*HOUSE, *[F.col(f"profile.{c}").alias(c) for c in PROFILE_COLUMNS])
+
+
+def _totals_of(facts: DataFrame) -> DataFrame:
+    return facts.select(*HOUSE, "quantity", "value", F.col("net_dec").cast("double").alias("net_kg"),
+                        "gross_kg", "cartons", "hs_codes")
+
+
+def _numbers_of(facts: DataFrame) -> DataFrame:
+    w = Window.partitionBy("shipment_id").orderBy("vat_no")
+    return facts.select(*HOUSE).withColumn("house_no", F.row_number().over(w).cast("int"))
+
+
+def _labels_of(facts: DataFrame) -> DataFrame:
+    bills = F.array_sort(F.array_distinct(F.flatten(F.collect_list("master_bills"))))
+    return facts.groupBy("shipment_id").agg(F.array_join(bills, ", ").alias("master_bill_label"))
+
+
+def _references_of(facts: DataFrame) -> DataFrame:
+    numbered = _numbers_of(facts).join(_labels_of(facts), "shipment_id")
+    refs = reference_texts("master_bill_label", "house_no")
+    return numbered.select(*HOUSE, "house_no", "master_bill_label",
+                           *[refs[k].alias(k) for k in ("reference", "invoice_no", "house_bill")])
+
+
+def _freight_of(facts: DataFrame, params: DataFrame) -> DataFrame:
+    houses = facts.select(*HOUSE, F.col("gross_kg").alias("house_gross_kg"))
+    ships = houses.groupBy("shipment_id").agg(
+        F.sum("house_gross_kg").cast("decimal(38,3)").alias("shipment_gross_kg"))
+    fees = params.select("shipment_id", freight_fee("freight_text").alias("fee"))
+    df = houses.join(ships, "shipment_id").join(fees, "shipment_id", "left") \
+        .withColumn("fee", F.coalesce("fee", freight_fee(F.lit(None).cast("string"))))
+    total = F.col("shipment_gross_kg").cast("double")
+    share = F.when(total != 0, F.col("house_gross_kg").cast("double") / total)
+    freight = round_half_even(F.col("fee") * share, 0).cast("bigint")
+    return df.select(*HOUSE, "fee", "house_gross_kg", "shipment_gross_kg", freight.alias("freight"))
+
+
+def _header_of(facts: DataFrame, params: DataFrame, senders: DataFrame, as_of) -> DataFrame:
+    profile = _profile_of(facts)
+    sender = attach_sender(params, senders)
+    lines2 = address_lines(profile, sender)
+    df = (profile.join(_references_of(facts), HOUSE).join(lines2, HOUSE)
+          .join(sender.select("shipment_id", "sender_name", "sender_street"), "shipment_id", "left"))
+    return df.select(
+        *HOUSE, "house_no", "reference", "invoice_no", "house_bill", "master_bill_label",
+        document_date(as_of).alias("invoice_date"), F.lit(CURRENCY).alias("currency"),
+        "sender_name", "sender_street", "sender_line2", "consignee", "eori",
+        F.col("street").alias("consignee_street"), "consignee_line2", "incoterm",
+        "incoterm_city", "delivery_country", "regime")
+
+
 # ---------------------------------------------------------------- ordering
 
 
@@ -126,16 +202,8 @@ def shipment_overview(lines: DataFrame) -> DataFrame:
 
 def allocate_freight(lines: DataFrame, params: DataFrame) -> DataFrame:
     """Share each shipment's freight fee among its houses by gross weight."""
-    houses = lines.groupBy(*HOUSE).agg(F.sum("gross_kg").cast("decimal(38,3)").alias("house_gross_kg"))
-    ships = houses.groupBy("shipment_id").agg(
-        F.sum("house_gross_kg").cast("decimal(38,3)").alias("shipment_gross_kg"))
-    fees = params.select("shipment_id", freight_fee("freight_text").alias("fee"))
-    df = houses.join(ships, "shipment_id").join(fees, "shipment_id", "left") \
-        .withColumn("fee", F.coalesce("fee", freight_fee(F.lit(None).cast("string"))))
-    total = F.col("shipment_gross_kg").cast("double")
-    share = F.when(total != 0, F.col("house_gross_kg").cast("double") / total)
-    freight = round_half_even(F.col("fee") * share, 0).cast("bigint")
-    return df.select(*HOUSE, "fee", "house_gross_kg", "shipment_gross_kg", freight.alias("freight"))
+    houses = lines.groupBy(*HOUSE).agg(F.sum("gross_kg").cast("decimal(38,3)").alias("gross_kg"))
+    return _freight_of(houses, params)
 
 
 def freight_reconciliation(allocation: DataFrame) -> DataFrame:
@@ -234,10 +302,8 @@ def attach_sender(params: DataFrame, senders: DataFrame) -> DataFrame:
 
 def document_references(lines: DataFrame) -> DataFrame:
     """Reference, invoice number and house-bill number per house."""
-    labels = shipment_overview(lines).select("shipment_id", "master_bill_label")
-    numbered = house_bill_numbers(lines).join(labels, "shipment_id")
-    refs = reference_texts("master_bill_label", "house_no")
-    return numbered.select(*HOUSE, *[refs[k].alias(k) for k in ("reference", "invoice_no", "house_bill")])
+    houses = lines.groupBy(*HOUSE).agg(F.collect_set("master_bill").alias("master_bills"))
+    return _references_of(houses).select(*HOUSE, "reference", "invoice_no", "house_bill")
 
 
 def address_lines(profile: DataFrame, senders_by_shipment: DataFrame) -> DataFrame:
@@ -249,31 +315,34 @@ def address_lines(profile: DataFrame, senders_by_shipment: DataFrame) -> DataFra
         address_line("city", "postcode", "country_name").alias("consignee_line2"))
 
 
-def invoice_header(lines: DataFrame, params: DataFrame, senders: DataFrame, as_of) -> DataFrame:
-    """One invoice header per house: parties, references, date, currency, terms."""
-    profile = consignee_profile(lines)
-    sender = attach_sender(params, senders)
-    numbers = house_bill_numbers(lines)
-    refs = document_references(lines)
-    lines2 = address_lines(profile, sender)
-    df = (profile.join(numbers, HOUSE).join(refs, HOUSE).join(lines2, HOUSE)
-          .join(sender.select("shipment_id", "sender_name", "sender_street"), "shipment_id", "left"))
-    return df.select(
-        *HOUSE, "house_no", "reference", "invoice_no",
-        document_date(as_of).alias("invoice_date"), F.lit(CURRENCY).alias("currency"),
-        "sender_name", "sender_street", "sender_line2", "consignee", "eori",
-        F.col("street").alias("consignee_street"), "consignee_line2", "incoterm",
-        "incoterm_city", "delivery_country", "regime")
+HEADER_COLUMNS = [
+    "shipment_id", "vat_no", "house_no", "reference", "invoice_no", "invoice_date", "currency",
+    "sender_name", "sender_street", "sender_line2", "consignee", "eori", "consignee_street",
+    "consignee_line2", "incoterm", "incoterm_city", "delivery_country", "regime",
+]
+
 
+def invoice_header(lines: DataFrame, params: DataFrame, senders: DataFrame, as_of,
+                   facts: DataFrame | None = None) -> DataFrame:
+    """One invoice header per house: parties, references, date, currency, terms.
+
+    ``facts`` is :func:`house_facts` of ``lines`` if the caller already has it.
+    """
+    facts = house_facts(lines) if facts is None else facts
+    return _header_of(facts, params, senders, as_of).select(*HEADER_COLUMNS)
 
-def clearance_documents(lines: DataFrame, params: DataFrame, senders: DataFrame, as_of) -> DataFrame:
-    """One row per house: invoice header, totals and allocated freight."""
-    header = invoice_header(lines, params, senders, as_of)
-    refs = document_references(lines).select(*HOUSE, "house_bill")
-    labels = shipment_overview(lines).select("shipment_id", "master_bill_label")
-    totals = house_totals(lines)
-    freight = allocate_freight(lines, params).select(*HOUSE, "freight")
-    df = header.join(refs, HOUSE).join(labels, "shipment_id").join(totals, HOUSE).join(freight, HOUSE)
+
+def clearance_documents(lines: DataFrame, params: DataFrame, senders: DataFrame, as_of,
+                        facts: DataFrame | None = None) -> DataFrame:
+    """One row per house: invoice header, totals and allocated freight.
+
+    Header, totals and freight all derive from one house-level aggregate;
+    ``facts`` is that aggregate if the caller already has it.
+    """
+    facts = house_facts(lines) if facts is None else facts
+    df = (_header_of(facts, params, senders, as_of)
+          .join(_totals_of(facts), HOUSE)
+          .join(_freight_of(facts, params).select(*HOUSE, "freight"), HOUSE))
     return df.select(
         *HOUSE, "house_no", "master_bill_label", "house_bill", "invoice_no", "reference",
         "invoice_date", "currency", "sender_name", "sender_street", "sender_line2",
@@ -342,19 +411,19 @@ def declaration_lines(lines: DataFrame, params: DataFrame, senders: DataFrame) -
         regime_code("regime").alias("or_4000_4200"))
 
 
-def house_bill_summary(lines: DataFrame, params: DataFrame, senders: DataFrame, as_of) -> DataFrame:
+def house_bill_summary(lines: DataFrame, params: DataFrame, senders: DataFrame, as_of,
+                       facts: DataFrame | None = None) -> DataFrame:
     """Shipment summary: one row per house, then a total row per shipment.
 
     The total row recounts distinct cartons over the whole shipment, so a
-    carton shared by two houses counts once there.
+    carton shared by two houses counts once there.  ``facts`` is
+    :func:`house_facts` of ``lines`` if the caller already has it.
     """
-    header = invoice_header(lines, params, senders, as_of)
-    refs = document_references(lines).select(*HOUSE, "house_bill")
-    labels = shipment_overview(lines)
-    totals = house_totals(lines)
-    descs = description_lists(lines).filter(F.col("level") == "house").select(*HOUSE, "descriptions")
-    houses = (header.join(refs, HOUSE).join(labels.select("shipment_id", "master_bill_label"), "shipment_id")
-              .join(totals, HOUSE).join(descs, HOUSE))
+    facts = house_facts(lines) if facts is None else facts
+    totals = _totals_of(facts)
+    descs = (lines.select(*HOUSE, "name_en").distinct().groupBy(*HOUSE)
+             .agg(F.array_join(F.array_sort(F.collect_set("name_en")), ", ").alias("descriptions")))
+    houses = _header_of(facts, params, senders, as_of).join(totals, HOUSE).join(descs, HOUSE)
     blanks = [F.lit("").alias(c) for c in BLANK_SUMMARY_COLUMNS]
     null_blanks = [F.lit(None).cast("string").alias(c) for c in BLANK_SUMMARY_COLUMNS]
     house_rows = houses.select(
@@ -362,11 +431,14 @@ def house_bill_summary(lines: DataFrame, params: DataFrame, senders: DataFrame,
         "house_bill", "vat_no", "cartons", "net_kg", "gross_kg", "hs_codes", "value", "descriptions",
         "sender_name", "sender_street", "sender_line2", "consignee", "consignee_street",
         "consignee_line2", *blanks)
-    ship_net = totals.groupBy("shipment_id").agg(
-        F.sum(F.col("net_kg").cast("decimal(38,2)")).cast("double").alias("net_kg"),
+    ship_sums = facts.groupBy("shipment_id").agg(
+        F.sum("net_dec").cast("double").alias("net_kg"),
+        F.sum("gross_kg").cast("decimal(38,3)").alias("gross_kg"),
         F.sum("value").cast("decimal(38,4)").alias("value"))
+    ship_cartons = (lines.select("shipment_id", "carton_id").distinct()
+                    .groupBy("shipment_id").agg(F.count("carton_id").alias("cartons")))
     s = F.lit(None).cast("string")
-    total_rows = labels.join(ship_net, "shipment_id").select(
+    total_rows = ship_sums.join(ship_cartons, "shipment_id").select(
         "shipment_id", F.lit(True).alias("is_total"), F.lit(TOTAL_LABEL).alias("master_bill"),
         s.alias("house_bill"), s.alias("vat_no"), "cartons", "net_kg", "gross_kg",
         F.lit(None).cast("bigint").alias("hs_codes"), "value", s.alias("descriptions"),

@@ -24,11 +24,8 @@ distinct and gap-free.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,19 +36,26 @@ _PART = "__part"
 _LOCAL = "__local"
 
 
-def _changed(cur: pa.Array, prev_last, batch_len: int) -> np.ndarray:
-    """Boolean mask: row i differs (null-safe) from row i-1 of the stream."""
-    if batch_len == 0:
-        return np.zeros(0, dtype=bool)
-    prev = pa.concat_arrays([pa.array([prev_last], type=cur.type), cur.slice(0, batch_len - 1)])
-    eq = pc.equal(cur, prev)
-    both_null = pc.and_(pc.is_null(cur), pc.is_null(prev))
-    same = pc.or_kleene(pc.fill_null(eq, False), both_null)
-    return ~np.asarray(same.to_numpy(zero_copy_only=False), dtype=bool)
+def _local_numbering(group_cols: Sequence[str], lag_cols: Sequence[str]):
+    """The per-partition numbering pass, as a self-contained task function.
 
+    It refers to nothing in this package (only NumPy and PyArrow, imported in
+    the task), so Python workers run it without having the package installed.
+    """
+    local_col = _LOCAL
+
+    def run(batches):
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        def changed(cur, prev_last, n):
+            # Row i differs (null-safe) from row i-1 of the partition's stream.
+            prev = pa.concat_arrays([pa.array([prev_last], type=cur.type), cur.slice(0, n - 1)])
+            eq = pc.fill_null(pc.equal(cur, prev), False)
+            both_null = pc.and_(pc.is_null(cur), pc.is_null(prev))
+            return ~np.asarray(pc.or_(eq, both_null).to_numpy(zero_copy_only=False), dtype=bool)
 
-def _local_numbering(group_cols: Sequence[str], lag_cols: Sequence[str]):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carry_keys = None
         carry_count = 0
         carry_lag = {c: None for c in lag_cols}
@@ -62,19 +66,14 @@ def _local_numbering(group_cols: Sequence[str], lag_cols: Sequence[str]):
             start = np.zeros(n, dtype=bool)
             for i, g in enumerate(group_cols):
                 col = batch.column(batch.schema.get_field_index(g))
-                if carry_keys is None:
-                    first_diff = np.ones(n, dtype=bool)
-                    first_diff[1:] = _changed(col, None, n)[1:]
-                    start |= first_diff
-                else:
-                    start |= _changed(col, carry_keys[i], n)
+                start |= changed(col, None if carry_keys is None else carry_keys[i], n)
             if carry_keys is None:
                 start[0] = True
             idx = np.arange(n, dtype=np.int64)
             last_start = np.maximum.accumulate(np.where(start, idx, -1))
             local = np.where(last_start >= 0, idx - last_start + 1, idx + 1 + carry_count)
             cols = list(batch.columns) + [pa.array(local, type=pa.int64())]
-            names = list(batch.schema.names) + [_LOCAL]
+            names = list(batch.schema.names) + [local_col]
             for c in lag_cols:
                 col = batch.column(batch.schema.get_field_index(c))
                 prev = pa.concat_arrays([pa.array([carry_lag[c]], type=col.type), col.slice(0, n - 1)])
@@ -83,11 +82,9 @@ def _local_numbering(group_cols: Sequence[str], lag_cols: Sequence[str]):
                 cols.append(prev)
                 names.append(f"prev_{c}")
             yield pa.RecordBatch.from_arrays(cols, names=names)
-            carry_keys = [batch.column(batch.schema.get_field_index(g))[n - 1].as_py()
-                          for g in group_cols]
+            carry_keys = [batch.column(batch.schema.get_field_index(g))[n - 1].as_py() for g in group_cols]
             carry_count = int(local[-1])
-            carry_lag = {c: batch.column(batch.schema.get_field_index(c))[n - 1].as_py()
-                         for c in lag_cols}
+            carry_lag = {c: batch.column(batch.schema.get_field_index(c))[n - 1].as_py() for c in lag_cols}
     return run
 
 

@@ -117,6 +117,15 @@ class Inputs:
     def positioned(self) -> DataFrame:
         return documents.document_positions(self.lines)
 
+    @cached_property
+    def house_facts(self) -> DataFrame:
+        """One row per house with everything the documents need, stored once.
+
+        The document jobs read it in many branches; stored, the lines are
+        aggregated once instead of once per branch.
+        """
+        return materialize(documents.house_facts(self.lines), "house-facts")
+
 
 # ------------------------------------------------------------ manifest
 
@@ -500,13 +509,13 @@ def address_lines(spark: SparkSession, folder: str) -> DataFrame:
 def invoice_header(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Invoice header per house."""
     t = Inputs(spark, folder, as_of)
-    return documents.invoice_header(t.lines, t.params, t.senders, as_of)
+    return documents.invoice_header(t.lines, t.params, t.senders, as_of, t.house_facts)
 
 
 def clearance_documents(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Header, totals and freight per house."""
     t = Inputs(spark, folder, as_of)
-    return documents.clearance_documents(t.lines, t.params, t.senders, as_of)
+    return documents.clearance_documents(t.lines, t.params, t.senders, as_of, t.house_facts)
 
 
 def invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -528,7 +537,7 @@ def declaration_lines(spark: SparkSession, folder: str) -> DataFrame:
 def house_bill_summary(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Shipment summary rows with totals."""
     t = Inputs(spark, folder, as_of)
-    return documents.house_bill_summary(t.lines, t.params, t.senders, as_of)
+    return documents.house_bill_summary(t.lines, t.params, t.senders, as_of, t.house_facts)
 
 
 def totals_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

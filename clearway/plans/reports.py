@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clearway.operators import audit, documents, tariff
 from clearway.plans.jobs import DEFAULT_AS_OF, Inputs
-from clearway.session import run_folder
+from clearway.session import materialize, run_folder
 from clearway.sources import read_dataset, write_dataset
 
 AUDIT_OUTPUTS = ["detail", "hs_value_profile", "unresolved", "anti_dumping",
@@ -110,17 +110,18 @@ def write_clearance_docs(inputs: Inputs, path: str) -> DataFrame:
     positioned = read_dataset(spark, staged)
     lines = positioned.drop("position", "prev_carton_id", "prev_waybill")
     params, senders, as_of = inputs.params, inputs.senders, inputs.as_of
+    facts = materialize(documents.house_facts(lines), "house-facts")
     over = documents.shipment_overview(lines).filter("over_capacity").count()
     if over:
         log.warning("%d shipments hold %d lines or more, more than one printed invoice "
                     "holds; all their lines are written", over, documents.CAPACITY_LINES)
     outputs = {
-        "invoice_header": (documents.invoice_header(lines, params, senders, as_of), True, ["vat_no"]),
+        "invoice_header": (documents.invoice_header(lines, params, senders, as_of, facts), True, ["vat_no"]),
         "invoice_lines": (documents.invoice_lines(positioned), True, ["position"]),
         "packing_list": (documents.packing_list(positioned), True, ["position"]),
         "hs_summary": (documents.hs_summary(lines), True, ["is_total", "hs_code"]),
         "declaration_lines": (documents.declaration_lines(lines, params, senders), True, ["Track_Trace"]),
-        "house_bill_summary": (documents.house_bill_summary(lines, params, senders, as_of), False,
+        "house_bill_summary": (documents.house_bill_summary(lines, params, senders, as_of, facts), False,
                                ["is_total", "house_bill"]),
     }
     for name, (df, per_house, order) in outputs.items():
