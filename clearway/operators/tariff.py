@@ -52,24 +52,31 @@ def _squeeze_text(text: Column) -> Column:
     return F.regexp_replace(no_nl, r"^\s+|\s+$", "")
 
 
-def tariff_page_fields(pages: DataFrame) -> DataFrame:
-    """Title code, description, footnotes and supplementary unit of each page."""
-    title = element_text("html", "span", ["smaller-title"])
-    desc = element_text("html", "ul", ["nostyle"])
-    foot = element_text("html", "table", ["table-nopadding"])
-    unit = element_text("html", "table", ["table-nopadding", "bottom-aligned"])
+def page_field_columns(html: Column | str) -> list[Column]:
+    """Title code, description, footnotes and supplementary unit of a page."""
+    title = element_text(html, "span", ["smaller-title"])
+    desc = element_text(html, "ul", ["nostyle"])
+    foot = element_text(html, "table", ["table-nopadding"])
+    unit = element_text(html, "table", ["table-nopadding", "bottom-aligned"])
     description = F.replace(F.replace(desc, F.lit("\n"), F.lit("")),
                             F.lit(DESCRIPTION_LEVEL_GAP), F.lit(" /"))
-    fields = pages.select(
-        "hs_code", "fetched_on",
+    return [
         F.replace(title, F.lit(" "), F.lit("")).alias("title_code"),
         description.alias("description"),
         F.replace(_squeeze_text(foot), F.lit("Footnotes:"), F.lit("")).alias("footnotes"),
         F.replace(_squeeze_text(unit), F.lit("Supplementary unit:"), F.lit("")).alias("supplementary_unit"),
-    )
-    complete = (F.col("title_code").isNotNull() & F.col("description").isNotNull()
-                & F.col("footnotes").isNotNull() & F.col("supplementary_unit").isNotNull())
-    return fields.withColumn("complete", complete)
+    ]
+
+
+def _complete() -> Column:
+    return (F.col("title_code").isNotNull() & F.col("description").isNotNull()
+            & F.col("footnotes").isNotNull() & F.col("supplementary_unit").isNotNull())
+
+
+def tariff_page_fields(pages: DataFrame) -> DataFrame:
+    """Title code, description, footnotes and supplementary unit of each page."""
+    fields = pages.select("hs_code", "fetched_on", *page_field_columns("html"))
+    return fields.withColumn("complete", _complete())
 
 
 def tariff_measures(pages: DataFrame) -> DataFrame:
@@ -99,23 +106,58 @@ def tariff_measures(pages: DataFrame) -> DataFrame:
         pair(0).alias("area"), pair(2).alias("measure_type"), pair(4).alias("rate"))
 
 
+def _measure_pair(t: Column, k: Column, offset: int) -> Column:
+    first = F.element_at(t, (k + offset + 1).cast("int"))
+    second = F.element_at(t, (k + offset + 2).cast("int"))
+    return F.trim(F.concat(first, F.lit("  "), second))
+
+
+def page_measures(html: Column | str) -> Column:
+    """All measures of a page as an array of structs, in block and measure order.
+
+    The same reading as :func:`tariff_measures`, kept inside the row with
+    higher-order functions, so per-page facts need no explode or shuffle.
+    """
+    blocks = all_element_texts(html, "div", ["meas-header"])
+
+    def of_block(block: Column, i: Column) -> Column:
+        t = F.split(strip_tags(block), "\n", -1)
+        n = F.when(F.size(t) >= MEASURES_START + MEASURE_WIDTH,
+                   F.floor((F.size(t) - MEASURES_START) / MEASURE_WIDTH)).otherwise(0).cast("int")
+        index = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+        return F.transform(index, lambda m: F.struct(
+            (i + 1).alias("block_no"), F.element_at(t, 1).alias("block_type"),
+            (m + 1).alias("measure_no"),
+            _measure_pair(t, F.lit(MEASURES_START) + m * MEASURE_WIDTH, 0).alias("area"),
+            _measure_pair(t, F.lit(MEASURES_START) + m * MEASURE_WIDTH, 2).alias("measure_type"),
+            _measure_pair(t, F.lit(MEASURES_START) + m * MEASURE_WIDTH, 4).alias("rate")))
+
+    return F.flatten(F.transform(blocks, of_block))
+
+
+def page_duty(measures: Column) -> Column:
+    """Rate of the first third-country duty of a tariff-measures block, else NULL."""
+    duties = F.filter(measures, lambda m: (F.trim(m["block_type"]) == THIRD_COUNTRY_BLOCK)
+                      & (m["measure_type"] == THIRD_COUNTRY_MEASURE))
+    return F.try_element_at(duties, F.lit(1))["rate"]
+
+
+def page_anti_dumping(measures: Column) -> Column:
+    """Whether any measure, of any type, applies to the area ``CN - China``."""
+    return F.coalesce(F.exists(measures, lambda m: m["area"] == CHINA_AREA), F.lit(False))
+
+
 def tariff_facts(latest_pages: DataFrame) -> DataFrame:
     """Per page code: third-country duty and anti-dumping exposure.
 
     The duty is the rate of the first third-country-duty measure of a tariff
     measures block; NULL leaves the code unresolved.  Any measure of any type
-    for the area ``CN - China`` counts as anti-dumping exposure.
+    for the area ``CN - China`` counts as anti-dumping exposure.  Computed
+    within each page row.
     """
-    m = tariff_measures(latest_pages)
-    is_duty = ((F.trim("block_type") == THIRD_COUNTRY_BLOCK)
-               & (F.col("measure_type") == THIRD_COUNTRY_MEASURE))
-    per_code = m.groupBy("hs_code").agg(
-        F.min_by(F.when(is_duty, F.col("rate")),
-                 F.when(is_duty, F.struct("block_no", "measure_no"))).alias("duty"),
-        F.bool_or(F.col("area") == CHINA_AREA).alias("china"),
-    )
-    return (latest_pages.select("hs_code").join(per_code, "hs_code", "left")
-            .select("hs_code", "duty", F.coalesce("china", F.lit(False)).alias("anti_dumping")))
+    m = page_measures("html")
+    return latest_pages.select("hs_code", page_duty(m).alias("duty"),
+                               page_anti_dumping(m).alias("anti_dumping"))
 
 
 def parsed_bodies(raw: DataFrame) -> DataFrame:
@@ -204,23 +246,26 @@ def missing_hs_codes(candidates: DataFrame, tariff: DataFrame) -> DataFrame:
     return used.join(known, "hs_code", "left_anti").withColumn("cn8", cn8_of("hs_code"))
 
 
-def buildable_tariff_rows(codes: DataFrame, pages: DataFrame, translations: DataFrame,
+def buildable_tariff_rows(latest_pages: DataFrame, translations: DataFrame,
                           stats_raw: DataFrame, as_of) -> DataFrame:
-    """Tariff rows for ``codes`` (column ``hs_code``) from stored sources.
+    """Tariff rows built from the newest stored page of each wanted code.
 
-    A row exists only when the newest page on or before ``as_of`` has all its
-    fields, a third-country duty, a translated description, and the code's
-    8-digit prefix has a resolved benchmark.
+    ``latest_pages`` holds those pages (see :func:`latest_tariff_pages`),
+    already narrowed to the wanted codes.  A row exists only when the page has
+    all its fields and a third-country duty, its description has a
+    translation, and the code's 8-digit prefix has a resolved benchmark.
+    Fields, duty and exposure come from one projection over the pages.
     """
-    latest = latest_tariff_pages(pages, as_of).join(codes.select("hs_code"), "hs_code", "left_semi")
-    fields = tariff_page_fields(latest).filter("complete").select("hs_code", "description")
-    facts = tariff_facts(latest).filter(F.col("duty").isNotNull())
-    zh = translate_descriptions(fields, translations).filter(F.col("description_zh").isNotNull())
+    measures = page_measures("html")
+    facts = latest_pages.select(
+        "hs_code", *page_field_columns("html"),
+        page_duty(measures).alias("duty"), page_anti_dumping(measures).alias("anti_dumping"))
+    usable = facts.filter(_complete() & F.col("duty").isNotNull())
+    zh = translations.filter(F.col("description_zh").isNotNull())
     # Only the responses of the wanted 8-digit prefixes are parsed.
-    prefixes = codes.select(cn8_of("hs_code").alias("cn8")).distinct()
+    prefixes = latest_pages.select(cn8_of("hs_code").alias("cn8")).distinct()
     bench = benchmark_price(stats_raw.join(prefixes, "cn8", "left_semi")).filter("resolved")
-    rows = (fields.join(facts, "hs_code")
-            .join(zh, F.col("description") == zh["description_en"])
+    rows = (usable.join(zh, usable["description"] == zh["description_en"])
             .withColumn("cn8", cn8_of("hs_code"))
             .join(bench, "cn8"))
     return rows.select(
@@ -232,7 +277,8 @@ def buildable_tariff_rows(codes: DataFrame, pages: DataFrame, translations: Data
 def new_tariff_rows(missing: DataFrame, pages: DataFrame, translations: DataFrame,
                     stats_raw: DataFrame, as_of) -> DataFrame:
     """A built tariff row for every missing code whose sources are all there."""
-    return buildable_tariff_rows(missing, pages, translations, stats_raw, as_of)
+    latest = latest_tariff_pages(pages, as_of).join(missing.select("hs_code"), "hs_code", "left_semi")
+    return buildable_tariff_rows(latest, translations, stats_raw, as_of)
 
 
 def unresolved_hs_codes(missing: DataFrame, new_rows: DataFrame) -> DataFrame:

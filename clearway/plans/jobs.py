@@ -87,10 +87,8 @@ class Inputs:
         gives exactly the rows the refresh adds for them.
         """
         known = self.tariff.select("hs_code")
-        page_codes = tariff.latest_tariff_pages(self.pages, self.as_of).select("hs_code")
-        unknown = page_codes.join(known, "hs_code", "left_anti")
-        return tariff.buildable_tariff_rows(unknown, self.pages, self.translations,
-                                            self.stats_raw, self.as_of)
+        unknown = tariff.latest_tariff_pages(self.pages, self.as_of).join(known, "hs_code", "left_anti")
+        return tariff.buildable_tariff_rows(unknown, self.translations, self.stats_raw, self.as_of)
 
     @cached_property
     def new_rows(self) -> DataFrame:
