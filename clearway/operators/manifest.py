@@ -221,9 +221,10 @@ def manifest_amendments(raw: DataFrame) -> DataFrame:
     """Shipment lines that arrived in more than one version.
 
     Quantity or price counts as changed when some row at the first arrival
-    time and some row at the last differ (NULL-safe, exact text).  Distinct
-    (time, quantity, price) triples are few per line, so the comparison runs
-    on them after a grouped distinct.
+    time and some row at the last differ (NULL-safe, exact text).  That holds
+    exactly when the values seen at the two times are not one and the same
+    single value, so each line's distinct values at its first and last time
+    are collected as sets and compared; no pairs of rows are formed.
     """
     versions = raw.select(*KEY, "received_at", "quantity", "unit_price").distinct()
     bounds = versions.groupBy(*KEY).agg(
@@ -231,15 +232,19 @@ def manifest_amendments(raw: DataFrame) -> DataFrame:
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
     ).filter(F.col("versions") >= 2)
-    v = versions.join(bounds, KEY)
-    first = v.filter(F.col("received_at") == F.col("first_received_at")).select(
-        *KEY, F.col("quantity").alias("q1"), F.col("unit_price").alias("p1"))
-    last = v.filter(F.col("received_at") == F.col("last_received_at")).select(
-        *KEY, F.col("quantity").alias("q2"), F.col("unit_price").alias("p2"))
-    pairs = first.join(last, KEY).groupBy(*KEY).agg(
-        F.bool_or(~F.col("q1").eqNullSafe(F.col("q2"))).alias("quantity_changed"),
-        F.bool_or(~F.col("p1").eqNullSafe(F.col("p2"))).alias("price_changed"),
+    at_ends = versions.join(bounds, KEY).filter(
+        (F.col("received_at") == F.col("first_received_at"))
+        | (F.col("received_at") == F.col("last_received_at")))
+    # Wrapping values in a struct keeps NULL as a value of its own in the sets.
+    qty, price = F.struct(F.col("quantity").alias("v")), F.struct(F.col("unit_price").alias("v"))
+    values = at_ends.groupBy(*KEY, "versions", "first_received_at", "last_received_at").agg(
+        F.collect_set(F.when(F.col("received_at") == F.col("first_received_at"), qty)).alias("q1"),
+        F.collect_set(F.when(F.col("received_at") == F.col("last_received_at"), qty)).alias("q2"),
+        F.collect_set(F.when(F.col("received_at") == F.col("first_received_at"), price)).alias("p1"),
+        F.collect_set(F.when(F.col("received_at") == F.col("last_received_at"), price)).alias("p2"),
     )
-    return bounds.join(pairs, KEY).select(
+    return values.select(
         *KEY, F.col("versions").cast("bigint").alias("versions"), "first_received_at",
-        "last_received_at", "quantity_changed", "price_changed")
+        "last_received_at",
+        (F.size(F.array_union("q1", "q2")) > 1).alias("quantity_changed"),
+        (F.size(F.array_union("p1", "p2")) > 1).alias("price_changed"))

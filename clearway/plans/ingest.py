@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from clearway import schemas
 from clearway.operators import manifest
-from clearway.sources import list_files, read_dataset, write_dataset
+from clearway.sources import list_files, read_dataset, write_dataset, write_partitioned
 from clearway.sources.tables import file_header, manifest_file_columns, scan_manifest
 
 BUCKET = "shipment_bucket"
@@ -62,10 +62,8 @@ def ingest_manifest_files(spark: SparkSession, source: str, table: str, quaranti
     for f in frames[1:]:
         raw = raw.unionByName(f)
     typed = manifest.ingest_manifest(raw)
-    (typed.withColumn("shipment", F.col("shipment_id"))
-        .repartition("shipment")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("shipment").parquet(table))
+    write_partitioned(typed.withColumn("shipment", F.col("shipment_id")), table,
+                      ["shipment"], ["line_no"])
     written = read_dataset(spark, table).drop("shipment")
     write_dataset(written.filter(F.size("issues") > 0), quarantine)
     return result
@@ -102,9 +100,7 @@ def merge_current_lines(spark: SparkSession, batch: DataFrame, table: str, stagi
         combined = stored.unionByName(combined)
     merged = manifest.current_manifest(combined).withColumn(BUCKET, shipment_bucket(n_buckets))
     write_dataset(merged, staging)
-    (read_dataset(spark, staging).repartition(BUCKET)
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET).parquet(table))
+    write_partitioned(read_dataset(spark, staging), table, [BUCKET], ["shipment_id", "line_no"])
     return touched
 
 

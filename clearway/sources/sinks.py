@@ -23,13 +23,14 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
                       sort_cols: list[str] | None = None) -> None:
     """Write ``df`` partitioned by ``partition_cols``, rows ordered by ``sort_cols``.
 
-    Rows are clustered by the partition columns first, so each task writes few
-    files, then sorted within each file.  Only the partitions present in ``df``
-    are replaced.
+    A range shuffle on the partition columns (and sort columns) keeps each
+    task to a contiguous run of folders, so it writes few files, while a very
+    large folder is spread over several tasks.  Rows are sorted within each
+    file.  Only the partitions present in ``df`` are replaced.
     """
-    out = df.repartition(*partition_cols)
-    if sort_cols:
-        out = out.sortWithinPartitions(*partition_cols, *sort_cols)
+    keys = [*partition_cols, *(sort_cols or [])]
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    out = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     (out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)

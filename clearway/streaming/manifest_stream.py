@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clearway import schemas
 from clearway.operators import audit, manifest
 from clearway.plans.ingest import BUCKET, DEFAULT_BUCKETS, merge_current_lines, read_current_lines
-from clearway.sources import read_dataset
+from clearway.sources import read_dataset, write_partitioned
 
 
 def manifest_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
@@ -78,9 +78,8 @@ def start_audit_stream(spark: SparkSession, source: str, workdir: str, lookup_ta
         detail = audit.audit_invoice(lines, lookup_tariff).join(
             current.select("shipment_id", BUCKET).distinct(), "shipment_id")
         detail.write.mode("overwrite").parquet(audit_staging)
-        (read_dataset(session, audit_staging).repartition(BUCKET)
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET).parquet(audit_table))
+        write_partitioned(read_dataset(session, audit_staging), audit_table, [BUCKET],
+                          ["shipment_id", "waybill", "hs_code"])
 
     writer = (manifest_stream(spark, source, max_files_per_trigger, glob).writeStream
               .foreachBatch(merge_and_audit)
