@@ -113,3 +113,22 @@ def _exists(spark: SparkSession, path: str) -> bool:
             return False
         raise
     return True
+
+
+def merge_tariff_table(spark: SparkSession, rows: DataFrame, table: str, staging: str) -> DataFrame:
+    """Upsert tariff ``rows`` into the stored tariff table at ``table``.
+
+    The stored rows and the new ones are merged with
+    :func:`clearway.operators.tariff.tariff_current`: one row per code, the
+    newest lookup first.  The tariff is a dimension (one row per commodity
+    code), so the table is rewritten whole, through ``staging``.  Returns the
+    stored table.
+    """
+    from clearway.operators.tariff import tariff_current
+
+    combined = rows.select(*schemas.TARIFF_COLUMNS)
+    if _exists(spark, table):
+        combined = spark.read.parquet(table).select(*schemas.TARIFF_COLUMNS).unionByName(combined)
+    write_dataset(tariff_current(combined), staging)
+    write_dataset(read_dataset(spark, staging), table)
+    return read_dataset(spark, table)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clearway import schemas
 from clearway.plans import jobs, reports
-from clearway.plans.ingest import ingest_manifest_files
+from clearway.plans.ingest import ingest_manifest_files, merge_tariff_table
 from clearway.sources import read_dataset
 
 from conftest import rows_of
@@ -71,3 +71,18 @@ def test_ingest_rejects_bad_files(spark, data_root, scratch):
                                        os.path.join(scratch, "quarantine_csv"), fmt="csv")
     assert csv_result.rejected == [] and len(csv_result.accepted) == 1
     assert read_dataset(spark, os.path.join(scratch, "typed_csv")).count() == 20
+
+
+def test_tariff_table_upsert(spark, data_root, scratch):
+    folder = os.path.join(data_root, "odd")
+    table, staging = os.path.join(scratch, "tariff"), os.path.join(scratch, "tariff_staging")
+    loaded = jobs.load_tariff(spark, folder)
+    first = merge_tariff_table(spark, loaded, table, staging)
+    assert first.count() == loaded.filter("hs_code IS NOT NULL").select("hs_code").distinct().count()
+    refreshed = jobs.refresh_tariff(spark, folder)
+    merged = merge_tariff_table(spark, refreshed, table, staging)
+    expected = jobs.tariff_current(spark, folder)
+    assert rows_of(merged.collect()) == rows_of(expected.collect())
+    # Merging the same rows again changes nothing.
+    again = merge_tariff_table(spark, refreshed, table, staging)
+    assert rows_of(again.collect()) == rows_of(expected.collect())
