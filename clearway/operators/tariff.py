@@ -36,13 +36,17 @@ DESCRIPTION_LEVEL_GAP = " " * 35
 
 
 def latest_tariff_pages(pages: DataFrame, as_of) -> DataFrame:
-    """Per normalized code, the newest page fetched on or before ``as_of``."""
+    """Per normalized code, the newest page fetched on or before ``as_of``.
+
+    Of differing pages fetched the same day, the greatest text is kept, so
+    reruns agree.
+    """
     code = normalize_hs_code("hs_code")
     eligible = (pages.withColumn("hs_code", code)
                 .filter(F.col("hs_code").isNotNull()
                         & (F.col("fetched_on") <= F.lit(as_of).cast("date"))))
     newest = eligible.groupBy("hs_code").agg(
-        F.max_by(F.struct("fetched_on", "html"), "fetched_on").alias("p"))
+        F.max_by(F.struct("fetched_on", "html"), F.struct("fetched_on", "html")).alias("p"))
     return newest.select("hs_code", "p.fetched_on", "p.html")
 
 

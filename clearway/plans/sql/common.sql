@@ -146,7 +146,7 @@ page_codes AS (
 pages_latest AS (
     SELECT * FROM page_codes
     WHERE hs_code IS NOT NULL AND fetched_on <= DATE '2025-01-31'
-    QUALIFY row_number() OVER (PARTITION BY hs_code ORDER BY fetched_on DESC, html) = 1
+    QUALIFY row_number() OVER (PARTITION BY hs_code ORDER BY fetched_on DESC, html DESC) = 1
 ),
 page_fields AS (
     SELECT hs_code, fetched_on,
