@@ -158,6 +158,15 @@ def carton_count_flag(positioned: DataFrame) -> DataFrame:
     return positioned.withColumn("carton_count", first_in_block(positioned, "carton_id").cast("int"))
 
 
+def value_runs(positioned: DataFrame, column: str) -> DataFrame:
+    """Runs of equal adjacent values of ``column`` in each house, in document order.
+
+    ``positioned`` must carry ``prev_<column>`` (see :func:`document_positions`
+    or :func:`clearway.operators.ranking.number_within_groups`).
+    """
+    return runs_within_groups(positioned, HOUSE, column)
+
+
 def waybill_runs(positioned: DataFrame) -> DataFrame:
     """Runs of equal adjacent waybills in each house, in document order."""
     return runs_within_groups(positioned, HOUSE, "waybill")

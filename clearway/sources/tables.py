@@ -67,14 +67,22 @@ def manifest_file_columns(columns: list[str]) -> list[str] | None:
     """Map a manifest file's header to column names, or None if it does not fit.
 
     A header fits when, after mapping spreadsheet headers to column names, it
-    holds every manifest column and nothing else.
+    holds every manifest column and nothing else.  ``shipment_id`` may be
+    absent: a file then holds one shipment, named after the file.
     """
     mapped = [schemas.MANIFEST_HEADERS.get(c, c) for c in columns]
-    if sorted(mapped) != sorted(schemas.MANIFEST_COLUMNS):
+    expected = sorted(schemas.MANIFEST_COLUMNS)
+    if sorted(mapped) != expected and sorted(mapped + ["shipment_id"]) != expected:
         return None
     return mapped
 
 
+def file_stem(path: F.Column) -> F.Column:
+    """File name without its directory and last extension."""
+    name = F.element_at(F.split(path, "/"), -1)
+    return F.regexp_replace(name, r"\.[^.]*$", "")
+
+
 def scan_manifest(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:
     """Load manifest files (Parquet or CSV) with the declared manifest schema.
 
@@ -92,6 +100,8 @@ def scan_manifest(spark: SparkSession, path: str | list[str], fmt: str = "parque
     else:
         raw = spark.read.schema(_text_schema(first)).option("header", True).csv(paths)
     renamed = raw.toDF(*mapped)
+    if "shipment_id" not in mapped:
+        renamed = renamed.withColumn("shipment_id", file_stem(F.col("_metadata.file_name")))
     return _typed_select(renamed, schemas.MANIFEST)
 
 

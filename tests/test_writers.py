@@ -86,3 +86,22 @@ def test_tariff_table_upsert(spark, data_root, scratch):
     # Merging the same rows again changes nothing.
     again = merge_tariff_table(spark, refreshed, table, staging)
     assert rows_of(again.collect()) == rows_of(expected.collect())
+
+
+def test_shipment_named_after_its_file(spark, data_root, scratch):
+    from clearway.sources import scan_manifest
+
+    folder = os.path.join(data_root, "sf0.001")
+    raw = spark.read.schema(schemas.MANIFEST).parquet(os.path.join(folder, "manifest.parquet"))
+    one = raw.select("shipment_id").orderBy("shipment_id").first()[0]
+    path = os.path.join(scratch, f"{one}.csv")
+    rows = raw.filter(F.col("shipment_id") == one).drop("shipment_id").collect()
+    with open(path, "w", newline="") as fh:
+        w = csv.writer(fh)
+        w.writerow([c for c in schemas.MANIFEST_COLUMNS if c != "shipment_id"])
+        for r in rows:
+            w.writerow(["" if v is None else v for v in r])
+    loaded = scan_manifest(spark, path, "csv")
+    assert loaded.columns == schemas.MANIFEST_COLUMNS
+    assert {r.shipment_id for r in loaded.select("shipment_id").distinct().collect()} == {one}
+    assert loaded.count() == len(rows)
