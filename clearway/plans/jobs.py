@@ -44,8 +44,17 @@ class Inputs:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """Prepared lines, stored once: most jobs read them in several branches."""
-        return materialize(manifest.prepare_manifest(self.current))
+        """Prepared lines, computed from the stored current lines.
+
+        For jobs that read the lines once; jobs that read them in several
+        branches use :attr:`shared_lines`.
+        """
+        return manifest.prepare_manifest(self.current)
+
+    @cached_property
+    def shared_lines(self) -> DataFrame:
+        """Prepared lines stored once, for jobs that read them in several branches."""
+        return materialize(self.lines, "lines")
 
     @cached_property
     def tariff(self) -> DataFrame:
@@ -115,14 +124,13 @@ class Inputs:
     def positioned(self) -> DataFrame:
         return documents.document_positions(self.lines)
 
-    @cached_property
-    def house_facts(self) -> DataFrame:
-        """One row per house with everything the documents need, stored once.
+    def house_facts(self, lines: DataFrame) -> DataFrame:
+        """One row per house of ``lines`` with everything the documents need, stored.
 
         The document jobs read it in many branches; stored, the lines are
         aggregated once instead of once per branch.
         """
-        return materialize(documents.house_facts(self.lines), "house-facts")
+        return materialize(documents.house_facts(lines), "house-facts")
 
 
 # ------------------------------------------------------------ manifest
@@ -407,7 +415,7 @@ def importer_directory(spark: SparkSession, folder: str) -> DataFrame:
 
 def shared_cartons(spark: SparkSession, folder: str) -> DataFrame:
     """Cartons holding lines of more than one house."""
-    return documents.shared_cartons(Inputs(spark, folder).lines)
+    return documents.shared_cartons(Inputs(spark, folder).shared_lines)
 
 
 # ------------------------------------------------------------ documents
@@ -468,12 +476,12 @@ def freight_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def description_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Product name lists per house and per house and code."""
-    return documents.description_lists(Inputs(spark, folder).lines)
+    return documents.description_lists(Inputs(spark, folder).shared_lines)
 
 
 def hs_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Commodity summary per house with total rows."""
-    return documents.hs_summary(Inputs(spark, folder).lines)
+    return documents.hs_summary(Inputs(spark, folder).shared_lines)
 
 
 def consignee_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -507,13 +515,13 @@ def address_lines(spark: SparkSession, folder: str) -> DataFrame:
 def invoice_header(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Invoice header per house."""
     t = Inputs(spark, folder, as_of)
-    return documents.invoice_header(t.lines, t.params, t.senders, as_of, t.house_facts)
+    return documents.invoice_header(t.lines, t.params, t.senders, as_of, t.house_facts(t.lines))
 
 
 def clearance_documents(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Header, totals and freight per house."""
     t = Inputs(spark, folder, as_of)
-    return documents.clearance_documents(t.lines, t.params, t.senders, as_of, t.house_facts)
+    return documents.clearance_documents(t.lines, t.params, t.senders, as_of, t.house_facts(t.lines))
 
 
 def invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -529,16 +537,17 @@ def packing_list(spark: SparkSession, folder: str) -> DataFrame:
 def declaration_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Customs declaration rows per house and code."""
     t = Inputs(spark, folder)
-    return documents.declaration_lines(t.lines, t.params, t.senders)
+    return documents.declaration_lines(t.shared_lines, t.params, t.senders)
 
 
 def house_bill_summary(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Shipment summary rows with totals."""
     t = Inputs(spark, folder, as_of)
-    return documents.house_bill_summary(t.lines, t.params, t.senders, as_of, t.house_facts)
+    lines = t.shared_lines
+    return documents.house_bill_summary(lines, t.params, t.senders, as_of, t.house_facts(lines))
 
 
 def totals_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per shipment consistency of line, code, house and carton totals."""
     t = Inputs(spark, folder)
-    return documents.totals_reconciliation(t.lines, t.positioned)
+    return documents.totals_reconciliation(t.shared_lines, t.positioned)
