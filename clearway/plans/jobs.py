@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearway.operators import analytics, audit, documents, manifest, tariff
+from clearway.plans.ingest import read_current_lines
 from clearway.session import materialize
 from clearway.sources import read_table
 
@@ -23,12 +24,19 @@ DEFAULT_AS_OF = "2025-01-31"
 
 
 class Inputs:
-    """Lazily built views of one folder of input tables, shared by a job."""
+    """Lazily built views of one folder of input tables, shared by a job.
 
-    def __init__(self, spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF):
+    ``current_path`` names a current-lines table kept by
+    :func:`clearway.plans.ingest.merge_current_lines` or the streaming jobs;
+    when given, jobs start from it instead of merging the raw manifest again.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF,
+                 current_path: str | None = None):
         self.spark = spark
         self.folder = folder
         self.as_of = as_of
+        self.current_path = current_path
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -40,6 +48,8 @@ class Inputs:
     @cached_property
     def current(self) -> DataFrame:
         """Current manifest lines, stored once: every later step scans them."""
+        if self.current_path:
+            return read_current_lines(self.spark, self.current_path)
         return materialize(manifest.current_manifest(self.raw_manifest))
 
     @cached_property

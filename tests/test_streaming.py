@@ -60,3 +60,13 @@ def test_audit_stream_matches_batch(spark, data_root, scratch):
     second.awaitTermination()
     expected = jobs.audit_invoice(spark, folder)
     assert rows_of(read_audit_table(spark, work).collect()) == rows_of(expected.collect())
+
+
+def test_jobs_start_from_a_kept_current_table(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    work = os.path.join(scratch, "work")
+    query = start_current_lines(spark, os.path.join(folder), work, glob="manifest.parquet")
+    query.awaitTermination()
+    kept = jobs.Inputs(spark, folder, current_path=os.path.join(work, "current"))
+    expected = jobs.Inputs(spark, folder)
+    assert rows_of(kept.detail.collect()) == rows_of(expected.detail.collect())
