@@ -83,6 +83,7 @@ def _totals_of(facts: DataFrame) -> DataFrame:
 
 
 def _numbers_of(facts: DataFrame) -> DataFrame:
+    # One row per house: the window's groups are a shipment's importers.
     w = Window.partitionBy("shipment_id").orderBy("vat_no")
     return facts.select(*HOUSE).withColumn("house_no", F.row_number().over(w).cast("int"))
 
@@ -130,7 +131,11 @@ def _header_of(facts: DataFrame, params: DataFrame, senders: DataFrame, as_of) -
 
 
 def house_bill_numbers(lines: DataFrame) -> DataFrame:
-    """Number the distinct VAT numbers of each shipment 1..n in binary order."""
+    """Number the distinct VAT numbers of each shipment 1..n in binary order.
+
+    The window runs over distinct houses, not lines: its groups are bounded by
+    the number of importers of one shipment, however many lines it has.
+    """
     houses = lines.select(*HOUSE).distinct()
     w = Window.partitionBy("shipment_id").orderBy("vat_no")
     return houses.withColumn("house_no", F.row_number().over(w).cast("int"))
@@ -178,7 +183,11 @@ def carton_runs(positioned: DataFrame) -> DataFrame:
 
 
 def declaration_item_numbers(lines: DataFrame) -> DataFrame:
-    """Number each house's distinct codes 1..n ascending; a NULL code comes last."""
+    """Number each house's distinct codes 1..n ascending; a NULL code comes last.
+
+    The window runs over distinct (house, code) pairs, so a group is bounded
+    by the number of commodity codes, not by the house's lines.
+    """
     codes = lines.select(*HOUSE, "hs_code").distinct()
     w = Window.partitionBy(*HOUSE).orderBy(F.col("hs_code").asc_nulls_last())
     return codes.withColumn("item_no", F.row_number().over(w).cast("int"))
