@@ -45,12 +45,19 @@ class Inputs:
     def raw_manifest(self) -> DataFrame:
         return self.table("manifest")
 
+    @cached_property
+    def current_once(self) -> DataFrame:
+        """Current manifest lines as a lazy view, for jobs that read them once."""
+        if self.current_path:
+            return read_current_lines(self.spark, self.current_path)
+        return manifest.current_manifest(self.raw_manifest)
+
     @cached_property
     def current(self) -> DataFrame:
         """Current manifest lines, stored once: every later step scans them."""
         if self.current_path:
             return read_current_lines(self.spark, self.current_path)
-        return materialize(manifest.current_manifest(self.raw_manifest))
+        return materialize(self.current_once)
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -153,7 +160,7 @@ def ingest_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """One current version per shipment line."""
-    return Inputs(spark, folder).current
+    return Inputs(spark, folder).current_once
 
 
 def prepare_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,23 +170,23 @@ def prepare_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_uncartoned(spark: SparkSession, folder: str) -> DataFrame:
     """Current lines that have a carton id."""
-    cur = Inputs(spark, folder).current
+    cur = Inputs(spark, folder).current_once
     return manifest.drop_uncartoned(cur).select("shipment_id", "line_no", "carton_id", "received_at")
 
 
 def coerce_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Typed price, quantity and weight of every current line."""
-    return manifest.coerce_measures(Inputs(spark, folder).current)
+    return manifest.coerce_measures(Inputs(spark, folder).current_once)
 
 
 def normalize_hs_code(spark: SparkSession, folder: str) -> DataFrame:
     """Declared codes in 10-digit form with their 8-digit prefix."""
-    return manifest.normalized_codes(Inputs(spark, folder).current)
+    return manifest.normalized_codes(Inputs(spark, folder).current_once)
 
 
 def strip_decimal_suffix(spark: SparkSession, folder: str) -> DataFrame:
     """Tracking numbers and postcodes without float tails."""
-    return manifest.stripped_identifiers(Inputs(spark, folder).current)
+    return manifest.stripped_identifiers(Inputs(spark, folder).current_once)
 
 
 def _measured(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,7 +227,7 @@ def fill_blanks(spark: SparkSession, folder: str) -> DataFrame:
     """Carton lines with missing text shown as ''."""
     from clearway.functions import strip_decimal_suffix as strip
 
-    cur = manifest.drop_uncartoned(Inputs(spark, folder).current).withColumns({
+    cur = manifest.drop_uncartoned(Inputs(spark, folder).current_once).withColumns({
         "tracking_no": strip("tracking_no"), "postcode": strip("postcode")})
     return manifest.fill_blanks(cur).select("shipment_id", "line_no", *manifest.BLANKED_TEXT)
 
