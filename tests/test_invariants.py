@@ -98,3 +98,19 @@ def test_scans_prune_columns(spark, odd):
     df.explain("formatted")
     plan = plan_text(df)
     assert "ReadSchema" in plan or "FileScan" in plan
+
+
+def test_document_order_has_no_window_over_houses(spark, odd):
+    plan = plan_text(jobs.document_order(spark, odd))
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows
+    # The only window runs over the per-partition summary (partitioned by the
+    # house and ordered by partition), never over the lines of a house.
+    assert all("__part" in line for line in windows)
+
+
+def test_current_versions_take_one_shuffle(spark, odd):
+    raw = jobs.Inputs(spark, odd).raw_manifest
+    plan = plan_text(manifest.current_manifest(raw))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Window" not in plan
