@@ -420,6 +420,11 @@ def value_per_kg_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.value_per_kg_quantiles(Inputs(spark, folder).lines)
 
 
+def below_internal_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines declared below the 10th percentile of their code's declared values."""
+    return analytics.below_internal_benchmark(Inputs(spark, folder).shared_lines)
+
+
 def approx_importers_per_code(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct importers and shipments per code."""
     return analytics.approx_importers_per_code(Inputs(spark, folder).lines)

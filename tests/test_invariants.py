@@ -114,3 +114,14 @@ def test_current_versions_take_one_shuffle(spark, odd):
     plan = plan_text(manifest.current_manifest(raw))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Window" not in plan
+
+
+def test_below_internal_benchmark(spark, odd):
+    lines = jobs.prepare_manifest(spark, odd).filter("hs_code IS NOT NULL AND value_per_kg IS NOT NULL")
+    p10 = {r.hs_code: r.p10 for r in analytics.value_per_kg_quantiles(lines).collect()}
+    flagged = {(r.shipment_id, r.line_no, r.hs_code): r for r in jobs.below_internal_benchmark(spark, odd).collect()}
+    for r in lines.select("shipment_id", "line_no", "hs_code", "value_per_kg").collect():
+        key = (r.shipment_id, r.line_no, r.hs_code)
+        assert (key in flagged) == (r.value_per_kg < p10[r.hs_code])
+        if key in flagged:
+            assert flagged[key].p10 == p10[r.hs_code] and flagged[key].ratio < 1
