@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearway.llm import mixing, sharding, simhash
+from clearway.llm import (byte_bpe, language, mixing, personal_data, quality, sharding, simhash,
+                          vector_dedup, vector_search, warc)
+from clearway.llm.sampling import held_out
+from clearway.session import run_folder
 from clearway.sources.tables import table_path
 
 
@@ -35,3 +42,73 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.shard_by_bytes(rows, 24, "size", ["doc_id", "text_crc32"]).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a fifth of them is never learned from."""
+    documents = read(spark, folder, "documents")
+    dictionaries = language.language_dictionaries(documents.where(~held_out("doc_id")))
+    return language.identify_language(documents.select("doc_id", "text"), dictionaries).select(
+        "doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def default_ranks() -> str:
+    """Rank file of the default vocabulary, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+@F.arrow_udf("string")
+def ids_sha256(ids: pa.Array) -> pa.Array:
+    """SHA-256 of token ids as little-endian unsigned 32-bit integers."""
+    return pa.array([hashlib.sha256(x.values.to_numpy().astype("<u4").tobytes()).hexdigest()
+                     for x in ids], pa.string())
+
+
+def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts and digests of every document's tokens and of what they decode to."""
+    ranks = byte_bpe.read_ranks(default_ranks())
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    return byte_bpe.encode_texts(documents, ranks).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        ids_sha256("token_ids").alias("ids_sha256"),
+        F.sha2(byte_bpe.decode_tokens("token_ids", ranks), 256).alias("decoded_sha256"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document; a fifth of them is never learned from."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    labels = read(spark, folder, "labels").where(~held_out("doc_id"))
+    model = quality.learn_quality(documents, labels)
+    return documents.select("doc_id", held_out("doc_id").alias("held_out"),
+                            quality.quality_score("text", model).alias("score")) \
+        .withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, among all others."""
+    rows = read(spark, folder, "embeddings")
+    return vector_search.nearest_vectors(rows, rows.where("vec_id % 50 = 0"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links to near-duplicates of its label, and its group."""
+    return vector_dedup.near_duplicate_vectors(read(spark, folder, "embeddings")).select(
+        "vec_id", "n_links", "component_id", "kept")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal identifiers in every document."""
+    found = personal_data.find_personal_data(read(spark, folder, "documents"))
+    counts = [F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
+              for i, kind in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts,
+                        F.sha2(personal_data.listed(F.col("spans")), 256).alias("base_sha256"),
+                        personal_data.listed(F.col("all_spans")).alias("spans"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What the web archives written from all pages hold for each page."""
+    number = lambda column: F.regexp_extract(column, "([0-9-]+)>", 1).try_cast("long")
+    return warc.archive_pages(read(spark, folder, "pages"), run_folder(spark, "warc")).select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        number("refers_to").alias("refers_to"))
