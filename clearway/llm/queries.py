@@ -99,7 +99,8 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal identifiers in every document."""
     found = personal_data.find_personal_data(read(spark, folder, "documents"))
-    counts = [F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
+    kinds = F.transform("spans", lambda span: span["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}")
               for i, kind in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts,
                         F.sha2(personal_data.listed(F.col("spans")), 256).alias("base_sha256"),
