@@ -20,7 +20,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 #: A coarser split at white space that every word of SPLIT fits into.
 CHUNK = f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 #: Distinct chunks whose ids a task remembers, and characters of text worked on at a time.
-REMEMBERED, AT_ONCE = 600_000, 1_000_000
+REMEMBERED, AT_ONCE = 300_000, 500_000
 #: Words of more bytes are merged one by one, with a heap.
 LONG = 256
 NO_RANK = np.int64(1 << 40)
@@ -146,16 +146,15 @@ class ChunkIds:
         return [b"".join([here[c] for c in chunks]) for chunks in split]
 
 
-def in_portions(texts: pa.Array) -> Iterator[list[str]]:
-    """The texts in lists of about AT_ONCE characters; null counts as empty."""
-    portion, size = [], 0
-    for text in texts:
-        portion.append(text.as_py() or "")
+def in_portions(batch: pa.RecordBatch, text: str) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Slices of a batch with about AT_ONCE characters of text each; null counts as empty."""
+    start, portion, size = 0, [], 0
+    for i, value in enumerate(batch.column(text)):
+        portion.append(value.as_py() or "")
         size += len(portion[-1])
-        if size > AT_ONCE:
-            yield portion
-            portion, size = [], 0
-    yield portion
+        if size > AT_ONCE or i == batch.num_rows - 1:
+            yield batch.slice(start, len(portion)), portion
+            start, portion, size = i + 1, [], 0
 
 
 def encode_texts(rows: DataFrame, ranks: dict[bytes, int], text: str = "text",
@@ -175,11 +174,12 @@ def encode_texts(rows: DataFrame, ranks: dict[bytes, int], text: str = "text",
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = ChunkIds(merges)
         for batch in batches:
-            found = [ids for portion in in_portions(batch.column(text)) for ids in chunks.encode(portion)]
-            ends = np.cumsum([0] + [len(x) // 4 for x in found], dtype=np.int32)
-            flat = np.frombuffer(b"".join(found), "<i4")
-            column = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat, pa.int32()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, ids])
+            for part, texts in in_portions(batch, text):
+                found = chunks.encode(texts)
+                ends = np.cumsum([0] + [len(x) // 4 for x in found], dtype=np.int32)
+                flat = np.frombuffer(b"".join(found), "<i4")
+                column = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat, pa.int32()))
+                yield pa.RecordBatch.from_arrays([*part.columns, column], [*part.schema.names, ids])
 
     return rows.mapInArrow(encode, schema)
 
