@@ -15,10 +15,10 @@ def normalize_hs_code(col: Column | str) -> Column:
     other lengths stay as they are.
     """
     c = F.col(col) if isinstance(col, str) else col
-    t = F.regexp_replace(F.trim(c), r"\.0$", "")
+    t = F.regexp_replace(F.trim(c), r"\.0\z", "")
     n = F.length(t)
     return (
-        F.when(~t.rlike("^[0-9]+$"), F.lit(None).cast("string"))
+        F.when(~t.rlike(r"\A[0-9]+\z"), F.lit(None).cast("string"))
         .when(n > 10, F.substring(t, 1, 10))
         .when(n == 9, F.concat(F.lit("0"), t))
         .otherwise(t)

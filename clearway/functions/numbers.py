@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # Freight fee used when a shipment's fee is missing or unreadable (EUR).
 DEFAULT_FREIGHT_EUR = 1300.0
@@ -27,17 +27,18 @@ def parse_plain_number(col: Column | str, to: str = "decimal(38,10)") -> Column:
 
 def to_price(col: Column | str) -> Column:
     """Unit price in EUR as decimal(18,4)."""
-    return parse_plain_number(col).try_cast("decimal(18,4)")
+    return parse_plain_number(col, "decimal(18,4)")
 
 
 def to_weight(col: Column | str) -> Column:
     """Weight in kilograms as decimal(18,3)."""
-    return parse_plain_number(col).try_cast("decimal(18,3)")
+    return parse_plain_number(col, "decimal(18,3)")
 
 
 def to_quantity(col: Column | str) -> Column:
     """Pieces as bigint, truncated toward zero (``'2.9'`` gives 2)."""
-    return parse_plain_number(col).try_cast("bigint")
+    text = F.trim(_c(col))
+    return F.when(text.rlike(PLAIN_NUMBER), F.substring_index(text, ".", 1).try_cast("bigint"))
 
 
 def round_half_even(col: Column | str, scale: int = 2) -> Column:
@@ -65,7 +66,7 @@ def repair_grouped_number(col: Column | str) -> Column:
     t = F.trim(_c(col))
     tail = F.length(F.substring_index(t, ".", -1))
     digits = F.regexp_replace(t, r"\.", "")
-    grouped = F.when(digits.rlike("^[+-]?[0-9]+$"), digits.try_cast("double"))
+    grouped = F.when(digits.rlike(r"\A[+-]?[0-9]+\z"), digits.try_cast("double"))
     plain = parse_plain_number(t, "double")
     return (
         F.when(~t.contains("."), plain)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from html.entities import name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,24 +36,41 @@ def document_date(as_of) -> Column:
     return F.date_format(F.lit(as_of).cast("date"), "dd/MM/yyyy")
 
 
-# Character references decoded in element text, as (entity, character) pairs.
-HTML_ENTITIES = [
-    ("&nbsp;", " "),
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&#39;", "'"),
-    ("&apos;", "'"),
-    ("&amp;", "&"),
-]
+def _named_entities() -> Column:
+    """Characters by the names of their references, as one constant map."""
+    known = {name: chr(code) for name, code in name2codepoint.items()} | {"apos": "'"}
+    return F.from_json(F.lit(json.dumps(known)), "map<string,string>")
+
+
+def decode_entities(col: Column | str) -> Column:
+    """Text with its named and numeric character references decoded.
+
+    Unknown names stay as they are.
+    """
+    def decoded(part: Column) -> Column:
+        name = F.regexp_extract(part, r"\A(#?[0-9A-Za-z]+);", 1)
+        rest = F.substring(part, F.length(name) + 2, F.length(part))
+        code = (F.when(name.rlike(r"\A#[xX][0-9A-Fa-f]{1,6}\z"),
+                       F.conv(F.substring(name, F.lit(3), F.length(name)), 16, 10))
+                .when(name.rlike(r"\A#[0-9]{1,7}\z"), F.substring(name, F.lit(2), F.length(name)))).cast("int")
+        # The character from its UTF-16 units, of which characters beyond 65535 need two.
+        beyond = code - 65536
+        units = F.when(code < 65536, F.lpad(F.hex(code), 4, "0")).otherwise(F.concat(
+            F.hex(F.floor(beyond / 1024) + 55296), F.hex(beyond % 1024 + 56320)))
+        numeric = F.decode(F.unhex(units), "UTF-16BE")
+        named = F.element_at(_named_entities(), name)
+        char = F.when(code.isNotNull() & (code < 1114112), numeric).otherwise(named)
+        return F.coalesce(F.concat(char, rest), F.concat(F.lit("&"), part))
+
+    parts = F.split(_c(col), "&", -1)
+    tail = F.transform(F.slice(parts, 2, F.size(parts)), decoded)
+    text = F.concat(F.get(parts, F.lit(0)), F.array_join(tail, ""))
+    return F.when(_c(col).contains("&"), text).otherwise(_c(col))
 
 
 def strip_tags(col: Column | str) -> Column:
-    """Element text: tags removed and the common character references decoded."""
-    out = F.regexp_replace(_c(col), "<[^>]*>", "")
-    for entity, char in HTML_ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    return out
+    """Element text: tags removed and character references decoded."""
+    return decode_entities(F.regexp_replace(_c(col), "<[^>]*>", ""))
 
 
 def _class_pattern(tag: str, classes: list[str]) -> str:

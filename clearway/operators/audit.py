@@ -1,9 +1,8 @@
 """Valuation audit: declared value per kilogram against tariff benchmarks.
 
 The audit checks distinct (waybill, code, value per kg, names) combinations of
-each shipment.  The tariff is a dimension of commodity codes; it is joined with
-a broadcast only after its row count has been checked against a bound, and
-otherwise with a shuffle join.
+each shipment.  The tariff is a dimension of commodity codes; adaptive execution
+broadcasts it when its measured size is small and shuffles it otherwise.
 """
 
 from __future__ import annotations
@@ -12,17 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clearway.functions import exact_mean
-from clearway.operators.joins import bounded_broadcast
 
 CANDIDATE_COLUMNS = ["shipment_id", "waybill", "hs_code", "value_per_kg", "name_en", "name_zh"]
 TARIFF_FACT_COLUMNS = ["duty", "benchmark_eur_kg", "anti_dumping", "description_en",
                        "description_zh", "looked_up_on", "link"]
 DETAIL_COLUMNS = CANDIDATE_COLUMNS + TARIFF_FACT_COLUMNS + ["gap", "undervalued"]
 
-# Tariffs hold one row per commodity code (about 10^4 to 10^5 codes); beyond
-# this many rows the join falls back to a shuffle.
-TARIFF_BROADCAST_ROWS = 2_000_000
-
 
 def audit_candidates(lines: DataFrame) -> DataFrame:
     """Distinct combinations that the audit checks, per shipment."""
@@ -31,7 +25,7 @@ def audit_candidates(lines: DataFrame) -> DataFrame:
 
 def tariff_lookup(candidates: DataFrame, tariff: DataFrame) -> DataFrame:
     """Every candidate with every tariff row of its code; unknown codes keep NULLs."""
-    facts = bounded_broadcast(tariff.select("hs_code", *TARIFF_FACT_COLUMNS), TARIFF_BROADCAST_ROWS)
+    facts = tariff.select("hs_code", *TARIFF_FACT_COLUMNS)
     return candidates.join(facts, "hs_code", "left").select(*CANDIDATE_COLUMNS, *TARIFF_FACT_COLUMNS)
 
 
@@ -99,8 +93,8 @@ def tariff_coverage(lines: DataFrame, tariff: DataFrame, extended: DataFrame) ->
     before = tariff.select("hs_code").distinct().withColumn("kb", F.lit(True))
     after = extended.select("hs_code").distinct().withColumn("ka", F.lit(True))
     flagged = (lines.select("shipment_id", "hs_code", "line_value")
-               .join(bounded_broadcast(before, TARIFF_BROADCAST_ROWS), "hs_code", "left")
-               .join(bounded_broadcast(after, TARIFF_BROADCAST_ROWS), "hs_code", "left"))
+               .join(before, "hs_code", "left")
+               .join(after, "hs_code", "left"))
     known_after = F.coalesce("ka", F.lit(False))
     return flagged.groupBy("shipment_id").agg(
         F.count(F.lit(1)).alias("lines"),

@@ -2,8 +2,8 @@
 
 All document sets of all importers are built by grouped aggregates and joins
 over the prepared lines; there is no loop over importers.  Positions within a
-house come from :mod:`clearway.operators.ranking`, which does not need a whole
-house in one task.  Totals are summed exactly: money and gross weight as
+house are windows by house: a house lies within one manifest file, so a window
+never holds more than one file's lines.  Totals are summed exactly: money and gross weight as
 decimals, rounded net weights cast back to decimals before summing.
 """
 
@@ -21,7 +21,6 @@ from clearway.functions import (
     round_half_even,
     strip_decimal_suffix,
 )
-from clearway.operators.ranking import first_in_block, number_within_groups, runs_within_groups
 
 HOUSE = ["shipment_id", "vat_no"]
 # Lines print by carton id, then line number.  Differing versions of one line
@@ -147,39 +146,52 @@ def document_positions(lines: DataFrame) -> DataFrame:
     Also carries ``prev_carton_id`` and ``prev_waybill`` of the previous line
     in the house, from which carton flags and merged-cell runs follow.
     """
-    return number_within_groups(lines, HOUSE, DOCUMENT_ORDER, "position",
-                                lag_cols=["carton_id", "waybill"])
+    printed = Window.partitionBy(*HOUSE).orderBy(*DOCUMENT_ORDER)
+    return lines.withColumns({
+        "position": F.row_number().over(printed),
+        "prev_carton_id": F.lag("carton_id").over(printed),
+        "prev_waybill": F.lag("waybill").over(printed)})
 
 
 def document_order(lines: DataFrame) -> DataFrame:
     """Position of every line within its house in document order."""
-    narrow = lines.select("shipment_id", "vat_no", *DOCUMENT_ORDER)
-    return document_positions(narrow).select(
+    return document_positions(lines).select(
         "shipment_id", "line_no", "vat_no", "carton_id", F.col("position").cast("bigint"))
 
 
+def _starts_run(column: str) -> Column:
+    """1 where ``column`` differs from the previous line of the house, else 0."""
+    same = (F.col("position") > 1) & F.col(column).eqNullSafe(F.col(f"prev_{column}"))
+    return F.when(same, 0).otherwise(1)
+
+
 def carton_count_flag(positioned: DataFrame) -> DataFrame:
     """1 on the first line of each carton of a house, 0 on the others."""
-    return positioned.withColumn("carton_count", first_in_block(positioned, "carton_id").cast("int"))
+    return positioned.withColumn("carton_count", _starts_run("carton_id"))
 
 
 def value_runs(positioned: DataFrame, column: str) -> DataFrame:
     """Runs of equal adjacent values of ``column`` in each house, in document order.
 
-    ``positioned`` must carry ``prev_<column>`` (see :func:`document_positions`
-    or :func:`clearway.operators.ranking.number_within_groups`).
+    ``positioned`` must carry ``prev_<column>`` (see :func:`document_positions`).
     """
-    return runs_within_groups(positioned, HOUSE, column)
+    so_far = Window.partitionBy(*HOUSE).orderBy("position")
+    runs = positioned.select(*HOUSE, "position", column,
+                             F.sum(_starts_run(column)).over(so_far).alias("run"))
+    start, end = (f("position").cast("bigint") for f in (F.min, F.max))
+    return runs.groupBy(*HOUSE, "run", column).agg(
+        start.alias("run_start"), end.alias("run_end"), (end - start + 1).alias("run_length")
+    ).select(*HOUSE, "run_start", "run_end", "run_length", column)
 
 
 def waybill_runs(positioned: DataFrame) -> DataFrame:
     """Runs of equal adjacent waybills in each house, in document order."""
-    return runs_within_groups(positioned, HOUSE, "waybill")
+    return value_runs(positioned, "waybill")
 
 
 def carton_runs(positioned: DataFrame) -> DataFrame:
     """Runs of equal adjacent carton ids in each house, in document order."""
-    return runs_within_groups(positioned, HOUSE, "carton_id")
+    return value_runs(positioned, "carton_id")
 
 
 def declaration_item_numbers(lines: DataFrame) -> DataFrame:
@@ -234,6 +246,26 @@ def freight_reconciliation(allocation: DataFrame) -> DataFrame:
                       (F.abs(drift) <= F.col("houses") * 0.5).alias("within_bound"))
 
 
+def shipment_freight_by_country(lines: DataFrame, raw: DataFrame, params: DataFrame) -> DataFrame:
+    """Freight of all houses summed by month and delivery country, for freight invoicing.
+
+    A country given by name is counted under its code if any line pairs the two
+    (the smallest code if there are several).  The month is that of the
+    shipment's first arrival, so amendments never move freight.
+    """
+    plain = lambda column: F.upper(F.trim(F.coalesce(column, F.lit(""))))
+    codes = (lines.select(plain("country_name").alias("name"), plain("country_code").alias("code"))
+             .where("name <> '' and code <> ''").groupBy("name").agg(F.min("code").alias("code")))
+    months = raw.groupBy("shipment_id").agg(
+        F.trunc(F.min("received_at"), "month").alias("month"))
+    houses = (allocate_freight(lines, params).select(*HOUSE, "freight")
+              .join(consignee_profile(lines).select(*HOUSE, plain("delivery_country").alias("name")), HOUSE)
+              .join(months, "shipment_id").join(codes, "name", "left"))
+    return houses.groupBy("month", F.coalesce("code", "name").alias("country")).agg(
+        F.countDistinct("shipment_id").alias("shipments"), F.count("*").alias("houses"),
+        F.sum("freight").alias("freight"))
+
+
 # ---------------------------------------------------------------- texts
 
 

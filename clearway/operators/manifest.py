@@ -35,7 +35,7 @@ BLANKED_TEXT = [
 ISSUES = ["no_carton", "bad_price", "bad_quantity", "bad_weight", "bad_hs_code"]
 
 
-def current_manifest(raw: DataFrame) -> DataFrame:
+def current_manifest(raw: DataFrame, columns: list[str] = schemas.MANIFEST_COLUMNS) -> DataFrame:
     """One current version per shipment line.
 
     One grouped aggregate per line key collects the set of distinct versions
@@ -43,14 +43,17 @@ def current_manifest(raw: DataFrame) -> DataFrame:
     repeats collapse in the set, already on the map side, so a line copied any
     number of times never grows a group.  Differing versions that share the
     latest time all stay.  One shuffle, keyed by line.
+
+    With fewer ``columns`` only these are read and shuffled; versions that agree
+    in them are then one row, which suits jobs that look at distinct values.
     """
-    rest = [c for c in schemas.MANIFEST_COLUMNS if c not in KEY]
+    rest = [c for c in schemas.MANIFEST_COLUMNS if c not in KEY and c in {*columns, "received_at"}]
     grouped = raw.groupBy(*KEY).agg(
         F.max("received_at").alias("__latest"),
         F.collect_set(F.struct(*rest)).alias("__versions"))
     current = grouped.select(
         *KEY, F.explode(F.filter("__versions", lambda v: v["received_at"] == F.col("__latest"))).alias("v"))
-    return current.select(*KEY, *[F.col("v")[c].alias(c) for c in rest])
+    return current.select(*KEY, *[F.col("v")[c].alias(c) for c in rest if c in columns])
 
 
 def typed_measures(df: DataFrame) -> DataFrame:
@@ -98,15 +101,15 @@ def issue_list(carton: Column, price: Column, quantity: Column, weight: Column,
     return F.filter(F.array(*flags), lambda x: x.isNotNull())
 
 
-def ingest_manifest(raw: DataFrame) -> DataFrame:
-    """Typed view of every input row, repeats included, with its issues."""
+def ingest_manifest(raw: DataFrame, keep: list[str] = []) -> DataFrame:
+    """Typed view of every input row, repeats included, with its issues and the columns ``keep``."""
     code = normalize_hs_code("hs_code")
     price, qty, weight = to_price("unit_price"), to_quantity("quantity"), to_weight("gross_kg")
     return raw.select(
         "shipment_id", "line_no", "received_at", "carton_id",
         code.alias("hs_code"), price.alias("unit_price"), qty.alias("quantity"),
         weight.alias("gross_kg"), "vat_no", "waybill",
-        issue_list(F.col("carton_id"), price, qty, weight, code).alias("issues"),
+        issue_list(F.col("carton_id"), price, qty, weight, code).alias("issues"), *keep,
     )
 
 
@@ -123,6 +126,30 @@ def shipment_totals(lines: DataFrame) -> DataFrame:
     return gross.join(cartons, "shipment_id", "full")
 
 
+def with_values(lines: DataFrame) -> DataFrame:
+    """Add ``line_value``, ``value_per_kg_raw`` and ``value_per_kg``, which need no totals."""
+    line_value = (F.col("unit_price") * F.col("quantity")).cast("decimal(38,4)")
+    per_kg_raw = F.when(F.col("gross_kg") != 0, line_value.cast("double") / F.col("gross_kg").cast("double"))
+    return (lines.withColumn("line_value", line_value).withColumn("value_per_kg_raw", per_kg_raw)
+            .withColumn("value_per_kg", round_half_even(F.col("value_per_kg_raw"))))
+
+
+def valued_lines(current: DataFrame) -> DataFrame:
+    """Carton lines with typed measures, values and normalized codes, blanks as ''.
+
+    Like :func:`prepare_manifest` without what depends on shipment totals, so
+    the current lines are read once.
+    """
+    code = normalize_hs_code("hs_code")
+    lines = with_values(typed_measures(drop_uncartoned(current)))
+    return fill_blanks(lines.withColumn("hs_code", code))
+
+
+def valued_codes(current: DataFrame) -> DataFrame:
+    """Normalized codes of the carton lines."""
+    return drop_uncartoned(current).select(normalize_hs_code("hs_code").alias("hs_code"))
+
+
 def with_measures(current: DataFrame) -> DataFrame:
     """Carton lines with typed measures and every derived per-line value.
 
@@ -131,21 +158,16 @@ def with_measures(current: DataFrame) -> DataFrame:
     """
     lines = typed_measures(drop_uncartoned(current))
     totals = shipment_totals(lines)
-    df = lines.join(totals, "shipment_id", "left")
+    df = with_values(lines).join(totals, "shipment_id", "left")
     gross = F.col("gross_kg").cast("double")
     total = F.col("shipment_gross_kg").cast("double")
     qty = F.col("quantity")
-    line_value = (F.col("unit_price") * qty).cast("decimal(38,4)")
     share = F.when(total != 0, gross / total)
     raw_net = gross - F.col("cartons_in_shipment").cast("double") * share
     unit_net = round_half_even(F.when(qty != 0, raw_net / qty.cast("double") - F.lit(0.005)))
-    per_kg_raw = F.when(F.col("gross_kg") != 0, line_value.cast("double") / gross)
-    return (df.withColumn("line_value", line_value)
-              .withColumn("gross_share", share)
+    return (df.withColumn("gross_share", share)
               .withColumn("unit_net_kg", unit_net)
-              .withColumn("net_kg", round_half_even(F.col("unit_net_kg") * qty.cast("double")))
-              .withColumn("value_per_kg_raw", per_kg_raw)
-              .withColumn("value_per_kg", round_half_even(F.col("value_per_kg_raw"))))
+              .withColumn("net_kg", round_half_even(F.col("unit_net_kg") * qty.cast("double"))))
 
 
 PREPARED_COLUMNS = [
@@ -248,3 +270,27 @@ def manifest_amendments(raw: DataFrame) -> DataFrame:
         "last_received_at",
         (F.size(F.array_union("q1", "q2")) > 1).alias("quantity_changed"),
         (F.size(F.array_union("p1", "p2")) > 1).alias("price_changed"))
+
+
+def importer_amendment_rate(raw: DataFrame) -> DataFrame:
+    """Per VAT number: how many lines arrive amended and how much declared value changes.
+
+    A line counts for the importer of its current version, or for each if
+    differing current versions name several.  Its value before is that of its
+    first arrival and its value after that of its last.
+    """
+    money = "decimal(38,4)"
+    value = F.coalesce((F.col("unit_price") * F.col("quantity")).cast(money), F.lit(0).cast(money))
+    arrivals = typed_measures(raw.distinct()).groupBy(*KEY, "received_at").agg(
+        F.sum(value).cast(money).alias("value"),
+        F.collect_set(F.coalesce("vat_no", F.lit(""))).alias("importers"))
+    lines = arrivals.groupBy(*KEY).agg(
+        (F.count("*") > 1).alias("amended"),
+        F.min_by("value", "received_at").alias("before"), F.max_by("value", "received_at").alias("after"),
+        F.max_by("importers", "received_at").alias("importers"))
+    total = lambda amount: F.coalesce(F.sum(F.when(F.col("amended"), amount)), F.lit(0)).cast(money)
+    return lines.withColumn("vat_no", F.explode("importers")).groupBy("vat_no").agg(
+        F.count("*").alias("lines"), F.count_if("amended").alias("amended_lines"),
+        (F.count_if("amended") / F.count("*")).alias("amended_share"),
+        total(F.col("before")).alias("value_before"), total(F.col("after")).alias("value_after"),
+        total(F.abs(F.col("after") - F.col("before"))).alias("value_moved"))

@@ -170,7 +170,10 @@ def parsed_bodies(raw: DataFrame) -> DataFrame:
     ``valid`` is false for text that is not JSON, so a truncated body is never
     read partially.
     """
-    parsed = F.from_json("body", schemas.TRADE_STATS_BODY)
+    # Numbers are quoted first, as a JSON reader would rewrite 12345678.9 and 1.5000.
+    as_text = F.regexp_replace(
+        "body", r'("import(?:Value|Quantity)"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
+    parsed = F.from_json(as_text, schemas.TRADE_STATS_BODY)
     return raw.select("cn8", F.try_parse_json("body").isNotNull().alias("valid"),
                       parsed["rows"].alias("rows"))
 

@@ -5,12 +5,10 @@ do not fit, types every line and writes the typed lines partitioned by
 shipment, with lines that have validation issues also written to a quarantine
 folder.
 
-``merge_current_lines`` upserts a batch of manifest rows into a current-lines
-table keyed by (shipment_id, line_no).  The table is partitioned by a hash
-bucket of the shipment, so a batch rewrites only the buckets it touches.  The
-merge is idempotent (the current version of a line is the greatest
-``received_at`` over every version seen), so replaying a batch after a failure
-gives the same table.
+``append_lines`` adds a batch of manifest rows to a table of line versions, and
+``read_current_lines`` derives the current lines from it.  A batch only ever
+writes its own folder, so a stop at any point loses nothing that was stored,
+and replaying a batch gives the same table.
 """
 
 from __future__ import annotations
@@ -19,12 +17,14 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clearway import schemas
 from clearway.operators import manifest
 from clearway.sources import list_files, read_dataset, write_dataset, write_partitioned
 from clearway.sources.tables import file_header, manifest_file_columns, scan_manifest
 
+BATCH = "batch"
 BUCKET = "shipment_bucket"
 DEFAULT_BUCKETS = 64
 
@@ -42,7 +42,8 @@ def ingest_manifest_files(spark: SparkSession, source: str, table: str, quaranti
     """Validate, type and write every manifest file below ``source``.
 
     Files whose header does not map onto the manifest columns are rejected
-    and left untouched.  Files are read in groups of equal header, so
+    and left untouched.  Loading a file again replaces its own lines and no
+    others.  Files are read in groups of equal header, so
     spreadsheet exports and Parquet files with column names can be mixed.
     """
     suffix = ".parquet" if fmt == "parquet" else ".csv"
@@ -57,14 +58,14 @@ def ingest_manifest_files(spark: SparkSession, source: str, table: str, quaranti
         groups.setdefault(tuple(header), []).append(path)
     if not groups:
         return result
-    frames = [scan_manifest(spark, paths, fmt) for paths in groups.values()]
+    frames = [scan_manifest(spark, paths, fmt, with_file=True) for paths in groups.values()]
     raw = frames[0]
     for f in frames[1:]:
         raw = raw.unionByName(f)
-    typed = manifest.ingest_manifest(raw)
+    typed = manifest.ingest_manifest(raw, keep=["source_file"])
     write_partitioned(typed.withColumn("shipment", F.col("shipment_id")), table,
-                      ["shipment"], ["line_no"])
-    written = read_dataset(spark, table).drop("shipment")
+                      ["shipment", "source_file"], ["line_no"])
+    written = read_dataset(spark, table).drop("shipment", "source_file")
     write_dataset(written.filter(F.size("issues") > 0), quarantine)
     return result
 
@@ -74,34 +75,23 @@ def shipment_bucket(n_buckets: int = DEFAULT_BUCKETS) -> Column:
     return F.pmod(F.xxhash64("shipment_id"), F.lit(n_buckets)).cast("int")
 
 
-def read_current_lines(spark: SparkSession, table: str) -> DataFrame:
-    """The current-lines table without its bucket column."""
-    return spark.read.schema(schemas.MANIFEST).parquet(table).select(*schemas.MANIFEST_COLUMNS)
+def append_lines(batch: DataFrame, table: str, batch_id: int,
+                 n_buckets: int = DEFAULT_BUCKETS) -> None:
+    """Store the rows of one batch in the versions table, in a folder of the batch's own."""
+    rows = batch.select(*schemas.MANIFEST_COLUMNS).withColumn(BUCKET, shipment_bucket(n_buckets))
+    write_partitioned(rows, f"{table}/{BATCH}={batch_id}", [BUCKET], ["shipment_id", "line_no"])
 
 
-def merge_current_lines(spark: SparkSession, batch: DataFrame, table: str, staging: str,
-                        n_buckets: int = DEFAULT_BUCKETS) -> list[int]:
-    """Upsert ``batch`` into the current-lines table at ``table``.
+def read_versions(spark: SparkSession, table: str) -> DataFrame:
+    """Every stored version of every line, with its batch and bucket."""
+    schema = T.StructType(schemas.MANIFEST.fields + [T.StructField(BATCH, T.LongType()),
+                                                     T.StructField(BUCKET, T.IntegerType())])
+    return spark.read.schema(schema).parquet(table)
 
-    For every bucket the batch touches, the stored lines of that bucket and the
-    batch rows are merged with :func:`clearway.operators.manifest.current_manifest`;
-    the result is written to ``staging`` first and then replaces those buckets
-    only.  Returns the buckets that were rewritten.
-    """
-    keyed = batch.select(*schemas.MANIFEST_COLUMNS).withColumn(BUCKET, shipment_bucket(n_buckets))
-    # At most n_buckets values: a bounded list, used for partition pruning.
-    touched = sorted(r[0] for r in keyed.select(BUCKET).distinct().collect())
-    if not touched:
-        return []
-    combined = keyed.drop(BUCKET)
-    if _exists(spark, table):
-        stored = (spark.read.parquet(table).filter(F.col(BUCKET).isin(touched))
-                  .select(*schemas.MANIFEST_COLUMNS))
-        combined = stored.unionByName(combined)
-    merged = manifest.current_manifest(combined).withColumn(BUCKET, shipment_bucket(n_buckets))
-    write_dataset(merged, staging)
-    write_partitioned(read_dataset(spark, staging), table, [BUCKET], ["shipment_id", "line_no"])
-    return touched
+
+def read_current_lines(spark: SparkSession, table: str) -> DataFrame:
+    """The current lines of a versions table."""
+    return manifest.current_manifest(read_versions(spark, table))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

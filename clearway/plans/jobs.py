@@ -3,7 +3,7 @@
 Every public function here takes ``(spark, folder)``: it reads the input
 tables from ``folder`` (one Parquet dataset per table, see
 :mod:`clearway.sources`), runs one job and returns its result as a DataFrame.
-Jobs that depend on an audit date use :data:`DEFAULT_AS_OF` unless given one.
+Jobs that depend on an audit date take it as ``as_of``.
 """
 
 from __future__ import annotations
@@ -18,20 +18,19 @@ from clearway.plans.ingest import read_current_lines
 from clearway.session import materialize
 from clearway.sources import read_table
 
-# Audit date used when none is given: after the last manifest arrival in the
-# data, so every stored page fetched up to that day is eligible.
-DEFAULT_AS_OF = "2025-01-31"
+#: Manifest columns that the audit's distinct combinations come from.
+AUDITED = ["carton_id", "waybill", "hs_code", "name_en", "name_zh", "unit_price", "quantity", "gross_kg"]
 
 
 class Inputs:
     """Lazily built views of one folder of input tables, shared by a job.
 
-    ``current_path`` names a current-lines table kept by
-    :func:`clearway.plans.ingest.merge_current_lines` or the streaming jobs;
+    ``current_path`` names a table of line versions kept by
+    the streaming jobs (see :func:`clearway.plans.ingest.append_lines`);
     when given, jobs start from it instead of merging the raw manifest again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF,
+    def __init__(self, spark: SparkSession, folder: str, as_of: str | None = None,
                  current_path: str | None = None):
         self.spark = spark
         self.folder = folder
@@ -52,6 +51,22 @@ class Inputs:
             return read_current_lines(self.spark, self.current_path)
         return manifest.current_manifest(self.raw_manifest)
 
+    def current_columns(self, *columns: str) -> DataFrame:
+        """Distinct current values of a few manifest columns per line, as a lazy view."""
+        if self.current_path:
+            return self.current_once.select(*manifest.KEY, *columns)
+        return manifest.current_manifest(self.raw_manifest, list(columns))
+
+    @cached_property
+    def audited(self) -> DataFrame:
+        """The lines' columns that the audit compares, lazy and narrow."""
+        return manifest.valued_lines(self.current_columns(*AUDITED))
+
+    @cached_property
+    def valued(self) -> DataFrame:
+        """Prepared lines without what depends on shipment totals, lazy."""
+        return manifest.valued_lines(self.current_once)
+
     @cached_property
     def current(self) -> DataFrame:
         """Current manifest lines, stored once: every later step scans them."""
@@ -99,11 +114,12 @@ class Inputs:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return audit.audit_candidates(self.lines)
+        return audit.audit_candidates(self.audited)
 
     @cached_property
     def missing(self) -> DataFrame:
-        return tariff.missing_hs_codes(self.candidates, self.tariff)
+        codes = manifest.valued_codes(self.current_columns("carton_id", "hs_code"))
+        return tariff.missing_hs_codes(codes, self.tariff)
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -131,7 +147,7 @@ class Inputs:
 
     @cached_property
     def detail(self) -> DataFrame:
-        return audit.audit_invoice(self.lines, self.lookup_tariff)
+        return audit.audit_invoice(self.audited, self.lookup_tariff)
 
     @cached_property
     def current_tariff(self) -> DataFrame:
@@ -195,7 +211,7 @@ def _measured(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_value(spark: SparkSession, folder: str) -> DataFrame:
     """Declared value of every carton line, unrounded."""
-    return _measured(spark, folder).select("shipment_id", "line_no", "line_value")
+    return Inputs(spark, folder).valued.select("shipment_id", "line_no", "line_value")
 
 
 def gross_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,14 +227,14 @@ def net_weight(spark: SparkSession, folder: str) -> DataFrame:
 
 def value_per_kg(spark: SparkSession, folder: str) -> DataFrame:
     """Declared value per gross kilogram, rounded to cents."""
-    return _measured(spark, folder).select("shipment_id", "line_no", "value_per_kg")
+    return Inputs(spark, folder).valued.select("shipment_id", "line_no", "value_per_kg")
 
 
 def round_half_even(spark: SparkSession, folder: str) -> DataFrame:
     """Unrounded value per kg with the rounding rule applied to cents and units."""
     from clearway.functions import round_half_even as rnd
 
-    df = _measured(spark, folder)
+    df = Inputs(spark, folder).valued
     return df.select("shipment_id", "line_no", F.col("value_per_kg_raw").alias("raw"),
                      rnd("value_per_kg_raw", 2).alias("r2"), rnd("value_per_kg_raw", 0).alias("r0"))
 
@@ -242,6 +258,11 @@ def manifest_amendments(spark: SparkSession, folder: str) -> DataFrame:
     return manifest.manifest_amendments(Inputs(spark, folder).raw_manifest)
 
 
+def importer_amendment_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per importer: share of amended lines and the declared value they move."""
+    return manifest.importer_amendment_rate(Inputs(spark, folder).raw_manifest)
+
+
 # ------------------------------------------------------------ tariff
 
 
@@ -255,7 +276,7 @@ def load_senders(spark: SparkSession, folder: str) -> DataFrame:
     return documents.load_senders(Inputs(spark, folder).senders)
 
 
-def latest_tariff_pages(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def latest_tariff_pages(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """Newest stored page per code fetched on or before the audit date."""
     return tariff.latest_tariff_pages(Inputs(spark, folder).pages, as_of)
 
@@ -270,7 +291,7 @@ def tariff_measures(spark: SparkSession, folder: str) -> DataFrame:
     return tariff.tariff_measures(Inputs(spark, folder).pages)
 
 
-def tariff_facts(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def tariff_facts(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """Duty and anti-dumping exposure per code from its latest page."""
     return tariff.tariff_facts(tariff.latest_tariff_pages(Inputs(spark, folder).pages, as_of))
 
@@ -290,7 +311,7 @@ def benchmark_price(spark: SparkSession, folder: str) -> DataFrame:
     return tariff.benchmark_price(Inputs(spark, folder).stats_raw)
 
 
-def translate_descriptions(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def translate_descriptions(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """Chinese text of the descriptions on the latest stored pages."""
     t = Inputs(spark, folder, as_of)
     fields = tariff.tariff_page_fields(tariff.latest_tariff_pages(t.pages, as_of))
@@ -302,34 +323,34 @@ def missing_hs_codes(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs(spark, folder).missing
 
 
-def new_tariff_rows(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def new_tariff_rows(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """Tariff rows built from stored sources for the missing codes."""
     return Inputs(spark, folder, as_of).new_rows
 
 
-def unresolved_hs_codes(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def unresolved_hs_codes(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """Missing codes that could not be built, for manual checking."""
     t = Inputs(spark, folder, as_of)
     return tariff.unresolved_hs_codes(t.missing, t.new_rows)
 
 
-def extend_tariff(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def extend_tariff(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """Loaded tariff followed by the new rows, marked by ``is_new``."""
     t = Inputs(spark, folder, as_of)
     return tariff.extend_tariff(t.tariff, t.new_rows)
 
 
-def refresh_tariff(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def refresh_tariff(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """Loaded tariff followed by the new rows."""
     return Inputs(spark, folder, as_of).refreshed
 
 
-def tariff_current(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def tariff_current(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """One current tariff row per code, newest lookup first."""
     return tariff.tariff_current(Inputs(spark, folder, as_of).refreshed)
 
 
-def benchmark_refresh_diff(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def benchmark_refresh_diff(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """Stored benchmark of each known code next to the one from statistics."""
     t = Inputs(spark, folder, as_of)
     return tariff.benchmark_refresh_diff(tariff.tariff_current(t.refreshed),
@@ -357,67 +378,67 @@ def valuation_risk(spark: SparkSession, folder: str) -> DataFrame:
     return risk.select(*audit.CANDIDATE_COLUMNS, "benchmark_eur_kg", "gap", "undervalued")
 
 
-def audit_invoice(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def audit_invoice(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """Audit detail against the refreshed tariff."""
     return Inputs(spark, folder, as_of).detail
 
 
-def anti_dumping_lines(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def anti_dumping_lines(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """Audit detail rows whose code carries the anti-dumping flag."""
     return audit.anti_dumping_lines(Inputs(spark, folder, as_of).detail)
 
 
-def undervalued_lines(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def undervalued_lines(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """Audit detail rows at risk of undervaluation."""
     return audit.undervalued_lines(Inputs(spark, folder, as_of).detail)
 
 
-def hs_value_profile(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def hs_value_profile(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """Mean benchmark and value per kg by shipment, code and Chinese names."""
     return audit.hs_value_profile(Inputs(spark, folder, as_of).detail)
 
 
-def undervaluation_summary(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def undervaluation_summary(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """Means of the undervalued rows by shipment, code and names."""
     t = Inputs(spark, folder, as_of)
     return audit.undervaluation_summary(audit.undervalued_lines(t.detail))
 
 
-def shipment_audit_summary(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def shipment_audit_summary(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """Per shipment counts of candidates and of findings."""
     return audit.shipment_audit_summary(Inputs(spark, folder, as_of).detail)
 
 
-def tariff_coverage(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def tariff_coverage(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """Per shipment lines and value with a tariff row before and after the refresh."""
     t = Inputs(spark, folder, as_of)
-    return audit.tariff_coverage(t.lines, t.tariff, t.lookup_tariff)
+    return audit.tariff_coverage(t.valued, t.tariff, t.lookup_tariff)
 
 
 # ------------------------------------------------------------ analytics
 
 
-def importer_risk_profile(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def importer_risk_profile(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """Per importer: activity and findings against the current tariff."""
     t = Inputs(spark, folder, as_of)
-    return analytics.importer_risk_profile(t.lines, t.current_tariff)
+    return analytics.importer_risk_profile(t.valued, t.current_tariff)
 
 
-def hs_code_risk_profile(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def hs_code_risk_profile(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """Per code: activity, mean value per kg and benchmark."""
     t = Inputs(spark, folder, as_of)
-    return analytics.hs_code_risk_profile(t.lines, t.current_tariff)
+    return analytics.hs_code_risk_profile(t.valued, t.current_tariff)
 
 
-def monthly_undervaluation(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def monthly_undervaluation(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """Monthly undervalued lines and value per importer country."""
     t = Inputs(spark, folder, as_of)
-    return analytics.monthly_undervaluation(t.lines, t.current_tariff)
+    return analytics.monthly_undervaluation(t.valued, t.current_tariff)
 
 
 def value_per_kg_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate percentiles of value per kg per code."""
-    return analytics.value_per_kg_quantiles(Inputs(spark, folder).lines)
+    return analytics.value_per_kg_quantiles(Inputs(spark, folder).valued)
 
 
 def below_internal_benchmark(spark: SparkSession, folder: str) -> DataFrame:
@@ -427,7 +448,7 @@ def below_internal_benchmark(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_importers_per_code(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct importers and shipments per code."""
-    return analytics.approx_importers_per_code(Inputs(spark, folder).lines)
+    return analytics.approx_importers_per_code(Inputs(spark, folder).valued)
 
 
 def importer_directory(spark: SparkSession, folder: str) -> DataFrame:
@@ -490,6 +511,12 @@ def allocate_freight(spark: SparkSession, folder: str) -> DataFrame:
     return documents.allocate_freight(t.lines, t.params)
 
 
+def shipment_freight_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Freight by month and delivery country."""
+    t = Inputs(spark, folder)
+    return documents.shipment_freight_by_country(t.shared_lines, t.raw_manifest, t.params)
+
+
 def freight_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per shipment freight fee against its rounded shares."""
     t = Inputs(spark, folder)
@@ -534,13 +561,13 @@ def address_lines(spark: SparkSession, folder: str) -> DataFrame:
                                    documents.attach_sender(t.params, t.senders))
 
 
-def invoice_header(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def invoice_header(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """Invoice header per house."""
     t = Inputs(spark, folder, as_of)
     return documents.invoice_header(t.lines, t.params, t.senders, as_of, t.house_facts(t.lines))
 
 
-def clearance_documents(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def clearance_documents(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """Header, totals and freight per house."""
     t = Inputs(spark, folder, as_of)
     return documents.clearance_documents(t.lines, t.params, t.senders, as_of, t.house_facts(t.lines))
@@ -562,7 +589,7 @@ def declaration_lines(spark: SparkSession, folder: str) -> DataFrame:
     return documents.declaration_lines(t.shared_lines, t.params, t.senders)
 
 
-def house_bill_summary(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def house_bill_summary(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """Shipment summary rows with totals."""
     t = Inputs(spark, folder, as_of)
     lines = t.shared_lines

@@ -10,45 +10,35 @@ from __future__ import annotations
 
 import logging
 import os
+import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearway.operators import audit, documents, tariff
-from clearway.plans.jobs import DEFAULT_AS_OF, Inputs
+from clearway.plans.jobs import Inputs
 from clearway.session import materialize, run_folder
-from clearway.sources import read_dataset, write_dataset
+from clearway.sources import read_dataset, write_dataset, write_partitioned
 
 AUDIT_OUTPUTS = ["detail", "hs_value_profile", "unresolved", "anti_dumping",
                  "undervalued_summary", "new_tariff_rows"]
-HOUSE_OUTPUTS = ["invoice_header", "invoice_lines", "packing_list", "hs_summary", "declaration_lines"]
-SHIPMENT_OUTPUTS = ["house_bill_summary"]
 
 log = logging.getLogger(__name__)
 
 # Partition columns of the document folders.  They are copies of
 # shipment_id and vat_no, so the data files keep the real columns and read
 # back unchanged (a blank VAT number would otherwise come back as NULL).
+RUN_DIR = "run"
 SHIPMENT_DIR = "shipment"
 IMPORTER_DIR = "importer"
 BLANK_IMPORTER = "_blank_"
 
 
-def _row_counts(spark: SparkSession, path: str, names: list[str],
-                by: list[str] | None = None) -> DataFrame:
-    parts = []
-    for name in names:
-        df = read_dataset(spark, os.path.join(path, name))
-        if by:
-            counted = df.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"))
-            parts.append(counted.select(F.lit(name).alias("output"), *by, "rows"))
-        else:
-            counted = df.agg(F.count(F.lit(1)).alias("rows"))
-            parts.append(counted.select(F.lit(name).alias("output"), "rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _row_counts(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    parts = [read_dataset(spark, os.path.join(path, name)).agg(F.count("*").alias("rows"))
+             .select(F.lit(name).alias("output"), "rows") for name in names]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def write_audit_report(inputs: Inputs, path: str) -> DataFrame:
@@ -76,26 +66,25 @@ def write_audit_report(inputs: Inputs, path: str) -> DataFrame:
     return _row_counts(spark, path, AUDIT_OUTPUTS)
 
 
-def _write_documents(df: DataFrame, path: str, per_house: bool, order: list[str]) -> None:
-    """Write one document output split by shipment (and importer)."""
-    parts = [F.col("shipment_id").alias(SHIPMENT_DIR)]
+def _write_documents(df: DataFrame, path: str, run: int, per_house: bool, order: list[str]) -> None:
+    """Write one document output of a run, split by shipment (and importer)."""
+    importer = F.when(F.col("vat_no") != "", F.col("vat_no")) if per_house else F.lit(None)
+    keyed = df.withColumn(SHIPMENT_DIR, F.col("shipment_id"))
     if per_house:
-        importer = F.when(F.col("vat_no") == "", F.lit(BLANK_IMPORTER)).otherwise(F.col("vat_no"))
-        parts.append(F.coalesce(importer, F.lit(BLANK_IMPORTER)).alias(IMPORTER_DIR))
-    keyed = df.select("*", *parts)
-    dirs = [SHIPMENT_DIR, IMPORTER_DIR] if per_house else [SHIPMENT_DIR]
-    # A range shuffle on (folder, order) spreads a very large house over
-    # several tasks, each writing a sorted run of its positions.
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    out = keyed.repartitionByRange(n, *dirs, *order).sortWithinPartitions(*dirs, *order)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*dirs).parquet(path))
+        keyed = keyed.withColumn(IMPORTER_DIR, F.coalesce(importer, F.lit(BLANK_IMPORTER)))
+    write_partitioned(keyed, f"{path}/{RUN_DIR}={run}",
+                      [SHIPMENT_DIR, IMPORTER_DIR] if per_house else [SHIPMENT_DIR], order)
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Read a document folder back with exactly the columns that were written."""
+    """The current documents of an output: those of the newest run of each shipment.
+
+    A later run thus replaces all documents of its shipments, also those of
+    importers that no longer occur.
+    """
     df = read_dataset(spark, path)
-    return df.drop(*[c for c in (SHIPMENT_DIR, IMPORTER_DIR) if c in df.columns])
+    newest = df.groupBy("shipment_id").agg(F.max(RUN_DIR).alias(RUN_DIR))
+    return df.join(newest, ["shipment_id", RUN_DIR], "left_semi").drop(RUN_DIR, SHIPMENT_DIR, IMPORTER_DIR)
 
 
 def write_clearance_docs(inputs: Inputs, path: str) -> DataFrame:
@@ -105,9 +94,8 @@ def write_clearance_docs(inputs: Inputs, path: str) -> DataFrame:
     packing-list files are sorted by position within each house.
     """
     spark = inputs.spark
-    staged = os.path.join(path, "_lines")
-    write_dataset(documents.document_positions(inputs.lines), staged)
-    positioned = read_dataset(spark, staged)
+    run = time.time_ns()
+    positioned = materialize(documents.document_positions(inputs.lines), "document-lines")
     lines = positioned.drop("position", "prev_carton_id", "prev_waybill")
     params, senders, as_of = inputs.params, inputs.senders, inputs.as_of
     facts = materialize(documents.house_facts(lines), "house-facts")
@@ -125,25 +113,20 @@ def write_clearance_docs(inputs: Inputs, path: str) -> DataFrame:
                                ["is_total", "house_bill"]),
     }
     for name, (df, per_house, order) in outputs.items():
-        _write_documents(df, os.path.join(path, name), per_house, order)
-    parts = []
-    for name in outputs:
-        df = read_documents(spark, os.path.join(path, name))
-        parts.append(df.groupBy("shipment_id").agg(F.count(F.lit(1)).alias("rows"))
-                     .select(F.lit(name).alias("output"), "shipment_id", "rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def audit_report(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF,
+        _write_documents(df, os.path.join(path, name), run, per_house, order)
+    return reduce(DataFrame.unionByName, [
+        read_dataset(spark, f"{path}/{name}/{RUN_DIR}={run}").groupBy("shipment_id")
+        .agg(F.count("*").alias("rows")).select(F.lit(name).alias("output"), "shipment_id", "rows")
+        for name in outputs])
+
+
+def audit_report(spark: SparkSession, folder: str, as_of: str,
                  out: str | None = None) -> DataFrame:
     """Run the audit over ``folder`` and write its six outputs (default: a new run folder)."""
     return write_audit_report(Inputs(spark, folder, as_of), out or run_folder(spark, "audit-report"))
 
 
-def clearance_docs(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF,
+def clearance_docs(spark: SparkSession, folder: str, as_of: str,
                    out: str | None = None) -> DataFrame:
     """Produce every clearance document over ``folder`` (default: a new run folder)."""
     return write_clearance_docs(Inputs(spark, folder, as_of), out or run_folder(spark, "clearance-docs"))

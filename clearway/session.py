@@ -2,30 +2,44 @@
 
 from __future__ import annotations
 
+import atexit
 import os
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JError
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+PROCESS = uuid.uuid4().hex[:12]
+_sessions: set[str] = set()
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def is_local(master: str) -> bool:
+    """True if driver and executors are one process, which a local cluster's are not."""
+    return master.startswith("local") and not master.startswith("local-cluster")
+
+
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "clearway", checkpoint_dir: str | None = None) -> SparkSession:
     """Create (or reuse) a session configured for the jobs in this package.
 
     Adaptive execution re-plans joins from runtime sizes (a side is only
     broadcast when its measured size is under the threshold) and splits skewed
-    shuffle partitions.  Timestamps are interpreted in UTC.
+    shuffle partitions.  Timestamps are interpreted in UTC.  A local session
+    gets 8 shuffle partitions unless told otherwise; a cluster keeps its own setting.
     """
+    if shuffle_partitions is None and is_local(master):
+        shuffle_partitions = 8
     builder = SparkSession.builder
     if checkpoint_dir:
         builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = (
         builder.master(master)
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -51,7 +65,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark.sparkContext.master):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; name a shared folder for checkpoints")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clearway-ckpt-"))
@@ -59,8 +73,25 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the checkpoint root for one run of one job."""
-    return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+    """A fresh folder for one run of one job, removed when the process ends.
+
+    All of a process's folders lie in one folder of its own under the checkpoint root.
+    """
+    session = os.path.join(checkpoint_root(spark), f"clearway-{PROCESS}")
+    if session not in _sessions:
+        _sessions.add(session)
+        atexit.register(_remove, session)
+    return os.path.join(session, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def _remove(folder: str) -> None:
+    """Delete a folder that this process made, if Spark's JVM is still there to do it."""
+    jvm = SparkContext._jvm
+    try:
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(jvm.org.apache.hadoop.conf.Configuration()).delete(path, True)
+    except (Py4JError, OSError, AttributeError):
+        print(f"not removed: {folder}")
 
 
 def materialize(df, purpose: str = "stage"):

@@ -29,8 +29,7 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
     file.  Only the partitions present in ``df`` are replaced.
     """
     keys = [*partition_cols, *(sort_cols or [])]
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    out = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     (out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)

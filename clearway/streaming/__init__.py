@@ -6,9 +6,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clearway.plans.jobs import DEFAULT_AS_OF, Inputs
+from clearway.plans.jobs import Inputs
 from clearway.session import run_folder
 from clearway.sources import read_dataset, write_dataset
+from clearway.sources.tables import table_path
 from clearway.streaming.manifest_stream import (
     manifest_stream,
     read_audit_table,
@@ -17,7 +18,14 @@ from clearway.streaming.manifest_stream import (
     start_current_lines,
 )
 
-MANIFEST_FILES = "manifest.parquet"
+
+def manifest_files(folder: str) -> str:
+    """A pattern for the manifest of ``folder``, be it one file or a folder of part files.
+
+    Spark accepts a single file as a stream only when it is named by a pattern.
+    """
+    return table_path(folder, "manifest")[:-1] + "[t]"
+
 
 __all__ = ["manifest_stream", "read_audit_table", "read_current_table", "start_audit_stream",
            "start_current_lines", "manifest_stream_ingest", "audit_stream"]
@@ -30,12 +38,12 @@ def manifest_stream_ingest(spark: SparkSession, folder: str, workdir: str | None
     same ``workdir`` it resumes from the checkpoint.
     """
     workdir = workdir or run_folder(spark, "manifest-stream")
-    query = start_current_lines(spark, folder, workdir, glob=MANIFEST_FILES)
+    query = start_current_lines(spark, manifest_files(folder), workdir)
     query.awaitTermination()
     return read_current_table(spark, workdir)
 
 
-def audit_stream(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF,
+def audit_stream(spark: SparkSession, folder: str, as_of: str,
                  workdir: str | None = None) -> DataFrame:
     """Stream the manifest files of ``folder`` through the audit; return the detail.
 
@@ -45,7 +53,6 @@ def audit_stream(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF,
     workdir = workdir or run_folder(spark, "audit-stream")
     tariff_path = os.path.join(workdir, "lookup_tariff")
     write_dataset(Inputs(spark, folder, as_of).lookup_tariff, tariff_path)
-    query = start_audit_stream(spark, folder, workdir, read_dataset(spark, tariff_path),
-                               glob=MANIFEST_FILES)
+    query = start_audit_stream(spark, manifest_files(folder), workdir, read_dataset(spark, tariff_path))
     query.awaitTermination()
     return read_audit_table(spark, workdir)

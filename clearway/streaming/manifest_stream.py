@@ -1,15 +1,14 @@
 """Incremental manifest ingestion and audit with Structured Streaming.
 
 Manifest files are read as a file stream with the declared schema.  Each
-micro-batch is merged into a current-lines table
-(:func:`clearway.plans.ingest.merge_current_lines`), whose buckets are
-rewritten only where the batch has rows.  The audit stream then recomputes
-the audit detail of exactly those buckets from the current lines, so a line
-replaced by a later version no longer contributes its old candidate.
-
-Progress lives in the stream's checkpoint.  Both the merge and the audit
-rewrite are idempotent per batch, so a batch that is replayed after a stop or
-a lost executor leaves the same tables.
+micro-batch appends its rows to a table of line versions, from which the
+current lines are derived on reading.  The audit stream also stores, for each
+batch, which shipments it touched and their audit detail as of that batch; the
+newest batch that touched a shipment wins, even if it left no candidates.
+
+Progress lives in the stream's checkpoint.  A batch writes only folders of its
+own, so a batch that is replayed after a stop or a lost executor leaves the
+same tables, and nothing stored earlier is ever rewritten.
 """
 
 from __future__ import annotations
@@ -22,8 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clearway import schemas
 from clearway.operators import audit, manifest
-from clearway.plans.ingest import BUCKET, DEFAULT_BUCKETS, merge_current_lines, read_current_lines
-from clearway.sources import read_dataset, write_partitioned
+from clearway.plans.ingest import (BATCH, BUCKET, DEFAULT_BUCKETS, append_lines, read_current_lines,
+                                   read_versions, shipment_bucket)
+from clearway.sources import read_dataset, write_dataset
 
 
 def manifest_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
@@ -37,62 +37,54 @@ def manifest_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
+def _start(stream: DataFrame, workdir: str, step, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(step).option(
+        "checkpointLocation", os.path.join(workdir, "checkpoint"))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 def start_current_lines(spark: SparkSession, source: str, workdir: str,
                         max_files_per_trigger: int | None = None, glob: str | None = None,
                         n_buckets: int = DEFAULT_BUCKETS, available_now: bool = True) -> StreamingQuery:
-    """Start keeping ``workdir/current`` equal to the current manifest lines."""
-    table = os.path.join(workdir, "current")
-    staging = os.path.join(workdir, "staging")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_current_lines(batch.sparkSession, batch, table, staging, n_buckets)
-
-    writer = (manifest_stream(spark, source, max_files_per_trigger, glob).writeStream
-              .foreachBatch(merge)
-              .option("checkpointLocation", os.path.join(workdir, "checkpoint")))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    """Start storing the manifest's line versions in ``workdir/versions``."""
+    table = os.path.join(workdir, "versions")
+    return _start(manifest_stream(spark, source, max_files_per_trigger, glob), workdir,
+                  lambda batch, batch_id: append_lines(batch, table, batch_id, n_buckets), available_now)
 
 
 def start_audit_stream(spark: SparkSession, source: str, workdir: str, lookup_tariff: DataFrame,
                        max_files_per_trigger: int | None = None, glob: str | None = None,
                        n_buckets: int = DEFAULT_BUCKETS, available_now: bool = True) -> StreamingQuery:
-    """Start keeping ``workdir/audit`` equal to the audit detail of the current lines.
+    """Start keeping the audit detail of the current lines below ``workdir``.
 
     ``lookup_tariff`` is the static refreshed tariff the candidates are
-    checked against.
+    checked against.  Of the stored versions only the buckets that a batch
+    touches are read.
     """
-    table = os.path.join(workdir, "current")
-    staging = os.path.join(workdir, "staging")
-    audit_table = os.path.join(workdir, "audit")
-    audit_staging = os.path.join(workdir, "audit_staging")
-
-    def merge_and_audit(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        touched = merge_current_lines(session, batch, table, staging, n_buckets)
-        if not touched:
-            return
-        current = (session.read.parquet(table).filter(F.col(BUCKET).isin(touched))
-                   .select(*schemas.MANIFEST_COLUMNS, BUCKET))
-        lines = manifest.prepare_manifest(current.drop(BUCKET))
-        detail = audit.audit_invoice(lines, lookup_tariff).join(
-            current.select("shipment_id", BUCKET).distinct(), "shipment_id")
-        detail.write.mode("overwrite").parquet(audit_staging)
-        write_partitioned(read_dataset(session, audit_staging), audit_table, [BUCKET],
-                          ["shipment_id", "waybill", "hs_code"])
-
-    writer = (manifest_stream(spark, source, max_files_per_trigger, glob).writeStream
-              .foreachBatch(merge_and_audit)
-              .option("checkpointLocation", os.path.join(workdir, "checkpoint")))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    table, touched, detail = (os.path.join(workdir, x) for x in ("versions", "touched", "audit"))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        append_lines(batch, table, batch_id, n_buckets)
+        shipments = batch.select("shipment_id").distinct()
+        write_dataset(shipments, f"{touched}/{BATCH}={batch_id}")
+        shipments = read_dataset(batch.sparkSession, f"{touched}/{BATCH}={batch_id}")
+        # At most n_buckets values, used to prune partitions.
+        buckets = [r[0] for r in shipments.select(shipment_bucket(n_buckets)).distinct().collect()]
+        versions = read_versions(batch.sparkSession, table).where(
+            F.col(BUCKET).isin(buckets) & (F.col(BATCH) <= batch_id)).join(shipments, "shipment_id", "left_semi")
+        lines = manifest.valued_lines(manifest.current_manifest(versions))
+        write_dataset(audit.audit_invoice(lines, lookup_tariff), f"{detail}/{BATCH}={batch_id}")
+
+    return _start(manifest_stream(spark, source, max_files_per_trigger, glob), workdir, step, available_now)
 
 
 def read_audit_table(spark: SparkSession, workdir: str) -> DataFrame:
     """The audit detail kept by :func:`start_audit_stream`."""
-    return read_dataset(spark, os.path.join(workdir, "audit")).select(*audit.DETAIL_COLUMNS)
+    touched, detail = (read_dataset(spark, os.path.join(workdir, x)) for x in ("touched", "audit"))
+    newest = touched.groupBy("shipment_id").agg(F.max(BATCH).alias(BATCH))
+    return detail.join(newest, ["shipment_id", BATCH], "left_semi").select(*audit.DETAIL_COLUMNS)
 
 
 def read_current_table(spark: SparkSession, workdir: str) -> DataFrame:
     """The current lines kept by :func:`start_current_lines`."""
-    return read_current_lines(spark, os.path.join(workdir, "current"))
+    return read_current_lines(spark, os.path.join(workdir, "versions"))

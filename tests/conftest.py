@@ -16,6 +16,9 @@ import pytest
 
 from clearway.session import build_session
 
+#: After the last manifest arrival of the test tables.
+AUDIT_DATE = "2025-01-31"
+
 INPUT_TABLES = ["manifest", "shipment_params", "tariff", "senders", "tariff_pages",
                 "translations", "trade_stats_raw"]
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from clearway.operators import analytics, documents, manifest
 from clearway.plans import jobs
 
+from conftest import AUDIT_DATE
+
 
 @pytest.fixture(scope="module")
 def odd(data_root):
@@ -32,10 +34,10 @@ def test_freight_drift_is_bounded(spark, odd):
 
 def test_new_and_unresolved_partition_the_missing_codes(spark, odd):
     missing = {r.hs_code for r in jobs.missing_hs_codes(spark, odd).collect()}
-    new = {r.hs_code for r in jobs.new_tariff_rows(spark, odd).collect()}
-    unresolved = {r.hs_code for r in jobs.unresolved_hs_codes(spark, odd).collect()}
+    new = {r.hs_code for r in jobs.new_tariff_rows(spark, odd, AUDIT_DATE).collect()}
+    unresolved = {r.hs_code for r in jobs.unresolved_hs_codes(spark, odd, AUDIT_DATE).collect()}
     assert new | unresolved == missing and not new & unresolved
-    assert jobs.refresh_tariff(spark, odd).count() == jobs.load_tariff(spark, odd).count() + len(new)
+    assert jobs.refresh_tariff(spark, odd, AUDIT_DATE).count() == jobs.load_tariff(spark, odd).count() + len(new)
 
 
 def test_positions_are_gap_free(spark, odd):
@@ -93,20 +95,19 @@ def test_plans_stay_in_the_jvm(spark, odd, name):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def test_scans_prune_columns(spark, odd):
-    df = jobs.coerce_measures(spark, odd)
-    df.explain("formatted")
-    plan = plan_text(df)
-    assert "ReadSchema" in plan or "FileScan" in plan
+def test_scans_read_only_needed_columns(spark, odd):
+    plan = plan_text(jobs.missing_hs_codes(spark, odd))
+    read = [line for line in plan.splitlines() if "ReadSchema" in line and "line_no" in line]
+    columns = {c.split(":")[0] for c in read[0].split("struct<")[1].split(">")[0].split(",")}
+    assert columns == {"shipment_id", "line_no", "carton_id", "hs_code", "received_at"}
 
 
-def test_document_order_has_no_window_over_houses(spark, odd):
-    plan = plan_text(jobs.document_order(spark, odd))
-    windows = [line for line in plan.splitlines() if "Window [" in line]
-    assert windows
-    # The only window runs over the per-partition summary (partitioned by the
-    # house and ordered by partition), never over the lines of a house.
-    assert all("__part" in line for line in windows)
+def test_audit_and_missing_codes_store_no_manifest_copy(spark, odd, monkeypatch):
+    stored = []
+    monkeypatch.setattr(jobs, "materialize", lambda df, purpose="stage": stored.append(df.columns) or df)
+    jobs.missing_hs_codes(spark, odd).count()
+    jobs.audit_invoice(spark, odd, AUDIT_DATE).count()
+    assert all("shipment_id" not in columns for columns in stored)
 
 
 def test_current_versions_take_one_shuffle(spark, odd):

@@ -6,6 +6,7 @@ keys).  Doubles are compared to 9 decimal places.
 
 from __future__ import annotations
 
+import inspect
 import os
 
 import pytest
@@ -13,7 +14,7 @@ import pytest
 from clearway.plans import jobs
 from clearway.plans.reference_sql import oracle_queries
 
-from conftest import duck, rows_of
+from conftest import AUDIT_DATE, duck, rows_of
 
 QUERIES = sorted(oracle_queries())
 
@@ -30,6 +31,8 @@ def test_matches_reference_sql(spark, tables, name):
     result = con.execute(oracle_queries()[name])
     expected_cols = [d[0] for d in result.description]
     expected = rows_of(result.fetchall())
-    df = getattr(jobs, name)(spark, folder)
+    job = getattr(jobs, name)
+    dated = "as_of" in inspect.signature(job).parameters
+    df = job(spark, folder, AUDIT_DATE) if dated else job(spark, folder)
     assert df.columns == expected_cols
     assert rows_of(df.collect()) == expected

@@ -16,7 +16,7 @@ from clearway.streaming import (
     start_current_lines,
 )
 
-from conftest import rows_of
+from conftest import AUDIT_DATE, rows_of
 
 
 def split_manifest(spark, folder, out, parts=6):
@@ -52,13 +52,13 @@ def test_audit_stream_matches_batch(spark, data_root, scratch):
     source = os.path.join(scratch, "incoming")
     split_manifest(spark, folder, source, parts=4)
     work = os.path.join(scratch, "work")
-    lookup = jobs.Inputs(spark, folder).lookup_tariff
+    lookup = jobs.Inputs(spark, folder, AUDIT_DATE).lookup_tariff
     first = start_audit_stream(spark, source, work, lookup, max_files_per_trigger=1, available_now=False)
     wait_for_batches(first, 2)
     first.stop()
     second = start_audit_stream(spark, source, work, lookup, max_files_per_trigger=1)
     second.awaitTermination()
-    expected = jobs.audit_invoice(spark, folder)
+    expected = jobs.audit_invoice(spark, folder, AUDIT_DATE)
     assert rows_of(read_audit_table(spark, work).collect()) == rows_of(expected.collect())
 
 
@@ -67,6 +67,6 @@ def test_jobs_start_from_a_kept_current_table(spark, data_root, scratch):
     work = os.path.join(scratch, "work")
     query = start_current_lines(spark, os.path.join(folder), work, glob="manifest.parquet")
     query.awaitTermination()
-    kept = jobs.Inputs(spark, folder, current_path=os.path.join(work, "current"))
-    expected = jobs.Inputs(spark, folder)
+    kept = jobs.Inputs(spark, folder, AUDIT_DATE, current_path=os.path.join(work, "versions"))
+    expected = jobs.Inputs(spark, folder, AUDIT_DATE)
     assert rows_of(kept.detail.collect()) == rows_of(expected.detail.collect())

@@ -12,35 +12,35 @@ from clearway.plans import jobs, reports
 from clearway.plans.ingest import ingest_manifest_files, merge_tariff_table
 from clearway.sources import read_dataset
 
-from conftest import rows_of
+from conftest import AUDIT_DATE, rows_of
 
 
 def test_audit_report_round_trip(spark, data_root, scratch):
     folder = os.path.join(data_root, "odd")
-    counts = {r.output: r.rows for r in reports.audit_report(spark, folder, out=scratch).collect()}
+    counts = {r.output: r.rows for r in reports.audit_report(spark, folder, AUDIT_DATE, out=scratch).collect()}
     assert set(counts) == set(reports.AUDIT_OUTPUTS)
-    detail = jobs.audit_invoice(spark, folder)
+    detail = jobs.audit_invoice(spark, folder, AUDIT_DATE)
     back = read_dataset(spark, os.path.join(scratch, "detail"))
     assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in detail.schema]
     assert rows_of(back.collect()) == rows_of(detail.collect())
     assert counts["detail"] == detail.count()
-    assert counts["new_tariff_rows"] == jobs.new_tariff_rows(spark, folder).count()
-    assert counts["unresolved"] == jobs.unresolved_hs_codes(spark, folder).count()
+    assert counts["new_tariff_rows"] == jobs.new_tariff_rows(spark, folder, AUDIT_DATE).count()
+    assert counts["unresolved"] == jobs.unresolved_hs_codes(spark, folder, AUDIT_DATE).count()
     # A rerun replaces the earlier results.
-    again = {r.output: r.rows for r in reports.audit_report(spark, folder, out=scratch).collect()}
+    again = {r.output: r.rows for r in reports.audit_report(spark, folder, AUDIT_DATE, out=scratch).collect()}
     assert again == counts
 
 
 def test_clearance_docs_round_trip(spark, data_root, scratch):
     folder = os.path.join(data_root, "odd")
-    counts = reports.clearance_docs(spark, folder, out=scratch)
+    counts = reports.clearance_docs(spark, folder, AUDIT_DATE, out=scratch)
     per_output = {r.output: r.n for r in counts.groupBy("output").agg(F.sum("rows").alias("n")).collect()}
     invoice = jobs.invoice_lines(spark, folder)
     assert per_output["invoice_lines"] == invoice.count()
     back = reports.read_documents(spark, os.path.join(scratch, "invoice_lines"))
     assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in invoice.schema]
     assert rows_of(back.collect()) == rows_of(invoice.collect())
-    assert per_output["house_bill_summary"] == jobs.house_bill_summary(spark, folder).count()
+    assert per_output["house_bill_summary"] == jobs.house_bill_summary(spark, folder, AUDIT_DATE).count()
 
 
 def test_ingest_rejects_bad_files(spark, data_root, scratch):
@@ -79,9 +79,9 @@ def test_tariff_table_upsert(spark, data_root, scratch):
     loaded = jobs.load_tariff(spark, folder)
     first = merge_tariff_table(spark, loaded, table, staging)
     assert first.count() == loaded.filter("hs_code IS NOT NULL").select("hs_code").distinct().count()
-    refreshed = jobs.refresh_tariff(spark, folder)
+    refreshed = jobs.refresh_tariff(spark, folder, AUDIT_DATE)
     merged = merge_tariff_table(spark, refreshed, table, staging)
-    expected = jobs.tariff_current(spark, folder)
+    expected = jobs.tariff_current(spark, folder, AUDIT_DATE)
     assert rows_of(merged.collect()) == rows_of(expected.collect())
     # Merging the same rows again changes nothing.
     again = merge_tariff_table(spark, refreshed, table, staging)
