@@ -90,7 +90,8 @@ def plan_text(df) -> str:
 @pytest.mark.parametrize("name", ["prepare_manifest", "audit_invoice", "house_totals", "hs_summary",
                                   "declaration_lines", "importer_risk_profile"])
 def test_plans_stay_in_the_jvm(spark, odd, name):
-    plan = plan_text(getattr(jobs, name)(spark, odd))
+    dated = [AUDIT_DATE] if name in ("audit_invoice", "importer_risk_profile") else []
+    plan = plan_text(getattr(jobs, name)(spark, odd, *dated))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
