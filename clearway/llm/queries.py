@@ -8,6 +8,7 @@ import os
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from clearway.llm import (byte_bpe, language, mixing, personal_data, quality, sharding, simhash,
                           vector_dedup, vector_search, warc)
@@ -57,7 +58,7 @@ def default_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def ids_sha256(ids: pa.Array) -> pa.Array:
     """SHA-256 of token ids as little-endian unsigned 32-bit integers."""
     return pa.array([hashlib.sha256(x.values.to_numpy().astype("<u4").tobytes()).hexdigest()
