@@ -151,13 +151,14 @@ def scan(documents: DataFrame) -> DataFrame:
                                         tokens(text).alias("tokens")), "identifiers")
 
 
-def with_context(rows: DataFrame, found: DataFrame) -> DataFrame:
-    """Add ``all_spans``: the column ``spans`` and what the context of the same document gives."""
+def with_context(rows: DataFrame, found: DataFrame, text_hash: str = "text_hash", spans: str = "spans",
+                 together: str = "all_spans") -> DataFrame:
+    """Add ``together``: the column ``spans`` and what the context of the same document gives."""
     found = found.toDF("__id", "__hash", "__more")
-    same = F.col("doc_id").eqNullSafe(F.col("__id")) & F.col("text_hash").eqNullSafe(F.col("__hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & F.col(text_hash).eqNullSafe(F.col("__hash"))
     more = F.coalesce("__more", F.from_json(F.lit("[]"), SPANS))
     return (rows.join(found, same, "left")
-            .withColumn("all_spans", F.array_sort(F.array_union("spans", more)))
+            .withColumn(together, F.array_sort(F.array_union(spans, more)))
             .drop("__id", "__hash", "__more"))
 
 
@@ -203,6 +204,8 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
     """
     found = materialize(spans_by_context(scan(documents)), "context-spans")
     text = F.coalesce("text", F.lit(""))
-    rows = documents.withColumns({"text_hash": F.xxhash64("text"), "spans": pattern_spans(text)})
-    clean = F.when(F.size("all_spans") > 0, masked(F.col("text"), F.col("all_spans"))).otherwise(F.col("text"))
-    return with_context(rows, found).withColumn("text", clean).select(*documents.columns)
+    rows = documents.withColumns({"__text_hash": F.xxhash64("text"), "__spans": pattern_spans(text)})
+    spans = F.col("__all_spans")
+    clean = F.when(F.size(spans) > 0, masked(F.col("text"), spans)).otherwise(F.col("text"))
+    return (with_context(rows, found, "__text_hash", "__spans", "__all_spans")
+            .withColumn("text", clean).select(*documents.columns))

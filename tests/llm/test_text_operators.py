@@ -202,6 +202,9 @@ def test_patterns_find_the_plain_spans_and_context_finds_more(spark):
     clean = {r.doc_id: r.text for r in personal_data.mask_personal_data(rows).collect()}
     assert clean[len(texts) - 1] == clean[len(texts) - 2] == "paid by card [CARD] today"
     assert clean[5] is None and clean[4] == "" and clean[2] == texts[2]
+    clashing = rows.selectExpr("*", "7 spans", "8 text_hash", "9 all_spans")
+    assert set(personal_data.mask_personal_data(clashing).select("spans", "text_hash", "all_spans")
+               .distinct().collect()) == {(7, 8, 9)}
 
 
 def test_empty_tables_give_empty_results(documents):
