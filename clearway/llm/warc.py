@@ -161,7 +161,9 @@ def normalise_archives(files: DataFrame, folder: str) -> DataFrame:
             kinds = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names)
 
-    return materialize(files.select("file").repartition("file").mapInArrow(rewrite, INDEX), "archive-index")
+    # A given number, as adaptive execution would put the short rows of file names into one task.
+    spread = files.select("file").repartition(max(files.count(), 1))
+    return materialize(spread.mapInArrow(rewrite, INDEX), "archive-index")
 
 
 def read_records(index: DataFrame) -> DataFrame:

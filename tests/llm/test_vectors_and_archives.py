@@ -100,6 +100,14 @@ def test_archives_hold_every_page(spark):
     assert read == len(pages)
 
 
+def test_archives_are_normalised_in_several_tasks(spark, scratch):
+    pages = spark.range(0, 40, 1, 8).selectExpr("id page_id", "'u' url", "repeat(id, 100) html")
+    files = warc.write_archives(warc.mark_revisits(pages), f"{scratch}/streams")
+    index = warc.normalise_archives(files, f"{scratch}/records")
+    assert index.count() == 40 and files.count() == 8
+    assert index.select("_metadata.file_path").distinct().count() > 1
+
+
 def test_records_are_found_across_pieces_and_members():
     records = [warc.record_bytes({"WARC-Type": "response"}, bytes([65 + i]) * i * 50) for i in range(20)]
     content = b"".join(records)
