@@ -2,7 +2,7 @@
 
 A vector is described by the reference points nearest to it, in order.  Close
 vectors have almost the same description, so they meet in the inverted lists of
-their pivots; pairs that share enough pivots are verified by their cosine.
+their pivots; pairs that share a pivot are verified by their cosine.
 """
 
 from __future__ import annotations
@@ -30,8 +30,18 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, count: int) -> np.nd
     return np.take_along_axis(found, order, 1)
 
 
+def spread_pivots(vectors: np.ndarray, limit: float, count: int) -> np.ndarray:
+    """The first ``count`` unit vectors whose cosines with those taken before are under ``limit``."""
+    free, taken = np.ones(len(vectors), bool), []
+    while free.any() and len(taken) < count:
+        taken.append(int(free.argmax()))
+        free &= vectors @ vectors[taken[-1]] < limit
+        free[taken[-1]] = False
+    return vectors[taken]
+
+
 def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.98, nearest: int = 6,
-                           shared: int = 2, most_pivots: int = 4096, most: int = 500) -> DataFrame:
+                           most_pivots: int = 4096, most: int = 500) -> DataFrame:
     """Link vectors of the same label whose cosine is ``threshold`` or more.
 
     ``rows`` has vec_id, embedding and label.  Returns vec_id, label, n_links
@@ -40,8 +50,9 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.98, nearest: in
 
     Exact copies are one class, compared once and counted by their number.  The
     number of pivots, sampled from the vectors, is the square root of the number
-    of classes, up to ``most_pivots``; every class is indexed under its
-    ``nearest`` pivots, and pairs with ``shared`` pivots in common are verified
+    of classes, up to ``most_pivots``.  No two pivots lie within twice the angle of a link, so a
+    group of near copies has few of its own and its members share them.  Every
+    class is indexed under its ``nearest`` pivots, and pairs with a pivot in common are verified
     in double precision.  Long lists are split so that each pair still meets.
     Rows with a null label or id, or a vector that can't be compared (see
     ``vectors.usable``), have no links and are their own component.
@@ -55,12 +66,14 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.98, nearest: in
         F.first("embedding").alias("embedding")), "vector-classes")
     count = classes.count()
     wanted = min(most_pivots, max(2 * nearest, math.isqrt(count)))
-    # Bounded by ``most_pivots``.
-    sample = sorted(bounded_sample(classes, wanted, "hash_1").select("node", "embedding").collect())
+    # Bounded by ``most_pivots``; more than wanted, as close ones are passed over.
+    sample = sorted(bounded_sample(classes, min(most_pivots, 4 * wanted), "hash_1")
+                    .select("node", "embedding").collect())
     if not sample:
         pivots = np.zeros((1, 1))
     else:
-        pivots = unit(np.array([r["embedding"] for r in sample]))
+        drawn = np.random.default_rng(5).permutation(unit(np.array([r["embedding"] for r in sample])))
+        pivots = spread_pivots(drawn, 2 * threshold ** 2 - 1, wanted)
 
     @F.arrow_udf("array<int>")
     def describe(vectors: pa.Array) -> pa.Array:
@@ -97,11 +110,10 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.98, nearest: in
             close = x[a:b] @ x[c:d].T >= threshold - 1e-9
             left, right = np.nonzero(np.triu(close, 1) if same else close)
             left, right = left + a, right + c
-            # A pair is counted in the first list that both are in, if they share enough lists.
+            # A pair is counted in the first list that both are in.
             common = near[left][:, :, None] == near[right][:, None, :]
             first = np.where(common.any(axis=2), near[left], np.iinfo(np.int32).max).min(axis=1)
-            good = ((first == task[a, 1]) & (common.sum(axis=(1, 2)) >= shared)
-                    & ((x[left] * x[right]).sum(axis=1) >= threshold))
+            good = (first == task[a, 1]) & ((x[left] * x[right]).sum(axis=1) >= threshold)
             left, right = left[good], right[good]
             np.add.at(links, code[left], copies[right])
             np.add.at(links, code[right], copies[left])

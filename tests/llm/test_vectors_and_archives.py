@@ -75,6 +75,19 @@ def test_near_duplicates_match_brute_force(vectors):
     assert vector_dedup.near_duplicate_vectors(vectors.where("false")).count() == 0
 
 
+def test_large_noisy_group_keeps_all_links(spark):
+    # Invented vectors: a third of them are noisy copies of one.
+    dice = np.random.default_rng(9)
+    x = dice.normal(size=(4500, 32))
+    x[:1500] = x[0] + dice.normal(size=(1500, 32)) * 0.12
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)],
+                                 "vec_id long, embedding array<double>, label int")
+    close = cosines(rows.collect()) >= 0.98
+    found = {r.vec_id: r.n_links for r in vector_dedup.near_duplicate_vectors(rows).collect()}
+    assert close.sum() > 1_000_000
+    assert [found[i] for i in range(len(x))] == (close.sum(axis=1) - 1).tolist()
+
+
 def test_archives_hold_every_page(spark):
     same = "<p>" + "é" * 100
     pages = [(1, "http://a/\r\nX: y", same), (2, "http://b/", same), (3, None, None), (4, "u", ""), (5, "u", "short"),
