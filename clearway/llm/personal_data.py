@@ -1,7 +1,7 @@
 """Personal identifiers found by pattern and by context.
 
 Patterns find e-mail and IP addresses, card and phone numbers.  These entities
-are seeds: the word before an entity and the entity's shape form a lexical
+are seeds: the word before a whole entity and the entity's shape form a lexical
 pattern.  Patterns and the tokens they surround are scored in turns, and
 patterns whose tokens are mostly known identifiers point out unknown ones.
 Everything is DataFrame functions.
@@ -26,8 +26,19 @@ PATTERNS = {
 }
 #: What a text must contain for a kind to occur.
 SIGNS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-#: A token that could be an identifier: anything between white space with four digits or more.
-TOKEN = r"(?<!\S)(?:[^\s0-9]*+[0-9]){4}\S*+"
+#: A token that could be an identifier: three words or more joined by signs, " at " or " dot ", or
+#: seven digits or more (four with dots) with signs and single spaces between them.
+TOKEN = (r"(?<![\p{L}0-9])(?=[^\s\p{L}]{0,60}+\p{L})[\p{L}0-9]++"
+         r"(?:(?:\x20[(\[{<]?(?:at|dot)[)\]}>]?\x20|[^\s\p{L}0-9]++)[\p{L}0-9]++){2,}+"
+         r"|\+?\(?[0-9](?:[()\[\]./-]*+\x20?+[()\[\]./-]*+[0-9]){3,}+")
+#: Shapes of identifiers: names that end in a domain, four numbers with dots, and long and shorter numbers.
+SHAPES = {
+    "name": r"\p{L}.*(?:\.|[^\p{L}0-9]dot[^\p{L}0-9]{1,2})[\p{L}0-9]+$",
+    "dotted": r"^[0-9]+(?:[^\p{L}0-9\x20]*\.[^\p{L}0-9\x20]*[0-9]+){3}$",
+    "long": r"^(?:[^\p{L}0-9]*[0-9]){12}[^\p{L}]*$",
+    "number": r"^(?:[^\p{L}0-9]*[0-9]){7}[^\p{L}]*$",
+}
+MENTIONS = "array<struct<start:int,end:int,token:string,before:string,shape:string,seed:int>>"
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -89,17 +100,41 @@ def pattern_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
-def tokens(text: Column) -> Column:
-    """Tokens that could be identifiers, each with the word before it and its shape."""
-    def describe(match: Column) -> Column:
-        before = F.regexp_extract(F.lower(F.right(match["left"], F.lit(60))), r"(\S+)\s+$", 1)
-        shape = F.regexp_replace(F.regexp_replace(match["value"], "[0-9]+", "9"), r"\p{L}+", "a")
-        return F.struct(match["start"].alias("start"), match["end"].alias("end"),
-                        match["value"].alias("token"), before.alias("before"),
-                        F.left(shape, F.lit(40)).alias("shape"))
+def blanked(text: Column, spans: Column) -> Column:
+    """The text with line breaks in place of every character of a span."""
+    def cover(done: Column, span: Column) -> Column:
+        start, end = F.greatest(done["end"], span["start"]), F.greatest(done["end"], span["end"])
+        return F.struct(end.alias("end"), F.concat(done["parts"], F.array(
+            F.substring(text, done["end"] + 1, start - done["end"]),
+            F.repeat(F.lit("\n"), end - start))).alias("parts"))
+
+    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("parts"))
+    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, cover, lambda done: F.concat(
+        F.array_join(done["parts"], ""), F.substring(text, done["end"] + 1, F.length(text)))))
 
-    none = F.from_json(F.lit("[]"), "array<struct<start:int,end:int,token:string,before:string,shape:string>>")
-    return F.when(text.rlike(TOKEN), F.transform(located(text, TOKEN), describe)).otherwise(none)
+
+def mentions(text: Column, rest: Column, spans: Column) -> Column:
+    """Spans found by pattern and tokens that could be identifiers, with the word before and the shape.
+
+    ``rest`` is the blanked text, in which the tokens are looked for.  ``seed`` is the
+    kind of a span and null for other tokens.
+    """
+    def describe(start: Column, end: Column, token: Column, left: Column, seed: Column) -> Column:
+        before = F.regexp_extract(F.lower(F.right(left, F.lit(60))), r"([\p{L}0-9]+)[^\p{L}0-9]*$", 1)
+        # No address is longer than 254 characters.
+        shape = F.when(F.length(token) <= 254, F.coalesce(
+            *[F.when(token.rlike(form), name) for name, form in SHAPES.items()]))
+        return F.struct(start.alias("start"), end.alias("end"), token.alias("token"),
+                        before.alias("before"), shape.alias("shape"), seed.cast("int").alias("seed"))
+
+    none = F.from_json(F.lit("[]"), MENTIONS)
+    first = lambda s: F.greatest(s["start"] - 60, F.lit(0))
+    seeds = F.transform(spans, lambda s: describe(
+        s["start"], s["end"], F.substring(text, s["start"] + 1, s["end"] - s["start"]),
+        F.substring(rest, first(s) + 1, s["start"] - first(s)), s["kind"]))
+    others = F.when(rest.rlike(TOKEN), F.transform(located(rest, TOKEN), lambda m: describe(
+        m["start"], m["end"], m["value"], m["left"], F.lit(None)))).otherwise(none)
+    return F.filter(F.concat(seeds, others), lambda m: m["shape"].isNotNull())
 
 
 def spans_by_context(scanned: DataFrame, rounds: int = 3, confidence: float = 0.8,
@@ -111,13 +146,10 @@ def spans_by_context(scanned: DataFrame, rounds: int = 3, confidence: float = 0.
     mean over its patterns.  Seeds keep the score 1.  A token is taken where a
     pattern with at least ``support`` seeds and the token itself reach ``confidence``.
     """
-    mention = F.explode("tokens").alias("m")
-    seed = F.filter("spans", lambda s: (s["start"] < F.col("m.end")) & (F.col("m.start") < s["end"]))
-    mentions = materialize(
-        scanned.select("doc_id", "text_hash", "spans", mention)
-        .select("doc_id", "text_hash", "m.*", F.get(seed, F.lit(0))["kind"].alias("seed")), "mentions")
+    found = scanned.select("doc_id", "text_hash", F.explode("mentions").alias("m")) \
+        .select("doc_id", "text_hash", "m.*")
     pattern = ["before", "shape"]
-    links = materialize(mentions.groupBy(*pattern, "token").agg(F.min("seed").alias("seed")),
+    links = materialize(found.groupBy(*pattern, "token").agg(F.min("seed").alias("seed")),
                         "pattern-tokens")
     sizes = links.groupBy(*pattern).agg(F.count("*").alias("tokens"))
     seeds = links.where("seed is not null").groupBy("token", F.col("seed").alias("kind")).agg(
@@ -138,17 +170,19 @@ def spans_by_context(scanned: DataFrame, rounds: int = 3, confidence: float = 0.
         scores = seeds.unionByName(fresh)
     good = trusted.where((F.col("trust") >= confidence) & (F.col("seeds") >= support))
     sure = fresh.where(F.col("score") >= confidence)
-    return (mentions.where("seed is null").join(good, pattern).join(sure, ["token", "kind"])
+    return (found.where("seed is null").join(good, pattern).join(sure, ["token", "kind"])
             .groupBy("doc_id", "text_hash")
             .agg(F.collect_set(F.struct("start", "kind", "end")).alias("context_spans")))
 
 
 def scan(documents: DataFrame) -> DataFrame:
-    """doc_id, text_hash, pattern spans and identifier-like tokens of every document."""
+    """doc_id, text_hash, pattern spans and mentions of every document."""
     text = F.coalesce("text", F.lit(""))
-    return materialize(documents.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                                        pattern_spans(text).alias("spans"),
-                                        tokens(text).alias("tokens")), "identifiers")
+    rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), text.alias("text"),
+                            pattern_spans(text).alias("spans"))
+    rows = rows.withColumn("rest", blanked(F.col("text"), F.col("spans")))
+    return materialize(rows.select("doc_id", "text_hash", "spans", mentions(
+        F.col("text"), F.col("rest"), F.col("spans")).alias("mentions")), "identifiers")
 
 
 def with_context(rows: DataFrame, found: DataFrame, text_hash: str = "text_hash", spans: str = "spans",
@@ -171,7 +205,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """
     scanned = scan(documents)
     found = materialize(spans_by_context(scanned), "context-spans")
-    return with_context(scanned.drop("tokens"), found).select("doc_id", "spans", "all_spans")
+    return with_context(scanned.drop("mentions"), found).select("doc_id", "spans", "all_spans")
 
 
 def listed(spans: Column) -> Column:

@@ -207,6 +207,24 @@ def test_patterns_find_the_plain_spans_and_context_finds_more(spark):
                .distinct().collect()) == {(7, 8, 9)}
 
 
+def test_context_finds_unseen_identifiers_of_every_kind(spark):
+    # Made-up identifiers.
+    cards = ["4111 1111 1111 1111", "5500 0055 5555 5559", "6011 0009 9013 9424", "4012 8888 8888 1881",
+             "5105 1051 0510 5100", "4222 2222 2222 2220", "5555 5555 5555 4444", "3056 930902 5904"]
+    names = ["ann", "bob", "cleo", "dan.b", "eve", "finn", "gus", "hal.c"]
+    texts = [f"please mail {name}@example.org or call +1 ({i}74) 555-34{i}6 about host 10.0.{i}.7 and card {card} today"
+             for i, (name, card) in enumerate(zip(names, cards), 1)]
+    unseen = {"mail": "jane.doe(at)example.org", "host": "10.0.9[.]7", "card": "4111 1111 1111 1119",
+              "call": "(974) 555-3436"}
+    texts += [f"please {word} {value} today" for word, value in unseen.items()]
+    texts += ["mail state-of-the-art news", "call 12 people in 2024", "1 " * 15000, "a-" * 15000, "1#" * 15000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    clean = {r.doc_id: r.text for r in personal_data.mask_personal_data(rows).collect()}
+    assert [clean[8 + i] for i in range(4)] == [
+        f"please {word} [{kind.upper()}] today" for word, kind in zip(unseen, personal_data.KINDS)]
+    assert all(clean[i] == texts[i] for i in range(12, len(texts)))
+
+
 def test_empty_tables_give_empty_results(documents):
     none = documents.where("false")
     assert mixing.mixing_plan(none).count() == mixing.mix_sources(none).count() == 0
