@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from clearway.llm import (byte_bpe, language, mixing, personal_data, quality, sharding, simhash,
-                          vector_dedup, vector_search, warc)
+                          toxicity, vector_dedup, vector_search, warc)
 from clearway.llm.sampling import held_out
 from clearway.session import run_folder
 from clearway.sources.tables import table_path
@@ -85,6 +85,16 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document; a fifth of them is never learned from."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    labels = read(spark, folder, "labels").where(~held_out("doc_id"))
+    model = toxicity.learn_toxicity(documents, labels)
+    return documents.select("doc_id", held_out("doc_id").alias("held_out"),
+                            toxicity.toxicity_score("text", model).alias("score")) \
+        .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one, among all others."""
     rows = read(spark, folder, "embeddings")
