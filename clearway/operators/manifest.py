@@ -35,7 +35,8 @@ BLANKED_TEXT = [
 ISSUES = ["no_carton", "bad_price", "bad_quantity", "bad_weight", "bad_hs_code"]
 
 
-def current_manifest(raw: DataFrame, columns: list[str] = schemas.MANIFEST_COLUMNS) -> DataFrame:
+def current_manifest(raw: DataFrame, columns: list[str] = schemas.MANIFEST_COLUMNS,
+                     every_line: bool = False) -> DataFrame:
     """One current version per shipment line.
 
     One grouped aggregate per line key collects the set of distinct versions
@@ -46,16 +47,24 @@ def current_manifest(raw: DataFrame, columns: list[str] = schemas.MANIFEST_COLUM
 
     With fewer ``columns`` only these are read and shuffled; versions that agree
     in them are then one row, which suits jobs that look at distinct values.
+    With ``every_line`` they stay apart by a hash of the whole row, so that lines
+    can be counted and summed.
     """
     rest = [c for c in schemas.MANIFEST_COLUMNS if c not in KEY and c in {*columns, "received_at"}]
     grouped = raw.groupBy(*KEY).agg(
         F.max("received_at").alias("__latest"),
-        F.collect_set(F.struct(*rest)).alias("__versions"))
+        F.collect_set(F.struct(*rest, *([row_hash()] if every_line else []))).alias("__versions"))
     current = grouped.select(
         *KEY, F.explode(F.filter("__versions", lambda v: v["received_at"] == F.col("__latest"))).alias("v"))
     return current.select(*KEY, *[F.col("v")[c].alias(c) for c in rest if c in columns])
 
 
+def row_hash() -> Column:
+    """Hash of a whole manifest row; NULL and another value never hash alike by their place."""
+    missing = [F.col(c).isNull() for c in schemas.MANIFEST_TEXT_COLUMNS]
+    return F.xxhash64(*schemas.MANIFEST_COLUMNS, *missing).alias("__row")
+
+
 def typed_measures(df: DataFrame) -> DataFrame:
     """Replace the price, quantity and weight text with numbers (NULL if unreadable)."""
     return df.withColumns({
@@ -141,8 +150,9 @@ def valued_lines(current: DataFrame) -> DataFrame:
     the current lines are read once.
     """
     code = normalize_hs_code("hs_code")
-    lines = with_values(typed_measures(drop_uncartoned(current)))
-    return fill_blanks(lines.withColumn("hs_code", code))
+    lines = with_values(typed_measures(drop_uncartoned(current))).withColumn("hs_code", code)
+    tails = {c: strip_decimal_suffix(c) for c in ("tracking_no", "postcode") if c in lines.columns}
+    return fill_blanks(lines.withColumns(tails) if tails else lines)
 
 
 def valued_codes(current: DataFrame) -> DataFrame:
@@ -194,14 +204,14 @@ def prepare_manifest(current: DataFrame) -> DataFrame:
     postcodes; value, weight share, net weights and value per kilogram
     derived per shipment; finally missing text becomes ''.
     """
+    return prepared(current).select(*PREPARED_COLUMNS)
+
+
+def prepared(current: DataFrame) -> DataFrame:
+    """:func:`prepare_manifest` for current lines that may lack columns it doesn't compute with."""
     code = normalize_hs_code("hs_code")
-    df = with_measures(current).withColumns({
-        "hs_code": code,
-        "cn8": cn8_of(code),
-        "tracking_no": strip_decimal_suffix("tracking_no"),
-        "postcode": strip_decimal_suffix("postcode"),
-    })
-    return fill_blanks(df).select(*PREPARED_COLUMNS)
+    tails = {c: strip_decimal_suffix(c) for c in ("tracking_no", "postcode") if c in current.columns}
+    return fill_blanks(with_measures(current).withColumns({"hs_code": code, "cn8": cn8_of(code)} | tails))
 
 
 def manifest_quality_report(raw: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearway.operators import analytics, audit, documents, manifest, tariff
+from clearway.operators import (analytics, audit, classification, declarations, documents, importers,
+                                manifest, tariff)
 from clearway.plans.ingest import read_current_lines
 from clearway.session import materialize
 from clearway.sources import read_table
@@ -21,6 +22,9 @@ from clearway.sources import read_table
 #: Manifest columns that the audit's distinct combinations come from.
 AUDITED = ["carton_id", "waybill", "hs_code", "name_en", "name_zh", "unit_price", "quantity", "gross_kg"]
 
+#: Manifest columns that values, weights and codes of a line come from.
+MEASURED = ["carton_id", "hs_code", "unit_price", "quantity", "gross_kg"]
+
 
 class Inputs:
     """Lazily built views of one folder of input tables, shared by a job.
@@ -57,6 +61,24 @@ class Inputs:
             return self.current_once.select(*manifest.KEY, *columns)
         return manifest.current_manifest(self.raw_manifest, list(columns))
 
+    def line_columns(self, *columns: str) -> DataFrame:
+        """Prepared carton lines with a few manifest columns, one row per line version, lazy.
+
+        Measures, values and the commodity code are always there; what depends on
+        shipment totals is not.
+        """
+        wanted = [*MEASURED, *columns]
+        if self.current_path:
+            return manifest.valued_lines(self.current_once.select(*manifest.KEY, *wanted))
+        return manifest.valued_lines(manifest.current_manifest(self.raw_manifest, wanted, every_line=True))
+
+    def weighed_lines(self, *columns: str) -> DataFrame:
+        """Like :meth:`line_columns` with net weights; the narrow lines are stored once."""
+        wanted = [*MEASURED, *columns]
+        current = (self.current_once.select(*manifest.KEY, *wanted) if self.current_path else
+                   manifest.current_manifest(self.raw_manifest, wanted, every_line=True))
+        return manifest.prepared(materialize(current, "narrow-lines"))
+
     @cached_property
     def audited(self) -> DataFrame:
         """The lines' columns that the audit compares, lazy and narrow."""
@@ -456,6 +478,11 @@ def importer_directory(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.importer_directory(Inputs(spark, folder).lines)
 
 
+def importer_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """VAT numbers that belong to one importer, and what that importer declares."""
+    return importers.importer_groups(Inputs(spark, folder).line_columns("vat_no", "eori"))
+
+
 def shared_cartons(spark: SparkSession, folder: str) -> DataFrame:
     """Cartons holding lines of more than one house."""
     return documents.shared_cartons(Inputs(spark, folder).shared_lines)
@@ -600,3 +627,30 @@ def totals_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per shipment consistency of line, code, house and carton totals."""
     t = Inputs(spark, folder)
     return documents.totals_reconciliation(t.shared_lines, t.positioned)
+
+
+# ------------------------------------------------------------ declarations
+
+
+def declaration_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Declaration items whose figures changed through amended lines."""
+    return declarations.declaration_corrections(Inputs(spark, folder).raw_manifest)
+
+
+def suggest_hs_codes(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
+    """The usual code of each product that was declared without a usable one."""
+    t = Inputs(spark, folder, as_of)
+    return classification.suggest_hs_codes(t.line_columns("name_en", "name_zh"), t.lookup_tariff)
+
+
+def duty_forecast(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
+    """Expected customs duty of every declaration item."""
+    t = Inputs(spark, folder, as_of)
+    return declarations.duty_forecast(t.weighed_lines("vat_no"), t.lookup_tariff)
+
+
+def clearance_blockers(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
+    """Which houses can't be cleared as they are, and why."""
+    t = Inputs(spark, folder, as_of)
+    return declarations.clearance_blockers(t.line_columns("vat_no", *declarations.HOUSE_TERMS),
+                                           t.lookup_tariff, t.params, t.senders)
