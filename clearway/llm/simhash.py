@@ -10,7 +10,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clearway.llm.grouping import connected_components, meeting_tasks
+from clearway.llm.grouping import meeting_tasks
+from clearway.operators.components import connected_components
 from clearway.session import materialize
 
 #: Shingles hashed at a time, so that a very long text needs no more memory than a long one.

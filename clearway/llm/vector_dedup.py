@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clearway.llm.grouping import connected_components, meeting_tasks
+from clearway.llm.grouping import meeting_tasks
+from clearway.operators.components import connected_components
 from clearway.llm.sampling import bounded_sample
 from clearway.llm.simhash import join_roots
 from clearway.llm.vectors import matrix, runs, unit, usable

@@ -12,7 +12,8 @@ import tiktoken
 import xxhash
 
 from clearway.llm import byte_bpe, language, mixing, personal_data, quality, sharding, simhash
-from clearway.llm.grouping import connected_components, meeting_tasks, running_totals
+from clearway.llm.grouping import meeting_tasks, running_totals
+from clearway.operators.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, size int, fingerprint string, __x int"
 
