@@ -85,29 +85,7 @@ def tariff_page_fields(pages: DataFrame) -> DataFrame:
 
 def tariff_measures(pages: DataFrame) -> DataFrame:
     """One row per measure of every measure block of every page."""
-    blocks = pages.select(
-        "hs_code", "fetched_on",
-        F.posexplode(all_element_texts("html", "div", ["meas-header"])).alias("pos", "block"))
-    tokens = blocks.select(
-        "hs_code", "fetched_on", (F.col("pos") + 1).cast("int").alias("block_no"),
-        F.split(strip_tags("block"), "\n", -1).alias("t"))
-    n_measures = F.when(F.size("t") >= MEASURES_START + MEASURE_WIDTH,
-                        F.floor((F.size("t") - MEASURES_START) / MEASURE_WIDTH)).otherwise(0)
-    measures = tokens.select(
-        "hs_code", "fetched_on", "block_no", F.col("t")[0].alias("block_type"), "t",
-        F.explode(F.when(n_measures > 0, F.sequence(F.lit(0), (n_measures - 1).cast("int")))
-                  .otherwise(F.array().cast("array<int>"))).alias("m"))
-    k = F.lit(MEASURES_START) + F.col("m") * MEASURE_WIDTH
-
-    def pair(offset: int) -> Column:
-        first = F.element_at("t", (k + offset + 1).cast("int"))
-        second = F.element_at("t", (k + offset + 2).cast("int"))
-        return F.trim(F.concat(first, F.lit("  "), second))
-
-    return measures.select(
-        "hs_code", "fetched_on", "block_no", "block_type",
-        (F.col("m") + 1).cast("int").alias("measure_no"),
-        pair(0).alias("area"), pair(2).alias("measure_type"), pair(4).alias("rate"))
+    return pages.select("hs_code", "fetched_on", F.inline(page_measures("html")))
 
 
 def _measure_pair(t: Column, k: Column, offset: int) -> Column:
@@ -119,8 +97,7 @@ def _measure_pair(t: Column, k: Column, offset: int) -> Column:
 def page_measures(html: Column | str) -> Column:
     """All measures of a page as an array of structs, in block and measure order.
 
-    The same reading as :func:`tariff_measures`, kept inside the row with
-    higher-order functions, so per-page facts need no explode or shuffle.
+    They stay inside the row, so per-page facts need no explode or shuffle.
     """
     blocks = all_element_texts(html, "div", ["meas-header"])
 

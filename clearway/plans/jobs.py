@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from clearway.operators import (analytics, audit, classification, declarations, documents, importers,
                                 manifest, tariff)
 from clearway.plans.ingest import read_current_lines
-from clearway.session import materialize
-from clearway.sources import read_table
+from clearway.session import materialize, run_folder
+from clearway.sources import read_table, scan_tariff
+from clearway.sources.sinks import write_tariff_text
 
 #: Manifest columns that the audit's distinct combinations come from.
 AUDITED = ["carton_id", "waybill", "hs_code", "name_en", "name_zh", "unit_price", "quantity", "gross_kg"]
@@ -367,6 +368,17 @@ def refresh_tariff(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     return Inputs(spark, folder, as_of).refreshed
 
 
+def save_extended_tariff(spark: SparkSession, folder: str, as_of: str, out: str | None = None) -> DataFrame:
+    """Save the refreshed tariff as the tariff file of the next run, and load it again.
+
+    ``out`` is a new folder; without it the file lasts as long as the process.
+    """
+    t = Inputs(spark, folder, as_of)
+    path = out or run_folder(spark, "tariff-text")
+    write_tariff_text(tariff.extend_tariff(t.tariff, t.new_rows), path)
+    return scan_tariff(spark, path)
+
+
 def tariff_current(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """One current tariff row per code, newest lookup first."""
     return tariff.tariff_current(Inputs(spark, folder, as_of).refreshed)

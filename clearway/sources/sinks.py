@@ -9,6 +9,10 @@ produced.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clearway import schemas
+from clearway.sources.tables import TEXT_OPTIONS
 
 
 def write_dataset(df: DataFrame, path: str) -> None:
@@ -39,3 +43,18 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     """Read back a dataset written by this module."""
     return spark.read.parquet(path)
+
+
+def write_tariff_text(extended: DataFrame, path: str) -> None:
+    """Write an extended tariff as tab-separated text with headers, for the next run.
+
+    ``extended`` has ``is_new`` (see :func:`clearway.operators.tariff.extend_tariff`).
+    The anti-dumping marker of rows known before stands under ``anti-dumping``,
+    that of new rows under ``anti_dumping``.  :func:`clearway.sources.scan_tariff`
+    reads the file back.
+    """
+    headers = {column: name for name, column in schemas.TARIFF_HEADERS.items() if column != "anti_dumping"}
+    marker = lambda rows: F.when(rows & F.col("anti_dumping"), "anti-dumping")
+    (extended.select(*[F.col(c).alias(name) for c, name in headers.items()],
+                     marker(~F.col("is_new")).alias("anti-dumping"), marker(F.col("is_new")).alias("anti_dumping"))
+     .write.options(**TEXT_OPTIONS, quoteAll="true", header="true", sep="\t").csv(path))

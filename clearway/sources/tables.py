@@ -43,10 +43,15 @@ def list_files(spark: SparkSession, path: str, suffix: str) -> list[str]:
     return sorted(r.path for r in listing.collect())
 
 
+#: How delimited text holds cells: quotes are doubled, and neither spaces nor line breaks are touched.
+TEXT_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
+                "ignoreTrailingWhiteSpace": "false", "emptyValue": "", "multiLine": "true"}
+
+
 def file_header(spark: SparkSession, path: str, fmt: str, sep: str = ",") -> list[str]:
     if fmt == "parquet":
         return spark.read.parquet(path).columns
-    return spark.read.option("header", True).option("sep", sep).csv(path).columns
+    return spark.read.options(**TEXT_OPTIONS).option("header", True).option("sep", sep).csv(path).columns
 
 
 def _typed(field: T.StructField) -> F.Column:
@@ -113,7 +118,7 @@ def scan_manifest(spark: SparkSession, path: str | list[str], fmt: str = "parque
     if fmt == "parquet":
         raw = spark.read.parquet(*paths)
     else:
-        raw = spark.read.schema(_text_schema(first)).option("header", True).csv(paths)
+        raw = spark.read.schema(_text_schema(first)).options(**TEXT_OPTIONS).option("header", True).csv(paths)
     renamed = raw.toDF(*mapped)
     if "shipment_id" not in mapped:
         renamed = renamed.withColumn("shipment_id", file_stem(F.col("_metadata.file_name")))
@@ -139,8 +144,9 @@ def scan_tariff(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """Load the tariff table with its declared schema.
 
     The tab-separated export names the anti-dumping column ``anti_dumping`` or
-    ``anti-dumping``, or has both after rows were added; a marker in either counts.  Codes are normalized and the marker becomes a
-    boolean.  Rows are neither deduplicated nor dropped.
+    ``anti-dumping``, or has both after rows were added; a marker in either counts.  Codes are
+    normalized and the marker becomes a boolean.  Cells may hold tabs, quotes and
+    line breaks; empty ones are NULL.  Rows are neither deduplicated nor dropped.
     """
     from clearway.functions import normalize_hs_code
 
@@ -152,8 +158,9 @@ def scan_tariff(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     if fmt == "parquet":
         raw = spark.read.parquet(path).toDF(*mapped)
     else:
-        raw = (spark.read.schema(_text_schema(columns)).option("header", True)
+        raw = (spark.read.schema(_text_schema(columns)).options(**TEXT_OPTIONS).option("header", True)
                .option("sep", "\t").csv(path).toDF(*mapped))
+        raw = raw.select(*[F.nullif(c, F.lit("")).alias(c) for c in raw.columns])
     if both:
         filled = F.when(F.trim("anti_dumping") != "", F.col("anti_dumping"))
         raw = raw.withColumn("anti_dumping", F.coalesce(filled, "__marker"))

@@ -81,3 +81,33 @@ def test_benchmark_price(spark):
     assert got["44444444"] == (None, False)
     assert got["55555555"] == (None, False)
     assert got["66666666"] == (None, False)
+
+
+def test_nested_elements_come_out_whole(spark):
+    """Lists within the description and blocks within a block don't end it early."""
+    nested = ("<li>Coffee<ul><li>, raw</li><ul></ul></ul> and</li>" + "<li> roasted</li>")
+    inner = block("Tariff measures", [("ERGA OMNES", "<div>Third <div>country</div></div> duty", "7.50 %")])
+    outer = '<div class="wide meas-header"> outer <div>' + inner + "</div> end</div>"
+    pages = spark.createDataFrame([("1", D, page(desc=nested, blocks=[outer, inner]))], schemas.TARIFF_PAGES)
+    assert tariff.tariff_page_fields(pages).first().description == "Coffee, raw and roasted"
+    found = sorted((r.block_no, r.area, r.measure_type, r.rate) for r in tariff.tariff_measures(pages).collect())
+    assert found[-2:] == [(2, "ERGA OMNES", "Third country duty", "7.50 %"), (3, "ERGA OMNES", "Third country duty", "7.50 %")]
+
+
+def test_only_whole_class_names_count(spark):
+    other = ('<span class="not-smaller-title">1</span><span data-class="smaller-title">2</span>'
+             '<span class="smaller-titles">3</span><div class="no-meas-header">x</div>')
+    html = other + page(code="0901 21").replace('class="smaller-title"', 'id="t" class="big smaller-title\nbold"')
+    row = tariff.tariff_page_fields(spark.createDataFrame([("1", D, html)], schemas.TARIFF_PAGES)).first()
+    assert row.title_code == "090121" and row.complete
+
+
+def test_half_characters_do_not_stop_a_page(spark):
+    """An emoji written as its two UTF-16 halves."""
+    broken = "&#55357;&#56832; &#xD83D; &#128512;"
+    html = page(desc=broken, blocks=[block("Tariff measures", [(broken, "Third country duty", "1 %")])])
+    pages = spark.createDataFrame([("1", D, html)], schemas.TARIFF_PAGES)
+    expected = "\ufffd\ufffd \ufffd \U0001F600"
+    assert tariff.tariff_page_fields(pages).first().description == expected
+    assert tariff.tariff_measures(pages).first().area == expected
+    assert tariff.tariff_facts(pages).first().duty == "1 %"
