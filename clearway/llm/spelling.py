@@ -14,10 +14,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clearway.session import materialize, run_folder
+from clearway.session import materialize
 
 #: A-Z in lower case; Latin-1 bytes that are no letter from A to Z or from U+00C0 on become spaces.
 LETTERS = bytes(i if i >= 0xC0 or chr(i) in "abcdefghijklmnopqrstuvwxyz" else
@@ -62,49 +62,53 @@ def count_words(documents: DataFrame, shortest: int = 7, least: int = 2) -> Data
             .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
 
 
+def letter_bit(letter: Column) -> Column:
+    """A letter's bit in a set of letters: the end has one of its own, others may share theirs."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"),
+                           F.when(letter == END, 0).otherwise(F.ascii(letter) % 63 + 1))
+
+
 def trie_edges(forms: DataFrame) -> DataFrame:
-    """One row per trie node below the middle of a word: its depth and its edges.
+    """Edges of the trie below the middle of its words: depth, node, letter, and what can follow.
 
-    ``forms`` has closed words and the depth at which their search starts.  An edge
-    is a text: its letter and then every letter that can follow, so that a walk
-    looks one letter ahead.
+    ``forms`` has closed words and the depth at which their search starts.
+    ``next`` is the set of letters after the edge, so that a walk looks one letter ahead.
     """
-    steps = F.transform(F.sequence("start", F.length("form") - 1), lambda d: F.struct(
-        d.alias("depth"), F.substring("form", 1, d).alias("node"),
-        F.substring("form", d + 1, 1).alias("letter"), F.substring("form", d + 2, 1).alias("next")))
-    return (forms.select(F.explode(steps).alias("at")).select("at.*")
-            .groupBy("depth", "node", "letter").agg(F.array_join(F.collect_set("next"), "").alias("next"))
-            .groupBy("depth", "node").agg(F.collect_list(F.concat("letter", "next")).alias("edges")))
+    places = forms.select("form", F.explode(F.sequence("start", F.length("form") - 1)).alias("depth"))
+    return (places.groupBy("depth", F.expr("substring(form, 1, depth)").alias("node"),
+                           F.expr("substring(form, depth + 1, 1)").alias("letter"))
+            .agg(F.bit_or(letter_bit(F.expr("substring(form, depth + 2, 1)"))).alias("next")))
 
 
-def one_edit_steps(form: F.Column, position: F.Column, node: F.Column, edges: F.Column) -> F.Column:
-    """States after the first edit: another letter in place of the next one, or the next one left out.
+def steps_down(states: DataFrame, edges: DataFrame) -> DataFrame:
+    """Search states one level further down the trie.
 
-    Letters are only replaced by later ones and only the longer of two words drops
-    one, so that a pair is found from one side.
+    States with an edit follow their own next letter.  The others make their edit
+    here: another letter in place of the next one, or the next one left out.  Letters
+    are only replaced by later ones and only the longer of two words drops one, so
+    that a pair is found from one side.
     """
-    def letter(ahead: int) -> F.Column:
-        return F.substring(form, position + ahead, 1)
-
-    def state(ahead: int, below: F.Column) -> F.Column:
-        return F.struct((position + ahead).cast("int").alias("position"), below.alias("node"))
-
-    others = F.filter(edges, lambda e: (letter(1) != END) & (F.substring(e, 1, 1) > letter(1))
-                      & F.contains(F.substring(e, 2, 1 << 10), letter(2)))
-    replaced = F.transform(others, lambda e: state(1, F.concat(node, F.substring(e, 1, 1))))
-    same = F.filter(edges, lambda e: (letter(1) != END) & (letter(1) != letter(2))
-                    & (F.substring(e, 1, 1) == letter(2))
-                    & ((letter(2) == END) | F.contains(F.substring(e, 2, 1 << 10), letter(3))))
-    dropped = F.transform(same, lambda e: state(2, F.concat(node, letter(2))))
-    return F.concat(replaced, dropped)
+    own, second, third = (F.expr(f"substring(form, position + {i}, 1)") for i in (1, 2, 3))
+    # Read once for each state, not for every edge it meets.
+    read = states.select("*", own.alias("own"), second.alias("second"), letter_bit(second).alias("second_bit"),
+                         F.when(second == END, -1).otherwise(letter_bit(third)).alias("third_bit"))
+    leads_to = lambda bit: F.col("next").bitwiseAND(F.col(bit)) != 0
+    fresh = (F.col("edits") == 0) & (F.col("own") != END)
+    one_on = ((F.col("edits") == 1) & (F.col("letter") == F.col("own"))
+              | fresh & (F.col("letter") > F.col("own"))) & leads_to("second_bit")
+    # Nothing follows the end, so an edge that is the end has to pass here.
+    two_on = fresh & (F.col("own") != F.col("second")) & (F.col("letter") == F.col("second")) & leads_to("third_bit")
+    ahead = F.filter(F.array(F.when(one_on, 1), F.when(two_on, 2)), lambda x: x.isNotNull())
+    return (read.join(edges, "node").where(one_on | two_on)
+            .select("form", "position", F.concat("node", "letter").alias("node"), F.explode(ahead).alias("ahead"))
+            .select("form", (F.col("position") + F.col("ahead")).alias("position"), "node", F.lit(1).alias("edits")))
 
 
 def walk_trie(words: DataFrame) -> DataFrame:
     """Pairs (a, b) of words at one edit, by level-wise joins of search states with the trie.
 
-    A state is (form, position, node, edits).  At every level the words that have
-    reached it enter without an edit; joined with the edges of their node they
-    give states with one edit, which must follow their own letters from then on.
+    A state is (form, position, node, edits).  At every level the words whose search
+    has started enter without an edit, beside the states that the last level left.
     """
     length = F.length("word")
     forms = materialize(
@@ -114,29 +118,16 @@ def walk_trie(words: DataFrame) -> DataFrame:
             F.struct(F.concat(F.lit("<"), F.reverse("word"), F.lit(END)).alias("form"),
                      (F.ceil(length / 2) + 1).cast("int").alias("start")))).alias("at")).select("at.*"),
         "trie-words")
-    folder = run_folder(words.sparkSession, "trie-edges")
-    trie_edges(forms).write.partitionBy("depth").parquet(folder)
-    spark = words.sparkSession
-    edges = spark.read.schema("node string, edges array<string>, depth int").parquet(folder)
+    # Sorted by depth, so that a level reads only its own part.
+    edges = materialize(trie_edges(forms).sortWithinPartitions("depth"), "trie-edges")
     first, last = forms.agg(F.min("start"), F.max(F.length("form"))).first()
     found = []
-    states = spark.createDataFrame([], "form string, position int, node string, edits int")
+    states = words.sparkSession.createDataFrame([], "form string, position int, node string, edits int")
     for depth in range(first or 0, last or 0):
-        # Without an edit: words from their start on.  With one edit: what the last level left.
         entering = (forms.where((F.col("start") <= depth) & (F.length("form") > depth))
                     .select("form", F.lit(depth).alias("position"),
                             F.substring("form", 1, depth).alias("node"), F.lit(0).alias("edits")))
-        own, ahead = (F.expr(f"substring(form, position + {i}, 1)") for i in (1, 2))
-        follows = F.exists("edges", lambda e: (F.substring(e, 1, 1) == own)
-                           & F.contains(F.substring(e, 2, 1 << 10), ahead))
-        goes_on = F.when(follows, F.array(F.struct((F.col("position") + 1).alias("position"),
-                                                   F.concat("node", own).alias("node"))))
-        branches = one_edit_steps(F.col("form"), F.col("position"), F.col("node"), F.col("edges"))
-        level = (entering.unionByName(states)
-                 .join(edges.where(F.col("depth") == depth).select("node", "edges"), "node")
-                 .select("form", F.explode(F.when(F.col("edits") == 0, branches).otherwise(goes_on)).alias("at"))
-                 .select("form", "at.position", "at.node", F.lit(1).alias("edits")))
-        level = materialize(level, "trie-states")
+        level = materialize(steps_down(entering.unionByName(states), edges.where(F.col("depth") == depth)), "trie-states")
         # The walk is over when its word is: the letter ahead is the end, and the node has it.
         over = (F.substring("node", -1, 1) == END) | (F.expr("substring(form, position + 1, 1)") == END)
         found.append(level.where(over).select("form", "node"))
@@ -147,7 +138,7 @@ def walk_trie(words: DataFrame) -> DataFrame:
     for more in found[1:]:
         pairs = pairs.unionByName(more)
 
-    def word_of(form: str) -> F.Column:
+    def word_of(form: str) -> Column:
         inner = F.regexp_replace(form, "[<>$]", "")
         return F.when(F.startswith(F.col(form), F.lit("<")), F.reverse(inner)).otherwise(inner)
 
