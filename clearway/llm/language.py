@@ -19,8 +19,9 @@ UNDETERMINED = "und"
 PIECE = 4096
 #: Faster levels miss short matches with the dictionary and tell languages apart less well.
 LEVEL = 5
-#: Bytes of words below which equal results say nothing against a text.
-SHORT = 200
+#: Ends every dictionary and every piece.  It costs the same few bytes in each language, and
+#: keeps short texts from being stored instead of compressed, which would make all results equal.
+FILLER = b" 0123456789 9876543210 0246813579 1357902468 5432109876 6789012345 "
 #: A-Z in lower case; ASCII that is not a letter becomes a space.
 LETTERS = bytes(i if i > 127 or chr(i).islower() else i + 32 if chr(i).isupper() else 32
                 for i in range(256))
@@ -56,14 +57,14 @@ def language_dictionaries(labelled: DataFrame, size: int = 64 * 1024,
 
 
 def compressor_of(dictionary: bytes) -> zstandard.ZstdCompressor:
-    content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    content = zstandard.ZstdCompressionDict(dictionary + FILLER, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     content.precompute_compress(level=LEVEL)
     return zstandard.ZstdCompressor(level=LEVEL, dict_data=content, write_content_size=False)
 
 
 def compressed_sizes(text: bytes, compressors: list[zstandard.ZstdCompressor]) -> list[int]:
     """Bytes that each compressor needs for the whole text, piece by piece."""
-    pieces = [text[i:i + PIECE] for i in range(0, len(text), PIECE)]
+    pieces = [text[i:i + PIECE] + FILLER for i in range(0, len(text), PIECE)]
     return [sum(len(c.compress(p)) for p in pieces) for c in compressors]
 
 
@@ -73,21 +74,20 @@ def identify_language(documents: DataFrame, dictionaries: dict[str, bytes],
 
     ``score`` (0 to 1) is how much smaller the best result is than the second
     best, as a share of the latter.  ``accepted`` is false where it is below
-    ``margin``, unless the text is too short to tell; ties go to the language
+    ``margin``, whatever the length of the text; ties go to the language
     that comes first in ``dictionaries``.  Texts that are null or hold no letter
     get 'und' and score 0 and are not accepted.  Columns of these names are
     replaced.
     """
     languages = list(dictionaries)
 
-    @F.arrow_udf("lang_pred string, score double, short boolean")
+    @F.arrow_udf("lang_pred string, score double")
     def classify(texts: pa.Array) -> pa.Array:
         compressors = [compressor_of(dictionaries[x]) for x in languages]
-        names, scores, short = [], [], []
+        names, scores = [], []
         for text in texts:
             text = letters_of(text.as_buffer().to_pybytes()) if text.is_valid else b""
             sizes = compressed_sizes(text, compressors) if text else []
-            short.append(len(text) < SHORT)
             if not sizes:
                 names.append(UNDETERMINED)
                 scores.append(0.0)
@@ -96,9 +96,8 @@ def identify_language(documents: DataFrame, dictionaries: dict[str, bytes],
             names.append(languages[sizes.index(best)])
             scores.append(1 - best / rest[0] if rest else 1.0)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()),
-                                           pa.array(scores, pa.float64()),
-                                           pa.array(short, pa.bool_())],
-                                          ["lang_pred", "score", "short"])
+                                           pa.array(scores, pa.float64())],
+                                          ["lang_pred", "score"])
 
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return (documents.withColumn("__found", classify(F.col("text").cast("string")))
@@ -106,6 +105,5 @@ def identify_language(documents: DataFrame, dictionaries: dict[str, bytes],
             .withColumn("lang_pred", F.when(F.col("__letter"), F.col("__found.lang_pred"))
                         .otherwise(UNDETERMINED))
             .withColumn("score", F.when(F.col("__letter"), F.col("__found.score")).otherwise(0.0))
-            .withColumn("accepted", F.col("__letter") & (
-                (F.col("score") >= margin) | F.col("__found.short")))
+            .withColumn("accepted", F.col("__letter") & (F.col("score") >= margin))
             .drop("__found", "__letter"))

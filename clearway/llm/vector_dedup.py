@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clearway.llm.grouping import meeting_tasks
-from clearway.operators.components import connected_components
 from clearway.llm.sampling import bounded_sample
 from clearway.llm.simhash import join_roots
-from clearway.llm.vectors import matrix, runs, unit, usable
+from clearway.llm.vectors import lengths_of, matrix, runs, unit, usable
+from clearway.operators.components import connected_components
 from clearway.session import materialize
 
 
@@ -56,8 +56,20 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.98, nearest: in
     class is indexed under its ``nearest`` pivots, and pairs with a pivot in common are verified
     in double precision.  Long lists are split so that each pair still meets.
     Rows with a null label or id, or a vector that can't be compared (see
-    ``vectors.usable``), have no links and are their own component.
+    ``vectors.usable``), have no links and are their own component.  Vectors are
+    compared with those of their own length.
     """
+    length = F.coalesce(F.size("embedding"), F.lit(-1))
+    first, *others = lengths_of(rows) or [0]
+    # Vectors that can't be compared go with the most common length.
+    found = link_vectors(rows.where(~length.isin(others)) if others else rows, threshold, nearest, most_pivots, most)
+    for n in others:
+        found = found.unionByName(link_vectors(rows.where(length == n), threshold, nearest, most_pivots, most))
+    return found
+
+
+def link_vectors(rows: DataFrame, threshold: float, nearest: int, most_pivots: int, most: int) -> DataFrame:
+    """:func:`near_duplicate_vectors` for vectors of one length."""
     twice = [F.xxhash64("embedding", F.lit(i)).alias(f"hash_{i}") for i in (1, 2)]
     identity = ["label", "hash_1", "hash_2"]
     known = usable(rows.where("label is not null and vec_id is not null")

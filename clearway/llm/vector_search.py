@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clearway.llm.sampling import bounded_sample
-from clearway.llm.vectors import matrix, runs, unit, usable
+from clearway.llm.vectors import lengths_of, matrix, runs, unit, usable
 from clearway.session import materialize
 
 
@@ -147,11 +147,25 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, neighbours: int = 5, re
     vector; lists of more than ``most`` rows are split over tasks.  Scores are
     exact cosines in double precision.  Rows without an id or with a vector
     that can't be compared (see ``vectors.usable``) take no part; of several
-    query rows with one id the smallest vector counts.
+    query rows with one id the smallest vector counts.  Vectors are compared with
+    those of their own length.
     """
     held = usable(rows.where("vec_id is not null").select("vec_id", "embedding"))
     asked = usable(queries.where("vec_id is not null").select("vec_id", "embedding")) \
         .groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    length = F.size("embedding")
+    first, *others = lengths_of(held) or [0]
+    found = search_lists(held.where(length == first) if others else held, asked.where(length == first),
+                         neighbours, recall, sample, most)
+    for n in others:
+        found = found.unionByName(search_lists(held.where(length == n), asked.where(length == n),
+                                               neighbours, recall, sample, most))
+    return found
+
+
+def search_lists(held: DataFrame, asked: DataFrame, neighbours: int, recall: float, sample: int,
+                 most: int) -> DataFrame:
+    """:func:`nearest_vectors` for comparable vectors of one length."""
     # Bounded by ``sample``.
     known = sorted(bounded_sample(held, sample, "vec_id").collect())
     if len(known) < 2:

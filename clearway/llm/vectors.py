@@ -12,14 +12,18 @@ def usable(rows: DataFrame, vector: str = "embedding") -> DataFrame:
     """Rows whose vector can be compared, with the vector as doubles.
 
     Left out are vectors that are null, empty or zero or hold null or non-finite
-    components, and those whose length differs from the most common one.
+    components.
     """
     value = F.col(vector).cast("array<double>")
     finite = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = rows.withColumn(vector, value).where(
+    return rows.withColumn(vector, value).where(
         F.coalesce(finite, F.lit(False)) & F.exists(vector, lambda x: x != 0))
-    common = rows.groupBy(F.size(vector).alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size(vector) == (common["n"] if common else 0))
+
+
+def lengths_of(rows: DataFrame, vector: str = "embedding") -> list[int]:
+    """The lengths of vectors that can be compared, the most common one first: one per model in use."""
+    counted = usable(rows.select(vector), vector).groupBy(F.size(vector).alias("n")).count()
+    return [r["n"] for r in counted.orderBy(F.desc("count"), "n").collect()]
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -88,6 +88,23 @@ def test_large_noisy_group_keeps_all_links(spark):
     assert [found[i] for i in range(len(x))] == (close.sum(axis=1) - 1).tolist()
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    """Two lengths in one table; queries and rows have different common ones."""
+    dice = np.random.default_rng(8)
+    made = {i: dice.normal(size=4 if i % 2 else 6).tolist() for i in range(60)}
+    made |= {100 + i: made[i % 4] for i in range(8)}  # copies of both lengths
+    rows = spark.createDataFrame([(i, v, 1) for i, v in made.items()] + [(900, None, 1), (901, [0.0] * 4, 1)],
+                                 "vec_id long, embedding array<double>, label int")
+    asked = rows.where("vec_id % 2 = 1 or vec_id = 2")
+    cosine = lambda a, b: np.dot(a, b) / np.sqrt(np.dot(a, a) * np.dot(b, b))
+    near = {i: sorted((-cosine(v, w), j) for j, w in made.items() if j != i and len(w) == len(v)) for i, v in made.items()}
+    found = vector_search.nearest_vectors(rows, asked, neighbours=2).collect()
+    assert {r.query_id for r in found} == {i for i in made if i % 2 or i == 2}
+    assert all(abs(-near[r.query_id][r["rank"] - 1][0] - r.score) < 1e-9 for r in found)
+    links = {r.vec_id: r.n_links for r in vector_dedup.near_duplicate_vectors(rows).collect()}
+    assert links == {i: sum(-c >= 0.98 for c, _ in near[i]) for i in made} | {900: 0, 901: 0}
+
+
 def test_archives_hold_every_page(spark):
     same = "<p>" + "é" * 100
     pages = [(1, "http://a/\r\nX: y", same), (2, "http://b/", same), (3, None, None), (4, "u", ""), (5, "u", "short"),
