@@ -21,6 +21,7 @@ from clearway.functions import (
     round_half_even,
     strip_decimal_suffix,
 )
+from clearway.operators.analytics import utc_month
 
 HOUSE = ["shipment_id", "vat_no"]
 # Lines print by carton id, then line number.  Differing versions of one line
@@ -250,14 +251,15 @@ def shipment_freight_by_country(lines: DataFrame, raw: DataFrame, params: DataFr
     """Freight of all houses summed by month and delivery country, for freight invoicing.
 
     A country given by name is counted under its code if any line pairs the two
-    (the smallest code if there are several).  The month is that of the
+    (the smallest code if there are several).  The month (UTC) is that of the
     shipment's first arrival, so amendments never move freight.
     """
     plain = lambda column: F.upper(F.trim(F.coalesce(column, F.lit(""))))
     codes = (lines.select(plain("country_name").alias("name"), plain("country_code").alias("code"))
              .where("name <> '' and code <> ''").groupBy("name").agg(F.min("code").alias("code")))
-    months = raw.groupBy("shipment_id").agg(
-        F.trunc(F.min("received_at"), "month").alias("month"))
+    zone = lines.sparkSession.conf.get("spark.sql.session.timeZone")
+    months = raw.groupBy("shipment_id").agg(F.min("received_at").alias("received_at")).select(
+        "shipment_id", utc_month("received_at", zone).alias("month"))
     houses = (allocate_freight(lines, params).select(*HOUSE, "freight")
               .join(consignee_profile(lines).select(*HOUSE, plain("delivery_country").alias("name")), HOUSE)
               .join(months, "shipment_id").join(codes, "name", "left"))
