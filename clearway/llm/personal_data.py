@@ -9,6 +9,8 @@ Everything is DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,29 +40,78 @@ SHAPES = {
     "long": r"^(?:[^\p{L}0-9]*[0-9]){12}[^\p{L}]*$",
     "number": r"^(?:[^\p{L}0-9]*[0-9]){7}[^\p{L}]*$",
 }
+#: Characters of a block of text.
+BLOCK = 1000
 MENTIONS = "array<struct<start:int,end:int,token:string,before:string,shape:string,seed:int>>"
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Every number combined with all numbers before it.
+
+    Steps double: after step s a number covers the 2s numbers up to itself.  A
+    fold that appends to an array would copy the array for every number.
+    """
+    def double(done: Column, step: Column) -> Column:
+        return F.when(F.size(done) > step, F.transform(done, lambda number, i: F.when(
+            i >= step, combine(F.get(done, i - step), number)).otherwise(number))).otherwise(done)
+
+    return F.aggregate(F.array(*[F.lit(1 << i) for i in range(31)]), numbers, double)
+
+
 def located(text: Column, pattern: str) -> Column:
     """All matches in order, as structs (start, end, value, left) in characters.
 
     ``left`` is the text between the previous match and this one.
     """
-    values, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    parts = F.zip_with(F.slice(between, 1, F.size(between) - 1), values,
+    parts = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                        lambda left, value: F.struct(left.alias("left"), value.alias("value")))
-    none = F.from_json(F.lit("[]"), "array<struct<start:int,end:int,value:string,left:string>>")
 
-    def place(done: Column, part: Column) -> Column:
-        start = done["end"] + F.length(part["left"])
-        end = start + F.length(part["value"])
-        return F.struct(end.alias("end"), F.concat(done["found"], F.array(F.struct(
-            start.alias("start"), end.alias("end"), part["value"].alias("value"),
-            part["left"].alias("left")))).alias("found"))
+    def place(found: Column) -> Column:
+        ends = running(F.transform(found, lambda m: F.length(m["left"]) + F.length(m["value"])),
+                       lambda before, length: before + length)
+        return F.zip_with(found, ends, lambda m, end: F.struct(
+            (end - F.length(m["value"])).alias("start"), end.alias("end"),
+            m["value"].alias("value"), m["left"].alias("left")))
+
+    # The text after the last match has no value.
+    return bind(F.filter(parts, lambda m: m["value"].isNotNull()), place)
+
+
+def blocks(text: Column) -> Column:
+    """The text in blocks of BLOCK characters, from which :func:`cut` takes pieces."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+
 
-    return F.aggregate(parts, F.struct(F.lit(0).alias("end"), none.alias("found")), place,
-                       lambda done: done["found"])
+def cut(parts: Column, start: Column, end: Column) -> Column:
+    """Characters from ``start`` to before ``end``, without reading the text from its beginning."""
+    first = F.floor(start / BLOCK).cast("int")
+    count = F.ceil(end / BLOCK).cast("int") - first
+    return F.substring(F.array_join(F.slice(parts, first + 1, count), ""), start % BLOCK + 1, end - start)
+
+
+def replaced(text: Column, spans: Column, fill: Callable[[Column, Column], Column]) -> Column:
+    """The text with ``fill(span, covered)`` in place of every span.
+
+    Spans are in order and may overlap; ``covered`` is the end of what earlier spans cover.
+    """
+    reaches = running(F.transform(spans, lambda s: s["end"]), F.greatest)
+
+    def join(known: Column) -> Column:
+        def piece(span: Column, i: Column) -> Column:
+            covered = F.coalesce(F.get(known["reaches"], i - 1), F.lit(0))
+            return F.concat(cut(known["blocks"], covered, F.greatest(covered, span["start"])), fill(span, covered))
+
+        return F.concat(F.array_join(F.transform(known["spans"], piece), ""),
+                        F.substring(text, F.element_at(known["reaches"], -1) + 1, F.length(text)))
+
+    return F.when(F.size(spans) == 0, text).otherwise(bind(
+        F.struct(blocks(text).alias("blocks"), spans.alias("spans"), reaches.alias("reaches")), join))
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -102,36 +153,30 @@ def pattern_spans(text: Column) -> Column:
 
 def blanked(text: Column, spans: Column) -> Column:
     """The text with line breaks in place of every character of a span."""
-    def cover(done: Column, span: Column) -> Column:
-        start, end = F.greatest(done["end"], span["start"]), F.greatest(done["end"], span["end"])
-        return F.struct(end.alias("end"), F.concat(done["parts"], F.array(
-            F.substring(text, done["end"] + 1, start - done["end"]),
-            F.repeat(F.lit("\n"), end - start))).alias("parts"))
-
-    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("parts"))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, cover, lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substring(text, done["end"] + 1, F.length(text)))))
+    return replaced(text, spans, lambda span, covered: F.repeat(
+        F.lit("\n"), F.greatest(covered, span["end"]) - F.greatest(covered, span["start"])))
 
 
-def mentions(text: Column, rest: Column, spans: Column) -> Column:
+def mentions(text: Column, rest: Column, spans: Column, look_back: int, longest: int) -> Column:
     """Spans found by pattern and tokens that could be identifiers, with the word before and the shape.
 
     ``rest`` is the blanked text, in which the tokens are looked for.  ``seed`` is the
     kind of a span and null for other tokens.
     """
     def describe(start: Column, end: Column, token: Column, left: Column, seed: Column) -> Column:
-        before = F.regexp_extract(F.lower(F.right(left, F.lit(60))), r"([\p{L}0-9]+)[^\p{L}0-9]*$", 1)
-        # No address is longer than 254 characters.
-        shape = F.when(F.length(token) <= 254, F.coalesce(
+        before = F.regexp_extract(F.lower(F.right(left, F.lit(look_back))), r"([\p{L}0-9]+)[^\p{L}0-9]*$", 1)
+        shape = F.when(F.length(token) <= longest, F.coalesce(
             *[F.when(token.rlike(form), name) for name, form in SHAPES.items()]))
         return F.struct(start.alias("start"), end.alias("end"), token.alias("token"),
                         before.alias("before"), shape.alias("shape"), seed.cast("int").alias("seed"))
 
     none = F.from_json(F.lit("[]"), MENTIONS)
-    first = lambda s: F.greatest(s["start"] - 60, F.lit(0))
-    seeds = F.transform(spans, lambda s: describe(
-        s["start"], s["end"], F.substring(text, s["start"] + 1, s["end"] - s["start"]),
-        F.substring(rest, first(s) + 1, s["start"] - first(s)), s["kind"]))
+    seeds = F.when(F.size(spans) > 0, bind(
+        F.struct(blocks(text).alias("text"), blocks(rest).alias("rest"), spans.alias("spans")),
+        lambda known: F.transform(known["spans"], lambda s: describe(
+            s["start"], s["end"], cut(known["text"], s["start"], s["end"]),
+            cut(known["rest"], F.greatest(s["start"] - look_back, F.lit(0)), s["start"]), s["kind"])))
+        ).otherwise(none)
     others = F.when(rest.rlike(TOKEN), F.transform(located(rest, TOKEN), lambda m: describe(
         m["start"], m["end"], m["value"], m["left"], F.lit(None)))).otherwise(none)
     return F.filter(F.concat(seeds, others), lambda m: m["shape"].isNotNull())
@@ -175,14 +220,14 @@ def spans_by_context(scanned: DataFrame, rounds: int = 3, confidence: float = 0.
             .agg(F.collect_set(F.struct("start", "kind", "end")).alias("context_spans")))
 
 
-def scan(documents: DataFrame) -> DataFrame:
+def scan(documents: DataFrame, look_back: int, longest: int) -> DataFrame:
     """doc_id, text_hash, pattern spans and mentions of every document."""
     text = F.coalesce("text", F.lit(""))
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), text.alias("text"),
                             pattern_spans(text).alias("spans"))
     rows = rows.withColumn("rest", blanked(F.col("text"), F.col("spans")))
     return materialize(rows.select("doc_id", "text_hash", "spans", mentions(
-        F.col("text"), F.col("rest"), F.col("spans")).alias("mentions")), "identifiers")
+        F.col("text"), F.col("rest"), F.col("spans"), look_back, longest).alias("mentions")), "identifiers")
 
 
 def with_context(rows: DataFrame, found: DataFrame, text_hash: str = "text_hash", spans: str = "spans",
@@ -190,20 +235,25 @@ def with_context(rows: DataFrame, found: DataFrame, text_hash: str = "text_hash"
     """Add ``together``: the column ``spans`` and what the context of the same document gives."""
     found = found.toDF("__id", "__hash", "__more")
     same = F.col("doc_id").eqNullSafe(F.col("__id")) & F.col(text_hash).eqNullSafe(F.col("__hash"))
-    more = F.coalesce("__more", F.from_json(F.lit("[]"), SPANS))
+    # Context is looked for outside the spans of patterns, so none occurs twice.
+    all_spans = F.when(F.col("__more").isNull(), F.col(spans)).otherwise(F.array_sort(F.concat(spans, "__more")))
     return (rows.join(found, same, "left")
-            .withColumn(together, F.array_sort(F.array_union(spans, more)))
+            .withColumn(together, all_spans)
             .drop("__id", "__hash", "__more"))
 
 
-def find_personal_data(documents: DataFrame) -> DataFrame:
+def find_personal_data(documents: DataFrame, look_back: int = 60, longest: int = 254) -> DataFrame:
     """doc_id, spans (found by pattern) and all_spans (with those found by context).
 
+    Context is the last word within ``look_back`` characters before an identifier.
+    Only identifiers of up to ``longest`` characters (no e-mail address has more) teach
+    contexts or are found by them; patterns find identifiers of any length.
+
     Spans are structs (start, kind, end) in characters, the end exclusive, with
     ``kind`` as a place in KINDS; those of one kind never overlap unless context added
     one.  Null and empty texts have none; repeated rows get equal spans.
     """
-    scanned = scan(documents)
+    scanned = scan(documents, look_back, longest)
     found = materialize(spans_by_context(scanned), "context-spans")
     return with_context(scanned.drop("mentions"), found).select("doc_id", "spans", "all_spans")
 
@@ -218,25 +268,17 @@ def listed(spans: Column) -> Column:
 def masked(text: Column, spans: Column) -> Column:
     """The text with each span, or run of overlapping spans, replaced by the kind in brackets."""
     names = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])
-
-    def cover(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        apart = span["start"] >= done["end"]
-        return F.struct(F.greatest(done["end"], span["end"]).alias("end"),
-                        F.when(apart, F.concat(done["parts"], F.array(gap, F.get(names, span["kind"]))))
-                        .otherwise(done["parts"]).alias("parts"))
-
-    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("parts"))
-    return F.aggregate(spans, start, cover, lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substring(text, done["end"] + 1, F.length(text))))
+    return replaced(text, spans, lambda span, covered: F.when(
+        span["start"] >= covered, F.get(names, span["kind"])).otherwise(""))
 
 
-def mask_personal_data(documents: DataFrame) -> DataFrame:
+def mask_personal_data(documents: DataFrame, look_back: int = 60, longest: int = 254) -> DataFrame:
     """``documents`` with personal identifiers masked in the text; other columns are unchanged.
 
+    ``look_back`` and ``longest`` are those of :func:`find_personal_data`.
     Texts stay where they are: only the spans found by context are joined to them.
     """
-    found = materialize(spans_by_context(scan(documents)), "context-spans")
+    found = materialize(spans_by_context(scan(documents, look_back, longest)), "context-spans")
     text = F.coalesce("text", F.lit(""))
     rows = documents.withColumns({"__text_hash": F.xxhash64("text"), "__spans": pattern_spans(text)})
     spans = F.col("__all_spans")
