@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clearway.llm.sampling import bounded_sample
+from clearway.llm.sampling import bounded_sample, hashed_share
 
 #: Bytes of a passage.
 PASSAGE = 1000
@@ -25,35 +25,54 @@ KIND[:128] = len(KINDS)
 for number, characters in enumerate(KINDS):
     KIND[list(characters.encode())] = number
 SIDE = len(KINDS) + 2
-#: Pairs of kinds, the share of distinct words and the length of the passage.
-FEATURES = SIDE * SIDE + 2
+#: Buckets of words; the encoder learns a vector for each of them.
+WORDS = 256
+#: Pairs of kinds, buckets of words, the share of distinct words and the length of the passage.
+FEATURES = SIDE * SIDE + WORDS + 2
+
+
+def words_of(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of a text starts and a 64-bit hash of the whole word, A-Z in lower case."""
+    at = np.flatnonzero(raw > 32)
+    if not len(at):
+        return at, np.zeros(0, np.uint64)
+    first = np.flatnonzero(np.r_[True, np.diff(at) > 1])
+    place = np.arange(len(at)) - np.repeat(first, np.diff(np.r_[first, len(at)]))
+    weights = np.multiply.accumulate(np.full(place.max() + 1, 0x9E3779B97F4A7C15, np.uint64))
+    letters = raw[at].astype(np.uint64)
+    letters[(letters >= 65) & (letters <= 90)] += np.uint64(32)
+    found = np.add.reduceat((letters + np.uint64(1)) * weights[place], first)
+    return at[first], (found ^ found >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+
+
+def shares(passage: np.ndarray, feature: np.ndarray, count: int, features: int) -> np.ndarray:
+    """Square roots of the shares of each feature in the passages."""
+    found = np.bincount(passage * features + feature, minlength=count * features).reshape(count, -1)
+    return np.sqrt(found / np.maximum(found.sum(axis=1, keepdims=True), 1))
 
 
 def passages_of(text: bytes) -> np.ndarray:
-    """One row of features for every passage of a whole text; an empty text is one empty passage."""
+    """One row of features for every passage of a whole text; an empty text is one empty passage.
+
+    A word belongs to the passage in which it starts.
+    """
     raw = np.frombuffer(text, np.uint8)
     count = max(1, -(-len(raw) // PASSAGE))
     found = np.zeros((count, FEATURES), np.float32)
-    if len(raw) < 2:
+    if not len(raw):
         return found
     kinds = KIND[raw]
-    at = np.arange(len(raw) - 1) // PASSAGE
-    pairs = np.bincount(at * SIDE * SIDE + kinds[:-1] * SIDE + kinds[1:], minlength=count * SIDE * SIDE)
-    pairs = pairs.reshape(count, -1)
-    found[:, :-2] = np.sqrt(pairs / np.maximum(pairs.sum(axis=1, keepdims=True), 1))
-    # Words are told apart by their first seven bytes.
-    starts = np.flatnonzero((raw[1:] > 32) & (raw[:-1] <= 32)) + 1
-    starts = starts[starts < len(raw) - 7]
-    if len(starts):
-        word = np.zeros(len(starts), np.int64)
-        for i in range(7):
-            word = word << 8 | raw[starts + i]
-        passage = starts // PASSAGE
-        order = np.lexsort((word, passage))
-        new = np.r_[True, (np.diff(word[order]) != 0) | (np.diff(passage[order]) != 0)]
-        words = np.bincount(passage, minlength=count)
-        found[:, -2] = np.bincount(passage[order][new], minlength=count) / np.maximum(words, 1)
-    found[:, -1] = np.bincount(at, minlength=count) / PASSAGE
+    pairs = SIDE * SIDE
+    found[:, :pairs] = shares(np.arange(len(raw) - 1) // PASSAGE, kinds[:-1] * SIDE + kinds[1:], count, pairs)
+    starts, words = words_of(raw)
+    passage = starts // PASSAGE
+    found[:, pairs:-2] = shares(passage, (words >> np.uint64(56)).astype(np.int64), count, WORDS)
+    order = np.lexsort((words, passage))
+    new = np.ones(len(order), bool)
+    new[1:] = (words[order][1:] != words[order][:-1]) | (np.diff(passage[order]) != 0)
+    found[:, -2] = np.bincount(passage[order][new], minlength=count) / np.maximum(
+        np.bincount(passage, minlength=count), 1)
+    found[:, -1] = np.minimum(len(raw) - np.arange(count) * PASSAGE, PASSAGE) / PASSAGE
     return found
 
 
@@ -106,11 +125,14 @@ def fit_quality(bags: list[np.ndarray], labels: np.ndarray, hidden: int = 16, st
     return model
 
 
-def learn_quality(documents: DataFrame, labels: DataFrame, most: int = 6000) -> dict[str, np.ndarray]:
+def learn_quality(documents: DataFrame, labels: DataFrame, most: int = 6000,
+                  most_passages: int = 20_000) -> dict[str, np.ndarray]:
     """Learn from about ``most`` labelled documents, chosen by a hash of their id.
 
-    ``labels`` has doc_id and quality (0 or 1; other values are ignored).  Only the texts of
-    the sample reach the driver.  Without labels every text scores one half.
+    ``labels`` has doc_id and quality (0 or 1; other values are ignored).  Only passages of
+    the sample reach the driver, as features.  If they were more than about ``most_passages``,
+    fewer documents are taken, each still whole; one longer than that alone is not learned from.
+    Without labels every text scores one half.
     """
     known = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality") \
         .dropDuplicates(["doc_id"])
@@ -122,7 +144,11 @@ def learn_quality(documents: DataFrame, labels: DataFrame, most: int = 6000) ->
         return pa.array([passages_of(t.as_buffer().to_pybytes() if t.is_valid else b"").tobytes()
                          for t in texts], pa.binary())
 
-    rows = documents.join(sample, "doc_id").select("doc_id", "quality", encode("text").alias("x")).collect()
+    size = F.greatest(F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / PASSAGE), F.lit(1))
+    known = documents.join(sample, "doc_id").where(size <= most_passages)
+    passages = known.agg(F.sum(size)).first()[0] or 0
+    known = known.where(hashed_share("doc_id", "quality") < most_passages / max(passages, 1))
+    rows = known.select("doc_id", "quality", encode("text").alias("x")).collect()
     if not rows:
         return {k: np.zeros(s) for k, s in {
             "encode": (FEATURES, 1), "encode_bias": 1, "tell": (1, 1), "gate": (1, 1), "weigh": 1,

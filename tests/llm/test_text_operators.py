@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import functions as F
 
 from clearway.llm import byte_bpe, language, mixing, personal_data, quality, sharding, simhash
 from clearway.llm.grouping import meeting_tasks, running_totals
@@ -156,6 +157,25 @@ def test_tokens_match_the_vocabulary_and_decode(spark):
         assert bytes(r.raw).decode() == (r.text or "")
 
 
+def test_quality_tells_whole_words_apart():
+    text = "Informational informative INFORMATIVE é漢字 x end".encode()
+    starts, words = quality.words_of(np.frombuffer(text, np.uint8))
+    assert [text[i:i + 3] for i in starts] == [b"Inf", b"inf", b"INF", "é漢".encode()[:3], b"x e", b"end"]
+    assert len(set(words.tolist())) == 5 and words[1] == words[2]
+    assert quality.passages_of(text)[0, -2] == pytest.approx(5 / 6)
+    assert quality.passages_of(b"a" * 2500).shape == (3, quality.FEATURES)
+    assert not quality.passages_of(b"").any()
+
+
+def test_quality_bounds_what_it_learns_from_by_passages(spark):
+    rows = spark.createDataFrame([(i, "good text " * 300 if i % 2 else "# $ " * 700) for i in range(60)]
+                                 + [(99, "long " * 20_000)], "doc_id long, text string")
+    labels = rows.selectExpr("doc_id", "cast(doc_id % 2 as int) quality")
+    model = quality.learn_quality(rows, labels, most_passages=60)
+    found = {r.doc_id: r.s for r in rows.select("doc_id", quality.quality_score("text", model).alias("s")).collect()}
+    assert len(found) == 61 and found[1] > 0.5 > found[0]
+
+
 def test_quality_learns_from_labels(spark):
     dice = random.Random(5)
     good = lambda: " ".join("".join(dice.choices("etaoin", k=5)) for _ in range(300)) + "."
@@ -235,3 +255,29 @@ def test_empty_tables_give_empty_results(documents):
     assert language.identify_language(none, language.language_dictionaries(none)).count() == 0
     model = quality.learn_quality(none, none.selectExpr("doc_id", "size quality"))
     assert documents.select(quality.quality_score("text", model).alias("s")).where("s = 0.5").count() == documents.count()
+
+
+def test_personal_data_in_texts_with_very_many_matches(spark):
+    """Invented addresses; spans and masks of a long text equal those of the plain patterns."""
+    lines = [f"é {i} from 10.{i % 300}.{i // 250 % 250}.7, user{i}@example.org" for i in range(10_000)]
+    text = "\n".join(lines)
+    rows = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = personal_data.find_personal_data(rows).first()
+    mails = [(m.start(), 0, m.end()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    hosts = [(m.start(), 1, m.end()) for m in re.finditer(r"[0-9]+(\.[0-9]+){3}", text)
+             if all(int(part) < 256 for part in m[0].split("."))]
+    assert [tuple(s) for s in found.spans] == sorted(mails + hosts)
+    clean = text
+    assert set(found.spans) <= set(found.all_spans)
+    for start, kind, end in reversed(found.all_spans):
+        clean = clean[:start] + ["[EMAIL]", "[IP]"][kind] + clean[end:]
+    assert personal_data.mask_personal_data(rows).first().text == clean
+
+
+def test_overlapping_spans_are_masked_once(spark):
+    spans = "array(struct(0 start, 1 kind, 4 end), struct(2 start, 2 kind, 9 end), struct(3 start, 3 kind, 5 end), " \
+            "struct(9 start, 0 kind, 10 end))"
+    row = spark.sql(f"select 'ab漢defghijkl' text, {spans} spans").select(
+        personal_data.masked(F.col("text"), F.col("spans")).alias("masked"),
+        personal_data.blanked(F.col("text"), F.col("spans")).alias("blanked")).first()
+    assert row.masked == "[IP][EMAIL]kl" and row.blanked == "\n" * 10 + "kl"
