@@ -8,7 +8,7 @@ very large shipment does not land in one task) and joined back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clearway import schemas
@@ -59,6 +59,19 @@ def current_manifest(raw: DataFrame, columns: list[str] = schemas.MANIFEST_COLUM
     return current.select(*KEY, *[F.col("v")[c].alias(c) for c in rest if c in columns])
 
 
+def line_history(versions: DataFrame) -> DataFrame:
+    """One row per distinct manifest row, with how often it arrived and until when it held.
+
+    ``versions`` are manifest rows with ``copies``, so that a history and later rows can be
+    put together.  ``valid_until`` is the next later arrival of the same line; rows without
+    one are the current lines.  Copies are summed before lines are brought together.
+    """
+    later = (Window.partitionBy(*KEY).orderBy(-F.unix_micros("received_at"))
+             .rangeBetween(Window.unboundedPreceding, -1))
+    return (versions.groupBy(*schemas.MANIFEST_COLUMNS).agg(F.sum("copies").alias("copies"))
+            .withColumn("valid_until", F.min("received_at").over(later)))
+
+
 def row_hash() -> Column:
     """Hash of a whole manifest row; NULL and another value never hash alike by their place."""
     missing = [F.col(c).isNull() for c in schemas.MANIFEST_TEXT_COLUMNS]

@@ -9,6 +9,13 @@ folder.
 ``read_current_lines`` derives the current lines from it.  A batch only ever
 writes its own folder, so a stop at any point loses nothing that was stored,
 and replaying a batch gives the same table.
+
+``merge_batches`` puts the batches together as one history of every line, so that
+reading doesn't slow down with every batch.  Beside the table lie ``-stored`` (which
+batches are complete), ``-merged`` (the histories) and ``-merges`` (which batches each
+history holds).  A history counts from the moment its only row stands in ``-merges``;
+until then readers use the former one.  Merged batches and former histories are no
+longer read, and whoever keeps the store may remove them.
 """
 
 from __future__ import annotations
@@ -25,6 +32,7 @@ from clearway.sources import list_files, read_dataset, write_dataset, write_part
 from clearway.sources.tables import file_header, manifest_file_columns, scan_manifest
 
 BATCH = "batch"
+MERGE = "merge"
 BUCKET = "shipment_bucket"
 DEFAULT_BUCKETS = 64
 
@@ -80,6 +88,8 @@ def append_lines(batch: DataFrame, table: str, batch_id: int,
     """Store the rows of one batch in the versions table, in a folder of the batch's own."""
     rows = batch.select(*schemas.MANIFEST_COLUMNS).withColumn(BUCKET, shipment_bucket(n_buckets))
     write_partitioned(rows, f"{table}/{BATCH}={batch_id}", [BUCKET], ["shipment_id", "line_no"])
+    write_dataset(batch.sparkSession.range(batch_id, batch_id + 1, numPartitions=1).toDF(BATCH),
+                  f"{table}-stored/{batch_id}")
 
 
 def read_versions(spark: SparkSession, table: str) -> DataFrame:
@@ -89,9 +99,52 @@ def read_versions(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table)
 
 
+def newest_merge(spark: SparkSession, table: str) -> tuple[int, list[int]]:
+    """The number of the newest history (0: none) and the batches that it holds."""
+    merges = f"{table}-merges"
+    if not _exists(spark, f"{merges}/*"):
+        return 0, []
+    newest = read_dataset(spark, f"{merges}/*").orderBy(F.desc(MERGE)).first()
+    return newest[MERGE], newest["batches"]
+
+
+def merge_batches(spark: SparkSession, table: str) -> None:
+    """Merge all complete batches into the history of the versions table.
+
+    A batch that arrives meanwhile waits for the next merge and is read beside the
+    history until then.  A stopped merge leaves the store as it was and can be run
+    again; one merge may run at a time.  Only the numbers of batches reach the driver.
+    """
+    number, merged = newest_merge(spark, table)
+    stored = read_dataset(spark, f"{table}-stored/*")
+    waiting = sorted(r[0] for r in stored.where(~F.col(BATCH).isin(merged)).collect())
+    if not waiting:
+        return
+    columns = [*schemas.MANIFEST_COLUMNS, "copies"]
+    rows = read_versions(spark, table).where(F.col(BATCH).isin(waiting)).withColumn("copies", F.lit(1).cast("long"))
+    rows = rows.select(*columns)
+    if number:
+        rows = rows.unionByName(read_dataset(spark, f"{table}-merged/{number}").select(*columns))
+    write_dataset(manifest.line_history(rows), f"{table}-merged/{number + 1}")
+    switch = spark.range(number + 1, number + 2, numPartitions=1).toDF(MERGE)
+    write_dataset(switch.withColumn("batches", F.lit([*merged, *waiting]).cast("array<long>")),
+                  f"{table}-merges/{number + 1}")
+
+
+def read_history(spark: SparkSession, table: str) -> DataFrame:
+    """The merged history: see :func:`clearway.operators.manifest.line_history`."""
+    return read_dataset(spark, f"{table}-merged/{newest_merge(spark, table)[0]}")
+
+
 def read_current_lines(spark: SparkSession, table: str) -> DataFrame:
-    """The current lines of a versions table."""
-    return manifest.current_manifest(read_versions(spark, table))
+    """The current lines of a versions table, from its history and the batches after it."""
+    number, merged = newest_merge(spark, table)
+    versions = read_versions(spark, table)
+    if number:
+        held = read_dataset(spark, f"{table}-merged/{number}").where("valid_until is null")
+        versions = versions.where(~F.col(BATCH).isin(merged)).select(*schemas.MANIFEST_COLUMNS).unionByName(
+            held.select(*schemas.MANIFEST_COLUMNS))
+    return manifest.current_manifest(versions)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

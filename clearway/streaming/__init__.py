@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clearway.plans.ingest import merge_batches, read_history
 from clearway.plans.jobs import Inputs
 from clearway.session import run_folder
 from clearway.sources import read_dataset, write_dataset
@@ -28,7 +29,7 @@ def manifest_files(folder: str) -> str:
 
 
 __all__ = ["manifest_stream", "read_audit_table", "read_current_table", "start_audit_stream",
-           "start_current_lines", "manifest_stream_ingest", "audit_stream"]
+           "start_current_lines", "manifest_stream_ingest", "manifest_history", "audit_stream"]
 
 
 def manifest_stream_ingest(spark: SparkSession, folder: str, workdir: str | None = None) -> DataFrame:
@@ -43,6 +44,20 @@ def manifest_stream_ingest(spark: SparkSession, folder: str, workdir: str | None
     return read_current_table(spark, workdir)
 
 
+def manifest_history(spark: SparkSession, folder: str, workdir: str | None = None) -> DataFrame:
+    """Store the manifest files of ``folder`` batch by batch, merge the batches, return the history.
+
+    One row per distinct manifest row, with ``copies`` and ``valid_until``: what was known at
+    any instant are the rows received by then and valid until later.  Called again with
+    the same ``workdir`` it adds the files that came since.
+    """
+    workdir = workdir or run_folder(spark, "manifest-history")
+    start_current_lines(spark, manifest_files(folder), workdir).awaitTermination()
+    table = os.path.join(workdir, "versions")
+    merge_batches(spark, table)
+    return read_history(spark, table)
+
+
 def audit_stream(spark: SparkSession, folder: str, as_of: str,
                  workdir: str | None = None) -> DataFrame:
     """Stream the manifest files of ``folder`` through the audit; return the detail.

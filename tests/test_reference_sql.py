@@ -11,6 +11,7 @@ import os
 
 import pytest
 
+from clearway import streaming
 from clearway.plans import jobs
 from clearway.plans.reference_sql import oracle_queries
 
@@ -31,7 +32,7 @@ def test_matches_reference_sql(spark, tables, name):
     result = con.execute(oracle_queries()[name])
     expected_cols = [d[0] for d in result.description]
     expected = rows_of(result.fetchall())
-    job = getattr(jobs, name)
+    job = getattr(jobs, name, None) or getattr(streaming, name)
     dated = "as_of" in inspect.signature(job).parameters
     df = job(spark, folder, AUDIT_DATE) if dated else job(spark, folder)
     assert df.columns == expected_cols
