@@ -9,7 +9,7 @@ decimals, rounded net weights cast back to decimals before summing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from clearway.functions import (
@@ -53,24 +53,53 @@ def _net_sum(col: str = "net_kg") -> Column:
 # ---------------------------------------------------------------- house facts
 
 
+def commodity_items(lines: DataFrame) -> DataFrame:
+    """Sums and distinct product names of every house and code, from one grouped aggregate."""
+    return lines.groupBy(*HOUSE, "hs_code").agg(*_item_sums(), F.collect_set("name_en").alias("names"))
+
+
+def _item_sums() -> list[Column]:
+    return [F.sum("quantity").cast("bigint").alias("quantity"),
+            F.sum("line_value").cast("decimal(38,4)").alias("value"),
+            F.sum(F.col("net_kg").cast("decimal(38,2)")).cast("decimal(38,2)").alias("net_dec"),
+            F.sum("gross_kg").cast("decimal(38,3)").alias("gross_kg")]
+
+
+def _summed_items() -> list[Column]:
+    """Totals over several commodity items, under the items' own column names."""
+    return [F.sum("quantity").cast("bigint").alias("quantity"),
+            F.sum("value").cast("decimal(38,4)").alias("value"),
+            F.sum("net_dec").cast("decimal(38,2)").alias("net_dec"),
+            F.sum("gross_kg").cast("decimal(38,3)").alias("gross_kg")]
+
+
+def _first_line() -> Column:
+    """The line that prints first, as a struct of its printed columns."""
+    return F.min(F.struct(*DOCUMENT_ORDER))
+
+
+def _joined_names(names: str = "names") -> Column:
+    """Sorted distinct texts of several sets, joined by ', '."""
+    return F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_list(names)))), ", ")
+
+
 def house_facts(lines: DataFrame) -> DataFrame:
-    """Everything the documents need per house, from one grouped aggregate.
+    """Everything the documents need per house.
 
-    First-line importer details, totals, distinct cartons and codes, line
-    count and the house's master bills.  The documents derive headers,
-    numbers, references and freight from this one table, so the lines are
-    read and shuffled once for all of them.
+    First-line importer details, totals, distinct cartons and codes, line count,
+    product names and the house's master bills.  The lines are first combined by
+    house and code; only the cartons, of which each counts once, are counted apart,
+    over three narrow columns.
     """
-    return lines.groupBy(*HOUSE).agg(
-        F.min_by(F.struct(*PROFILE_COLUMNS), F.struct(*DOCUMENT_ORDER)).alias("profile"),
-        F.sum("quantity").cast("bigint").alias("quantity"),
-        F.sum("line_value").cast("decimal(38,4)").alias("value"),
-        F.sum(F.col("net_kg").cast("decimal(38,2)")).alias("net_dec"),
-        F.sum("gross_kg").cast("decimal(38,3)").alias("gross_kg"),
-        F.countDistinct("carton_id").alias("cartons"),
-        F.countDistinct("hs_code").alias("hs_codes"),
-        F.count(F.lit(1)).alias("lines"),
-        F.collect_set("master_bill").alias("master_bills"))
+    items = lines.groupBy(*HOUSE, "hs_code").agg(
+        *_item_sums(), F.collect_set("name_en").alias("names"), _first_line().alias("profile"),
+        F.count("*").alias("lines"), F.collect_set("master_bill").alias("master_bills"))
+    cartons = (lines.select(*HOUSE, "carton_id").distinct()
+               .groupBy(*HOUSE).agg(F.count("carton_id").alias("cartons")))
+    return items.groupBy(*HOUSE).agg(
+        F.min("profile").alias("profile"), *_summed_items(), F.count("hs_code").alias("hs_codes"),
+        F.sum("lines").alias("lines"), _joined_names().alias("descriptions"),
+        F.array_distinct(F.flatten(F.collect_list("master_bills"))).alias("master_bills")).join(cartons, HOUSE)
 
 
 def _profile_of(facts: DataFrame) -> DataFrame:
@@ -271,50 +300,33 @@ def shipment_freight_by_country(lines: DataFrame, raw: DataFrame, params: DataFr
 # ---------------------------------------------------------------- texts
 
 
-def description_lists(lines: DataFrame) -> DataFrame:
-    """Sorted distinct product names joined by ', ', per house and per house and code."""
-    names = lines.select(*HOUSE, "hs_code", "name_en").distinct()
+def description_lists(names: DataFrame) -> DataFrame:
+    """Sorted distinct product names joined by ', ', per house and per house and code.
+
+    ``names`` has a line's house, hs_code and name_en; both levels come from one pass over it.
+    """
+    sets = names.groupBy(*HOUSE, "hs_code").agg(F.collect_set("name_en").alias("names"))
+    level = F.when(F.grouping("hs_code") == 1, "house").otherwise("code")
+    return _by_code_and_house(sets).agg(level.alias("level"), _joined_names().alias("descriptions")) \
+        .select(*HOUSE, "level", "hs_code", "descriptions")
 
-    def joined() -> Column:
-        return F.array_join(F.array_sort(F.collect_set("name_en")), ", ").alias("descriptions")
 
-    code_level = names.groupBy(*HOUSE, "hs_code").agg(joined()).withColumn("level", F.lit("code"))
-    house_level = (names.select(*HOUSE, "name_en").distinct().groupBy(*HOUSE).agg(joined())
-                   .withColumn("level", F.lit("house"))
-                   .withColumn("hs_code", F.lit(None).cast("string")))
-    cols = [*HOUSE, "level", "hs_code", "descriptions"]
-    return house_level.select(*cols).unionByName(code_level.select(*cols))
+def _by_code_and_house(items: DataFrame) -> GroupedData:
+    """Groups of every house and code, and of every house; ``grouping`` tells a house from a missing code."""
+    house = [F.col(c) for c in HOUSE]
+    return items.groupingSets([[*house, F.col("hs_code")], house], *house, F.col("hs_code"))
 
 
 def hs_summary(lines: DataFrame) -> DataFrame:
     """Per house and code sums with product names, plus one total row per house.
 
-    The total rows are aggregated from the code rows, so the lines are read
-    once; money and weights stay exact, so code rows add up to the total.
+    The lines are aggregated once, by house and code; the total rows are sums of
+    those rows.  Money and weights stay exact, so code rows add up to the total.
     """
-    code_rows = lines.groupBy(*HOUSE, "hs_code").agg(
-        F.sum("quantity").cast("bigint").alias("quantity"),
-        F.sum("line_value").cast("decimal(38,4)").alias("value"),
-        F.sum(F.col("net_kg").cast("decimal(38,2)")).alias("net_dec"),
-        F.sum("gross_kg").cast("decimal(38,3)").alias("gross_kg"))
-    totals = code_rows.groupBy(*HOUSE).agg(
-        F.sum("quantity").cast("bigint").alias("quantity"),
-        F.sum("value").cast("decimal(38,4)").alias("value"),
-        F.sum("net_dec").alias("net_dec"),
-        F.sum("gross_kg").cast("decimal(38,3)").alias("gross_kg"))
-    desc = description_lists(lines)
-    code_desc = desc.filter(F.col("level") == "code").drop("level")
-    house_desc = desc.filter(F.col("level") == "house").drop("level", "hs_code")
-    cols = [*HOUSE, "is_total", "hs_code", "quantity", "value", "net_kg", "gross_kg", "descriptions"]
-    code_part = (code_rows.join(code_desc, [code_rows[c].eqNullSafe(code_desc[c]) for c in [*HOUSE, "hs_code"]])
-                 .select(*[code_rows[c] for c in [*HOUSE, "hs_code", "quantity", "value", "gross_kg"]],
-                         code_rows["net_dec"].cast("double").alias("net_kg"), "descriptions")
-                 .withColumn("is_total", F.lit(False)))
-    total_part = (totals.join(house_desc, HOUSE)
-                  .withColumn("net_kg", F.col("net_dec").cast("double"))
-                  .withColumn("hs_code", F.lit(None).cast("string"))
-                  .withColumn("is_total", F.lit(True)))
-    return code_part.select(*cols).unionByName(total_part.select(*cols))
+    rows = _by_code_and_house(commodity_items(lines)).agg(
+        (F.grouping("hs_code") == 1).alias("is_total"), *_summed_items(), _joined_names().alias("descriptions"))
+    return rows.select(*HOUSE, "is_total", "hs_code", "quantity", "value",
+                       F.col("net_dec").cast("double").alias("net_kg"), "gross_kg", "descriptions")
 
 
 # ---------------------------------------------------------------- parties
@@ -323,11 +335,10 @@ def hs_summary(lines: DataFrame) -> DataFrame:
 def consignee_profile(lines: DataFrame) -> DataFrame:
     """Importer name, ids, address and terms from each house's first line.
 
-    The first line is the lowest in document order, chosen with a ``min_by``
-    aggregate, which combines partial results on the map side.
+    The first line is the lowest in document order, chosen with an
+    aggregate that combines partial results on the map side.
     """
-    first = lines.groupBy(*HOUSE).agg(
-        F.min_by(F.struct(*PROFILE_COLUMNS), F.struct(*DOCUMENT_ORDER)).alias("p"))
+    first = lines.groupBy(*HOUSE).agg(_first_line().alias("p"))
     return first.select(*HOUSE, *[F.col(f"p.{c}").alias(c) for c in PROFILE_COLUMNS])
 
 
@@ -423,14 +434,22 @@ def packing_list(positioned: DataFrame) -> DataFrame:
 
 
 def declaration_lines(lines: DataFrame, params: DataFrame, senders: DataFrame) -> DataFrame:
-    """Customs declaration: one 27-column row per house and code."""
-    codes = hs_summary(lines).filter(~F.col("is_total"))
-    items = declaration_item_numbers(lines)
-    profile = consignee_profile(lines)
-    sender = attach_sender(params, senders).drop("sender_id")
-    same_code = [codes[c].eqNullSafe(items[c]) for c in [*HOUSE, "hs_code"]]
-    df = (codes.join(items, same_code).select(codes["*"], items["item_no"])
-          .join(profile, HOUSE).join(sender, "shipment_id", "left"))
+    """Customs declaration: one 27-column row per house and code.
+
+    Sums, product names and each code's first line come from one aggregate over the
+    lines.  The windows number a house's codes and find its first line; they run
+    over these items, so a group is bounded by the number of commodity codes.
+    """
+    house = Window.partitionBy(*HOUSE)
+    items = lines.groupBy(*HOUSE, "hs_code").agg(
+        *_item_sums(), F.collect_set("name_en").alias("names"), _first_line().alias("first")).withColumns({
+            "item_no": F.row_number().over(house.orderBy(F.col("hs_code").asc_nulls_last())).cast("int"),
+            "first": F.min("first").over(house)})
+    df = items.select(
+        *HOUSE, "hs_code", "quantity", "value", "gross_kg", "item_no", F.col("net_dec").cast("double").alias("net_kg"),
+        F.array_join(F.array_sort("names"), ", ").alias("descriptions"),
+        *[F.col(f"first.{c}").alias(c) for c in PROFILE_COLUMNS],
+    ).join(attach_sender(params, senders).drop("sender_id"), "shipment_id", "left")
     blank = F.lit("")
     return df.select(
         *HOUSE,
@@ -472,10 +491,8 @@ def house_bill_summary(lines: DataFrame, params: DataFrame, senders: DataFrame,
     :func:`house_facts` of ``lines`` if the caller already has it.
     """
     facts = house_facts(lines) if facts is None else facts
-    totals = _totals_of(facts)
-    descs = (lines.select(*HOUSE, "name_en").distinct().groupBy(*HOUSE)
-             .agg(F.array_join(F.array_sort(F.collect_set("name_en")), ", ").alias("descriptions")))
-    houses = _header_of(facts, params, senders, as_of).join(totals, HOUSE).join(descs, HOUSE)
+    totals = _totals_of(facts).join(facts.select(*HOUSE, "descriptions"), HOUSE)
+    houses = _header_of(facts, params, senders, as_of).join(totals, HOUSE)
     blanks = [F.lit("").alias(c) for c in BLANK_SUMMARY_COLUMNS]
     null_blanks = [F.lit(None).cast("string").alias(c) for c in BLANK_SUMMARY_COLUMNS]
     house_rows = houses.select(
@@ -532,11 +549,8 @@ def totals_reconciliation(lines: DataFrame, positioned: DataFrame) -> DataFrame:
 def shared_cartons(lines: DataFrame) -> DataFrame:
     """Cartons holding lines of more than one house within a shipment."""
     key = ["shipment_id", "carton_id"]
-    counts = lines.groupBy(*key).agg(
-        F.countDistinct("vat_no").alias("houses"),
-        F.count(F.lit(1)).alias("lines"),
+    cartons = lines.groupBy(*key).agg(
+        F.array_sort(F.collect_set("vat_no")).alias("vat_nos"), F.count("*").alias("lines"),
         F.countDistinct("waybill").alias("waybills"))
-    multi = counts.filter(F.col("houses") >= 2)
-    vats = (lines.select(*key, "vat_no").distinct().join(multi.select(*key), key, "left_semi")
-            .groupBy(*key).agg(F.array_sort(F.collect_list("vat_no")).alias("vat_nos")))
-    return multi.join(vats, key).select(*key, "houses", "vat_nos", "lines", "waybills")
+    return cartons.withColumn("houses", F.size("vat_nos").cast("bigint")).where("houses >= 2").select(
+        *key, "houses", "vat_nos", "lines", "waybills")

@@ -168,6 +168,12 @@ def valued_lines(current: DataFrame) -> DataFrame:
     return fill_blanks(lines.withColumns(tails) if tails else lines)
 
 
+def labelled_lines(current: DataFrame) -> DataFrame:
+    """Carton lines with normalized codes and blanks as '', for jobs that need no measures."""
+    kept = drop_uncartoned(current)
+    return fill_blanks(kept.withColumn("hs_code", normalize_hs_code("hs_code")) if "hs_code" in kept.columns else kept)
+
+
 def valued_codes(current: DataFrame) -> DataFrame:
     """Normalized codes of the carton lines."""
     return drop_uncartoned(current).select(normalize_hs_code("hs_code").alias("hs_code"))

@@ -28,8 +28,11 @@ from pyspark.sql import types as T
 
 from clearway import schemas
 from clearway.operators import manifest
+from clearway.session import materialize
 from clearway.sources import list_files, read_dataset, write_dataset, write_partitioned
-from clearway.sources.tables import file_header, manifest_file_columns, scan_manifest
+from clearway.sources.exports import file_headers
+from clearway.sources.sinks import replace_groups
+from clearway.sources.tables import file_header, file_key, manifest_file_columns, scan_manifest
 
 BATCH = "batch"
 MERGE = "merge"
@@ -51,14 +54,17 @@ def ingest_manifest_files(spark: SparkSession, source: str, table: str, quaranti
 
     Files whose header does not map onto the manifest columns are rejected
     and left untouched.  Loading a file again replaces its own lines and no
-    others.  Files are read in groups of equal header, so
+    others, also when the corrected file names other shipments or has no more lines
+    with issues.  Files are read in groups of equal header, so
     spreadsheet exports and Parquet files with column names can be mixed.
+    The headers of delimited text are read in tasks, those of Parquet files from
+    their footers.
     """
-    suffix = ".parquet" if fmt == "parquet" else ".csv"
     result = IngestResult()
+    headers = (((p, file_header(spark, p, fmt)) for p in list_files(spark, source, ".parquet"))
+               if fmt == "parquet" else file_headers(spark, source))
     groups: dict[tuple[str, ...], list[str]] = {}
-    for path in list_files(spark, source, suffix):
-        header = file_header(spark, path, fmt)
+    for path, header in headers:
         if manifest_file_columns(header) is None:
             result.rejected.append(path)
             continue
@@ -70,11 +76,13 @@ def ingest_manifest_files(spark: SparkSession, source: str, table: str, quaranti
     raw = frames[0]
     for f in frames[1:]:
         raw = raw.unionByName(f)
-    typed = manifest.ingest_manifest(raw, keep=["source_file"])
-    write_partitioned(typed.withColumn("shipment", F.col("shipment_id")), table,
-                      ["shipment", "source_file"], ["line_no"])
-    written = read_dataset(spark, table).drop("shipment", "source_file")
-    write_dataset(written.filter(F.size("issues") > 0), quarantine)
+    typed = materialize(manifest.ingest_manifest(raw, keep=["source_file"])
+                        .withColumn("shipment", F.col("shipment_id")), "typed-lines")
+    files = (spark.read.format("binaryFile").load(result.accepted)
+             .select(file_key().alias("source_file")))
+    replace_groups(typed, table, ["source_file", "shipment"], ["line_no"], files)
+    replace_groups(typed.where(F.size("issues") > 0).drop("shipment"), quarantine, ["source_file"],
+                   ["shipment_id", "line_no"], files)
     return result
 
 

@@ -73,6 +73,10 @@ class Inputs:
             return manifest.valued_lines(self.current_once.select(*manifest.KEY, *wanted))
         return manifest.valued_lines(manifest.current_manifest(self.raw_manifest, wanted, every_line=True))
 
+    def distinct_lines(self, *columns: str) -> DataFrame:
+        """Distinct values of a few manifest columns per carton line, prepared, lazy."""
+        return manifest.labelled_lines(self.current_columns("carton_id", *columns))
+
     def weighed_lines(self, *columns: str) -> DataFrame:
         """Like :meth:`line_columns` with net weights; the narrow lines are stored once."""
         wanted = [*MEASURED, *columns]
@@ -180,6 +184,11 @@ class Inputs:
     def positioned(self) -> DataFrame:
         return documents.document_positions(self.lines)
 
+    @cached_property
+    def placed(self) -> DataFrame:
+        """Like :attr:`positioned` without what depends on shipment totals, so nothing is stored."""
+        return documents.document_positions(self.valued)
+
     def house_facts(self, lines: DataFrame) -> DataFrame:
         """One row per house of ``lines`` with everything the documents need, stored.
 
@@ -446,7 +455,7 @@ def shipment_audit_summary(spark: SparkSession, folder: str, as_of: str) -> Data
 def tariff_coverage(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """Per shipment lines and value with a tariff row before and after the refresh."""
     t = Inputs(spark, folder, as_of)
-    return audit.tariff_coverage(t.valued, t.tariff, t.lookup_tariff)
+    return audit.tariff_coverage(t.line_columns(), t.tariff, t.lookup_tariff)
 
 
 # ------------------------------------------------------------ analytics
@@ -455,39 +464,40 @@ def tariff_coverage(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
 def importer_risk_profile(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """Per importer: activity and findings against the current tariff."""
     t = Inputs(spark, folder, as_of)
-    return analytics.importer_risk_profile(t.valued, t.current_tariff)
+    return analytics.importer_risk_profile(t.line_columns("vat_no"), t.current_tariff)
 
 
 def hs_code_risk_profile(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """Per code: activity, mean value per kg and benchmark."""
     t = Inputs(spark, folder, as_of)
-    return analytics.hs_code_risk_profile(t.valued, t.current_tariff)
+    return analytics.hs_code_risk_profile(t.line_columns("vat_no"), t.current_tariff)
 
 
 def monthly_undervaluation(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """Monthly undervalued lines and value per importer country."""
     t = Inputs(spark, folder, as_of)
-    return analytics.monthly_undervaluation(t.valued, t.current_tariff)
+    return analytics.monthly_undervaluation(t.line_columns("country_code", "received_at"), t.current_tariff)
 
 
 def value_per_kg_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate percentiles of value per kg per code."""
-    return analytics.value_per_kg_quantiles(Inputs(spark, folder).valued)
+    return analytics.value_per_kg_quantiles(Inputs(spark, folder).line_columns())
 
 
 def below_internal_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """Lines declared below the 10th percentile of their code's declared values."""
-    return analytics.below_internal_benchmark(Inputs(spark, folder).shared_lines)
+    return analytics.below_internal_benchmark(materialize(Inputs(spark, folder).line_columns("vat_no"), "lines"))
 
 
 def approx_importers_per_code(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct importers and shipments per code."""
-    return analytics.approx_importers_per_code(Inputs(spark, folder).valued)
+    return analytics.approx_importers_per_code(Inputs(spark, folder).line_columns("vat_no"))
 
 
 def importer_directory(spark: SparkSession, folder: str) -> DataFrame:
     """Latest known details and activity per VAT number."""
-    return analytics.importer_directory(Inputs(spark, folder).lines)
+    return analytics.importer_directory(
+        Inputs(spark, folder).line_columns("vat_no", "received_at", *analytics.DIRECTORY_COLUMNS))
 
 
 def importer_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -497,7 +507,7 @@ def importer_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def shared_cartons(spark: SparkSession, folder: str) -> DataFrame:
     """Cartons holding lines of more than one house."""
-    return documents.shared_cartons(Inputs(spark, folder).shared_lines)
+    return documents.shared_cartons(Inputs(spark, folder).line_columns("vat_no", "waybill"))
 
 
 # ------------------------------------------------------------ documents
@@ -505,81 +515,81 @@ def shared_cartons(spark: SparkSession, folder: str) -> DataFrame:
 
 def house_bill_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """House numbers per shipment in VAT-number order."""
-    return documents.house_bill_numbers(Inputs(spark, folder).lines)
+    return documents.house_bill_numbers(Inputs(spark, folder).distinct_lines("vat_no"))
 
 
 def document_order(spark: SparkSession, folder: str) -> DataFrame:
     """Position of every line within its house."""
-    return documents.document_order(Inputs(spark, folder).lines)
+    return documents.document_order(Inputs(spark, folder).valued)
 
 
 def carton_count_flag(spark: SparkSession, folder: str) -> DataFrame:
     """First-line-of-carton flags per house."""
-    flagged = documents.carton_count_flag(Inputs(spark, folder).positioned)
+    flagged = documents.carton_count_flag(Inputs(spark, folder).placed)
     return flagged.select("shipment_id", "line_no", "vat_no", "carton_id", "carton_count")
 
 
 def waybill_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of equal adjacent waybills per house."""
-    return documents.waybill_runs(Inputs(spark, folder).positioned)
+    return documents.waybill_runs(Inputs(spark, folder).placed)
 
 
 def carton_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of equal adjacent carton ids per house."""
-    return documents.carton_runs(Inputs(spark, folder).positioned)
+    return documents.carton_runs(Inputs(spark, folder).placed)
 
 
 def declaration_item_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Declaration item numbers of each house's codes."""
-    return documents.declaration_item_numbers(Inputs(spark, folder).lines)
+    return documents.declaration_item_numbers(Inputs(spark, folder).distinct_lines("vat_no", "hs_code"))
 
 
 def house_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per house totals."""
-    return documents.house_totals(Inputs(spark, folder).lines)
+    return documents.house_totals(Inputs(spark, folder).weighed_lines("vat_no"))
 
 
 def shipment_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Per shipment overview."""
-    return documents.shipment_overview(Inputs(spark, folder).lines)
+    return documents.shipment_overview(Inputs(spark, folder).line_columns("vat_no", "master_bill"))
 
 
 def allocate_freight(spark: SparkSession, folder: str) -> DataFrame:
     """Freight fee shares per house."""
     t = Inputs(spark, folder)
-    return documents.allocate_freight(t.lines, t.params)
+    return documents.allocate_freight(t.line_columns("vat_no"), t.params)
 
 
 def shipment_freight_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Freight by month and delivery country."""
     t = Inputs(spark, folder)
-    return documents.shipment_freight_by_country(t.shared_lines, t.raw_manifest, t.params)
+    return documents.shipment_freight_by_country(materialize(t.valued, "lines"), t.raw_manifest, t.params)
 
 
 def freight_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per shipment freight fee against its rounded shares."""
     t = Inputs(spark, folder)
-    return documents.freight_reconciliation(documents.allocate_freight(t.lines, t.params))
+    return documents.freight_reconciliation(documents.allocate_freight(t.line_columns("vat_no"), t.params))
 
 
 def description_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Product name lists per house and per house and code."""
-    return documents.description_lists(Inputs(spark, folder).shared_lines)
+    return documents.description_lists(Inputs(spark, folder).distinct_lines("vat_no", "hs_code", "name_en"))
 
 
 def hs_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Commodity summary per house with total rows."""
-    return documents.hs_summary(Inputs(spark, folder).shared_lines)
+    return documents.hs_summary(Inputs(spark, folder).weighed_lines("vat_no", "name_en"))
 
 
 def consignee_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Importer details per house from its first line."""
-    return documents.consignee_profile(Inputs(spark, folder).lines)
+    return documents.consignee_profile(Inputs(spark, folder).valued)
 
 
 def map_regime(spark: SparkSession, folder: str) -> DataFrame:
     """Declared regime per house."""
-    return documents.map_regime(documents.consignee_profile(Inputs(spark, folder).lines))
+    return documents.map_regime(documents.consignee_profile(Inputs(spark, folder).valued))
 
 
 def attach_sender(spark: SparkSession, folder: str) -> DataFrame:
@@ -590,13 +600,13 @@ def attach_sender(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_references(spark: SparkSession, folder: str) -> DataFrame:
     """Printed references per house."""
-    return documents.document_references(Inputs(spark, folder).lines)
+    return documents.document_references(Inputs(spark, folder).distinct_lines("vat_no", "master_bill"))
 
 
 def address_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Second address lines of sender and consignee per house."""
     t = Inputs(spark, folder)
-    return documents.address_lines(documents.consignee_profile(t.lines),
+    return documents.address_lines(documents.consignee_profile(t.valued),
                                    documents.attach_sender(t.params, t.senders))
 
 
@@ -625,7 +635,7 @@ def packing_list(spark: SparkSession, folder: str) -> DataFrame:
 def declaration_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Customs declaration rows per house and code."""
     t = Inputs(spark, folder)
-    return documents.declaration_lines(t.shared_lines, t.params, t.senders)
+    return documents.declaration_lines(t.lines, t.params, t.senders)
 
 
 def house_bill_summary(spark: SparkSession, folder: str, as_of: str) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import logging
 import os
-import time
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,8 @@ from pyspark.sql import functions as F
 from clearway.operators import audit, documents, tariff
 from clearway.plans.jobs import Inputs
 from clearway.session import materialize, run_folder
-from clearway.sources import read_dataset, write_dataset, write_partitioned
+from clearway.sources import read_dataset, write_dataset
+from clearway.sources.sinks import replace_groups
 
 AUDIT_OUTPUTS = ["detail", "hs_value_profile", "unresolved", "anti_dumping",
                  "undervalued_summary", "new_tariff_rows"]
@@ -29,7 +29,6 @@ log = logging.getLogger(__name__)
 # Partition columns of the document folders.  They are copies of
 # shipment_id and vat_no, so the data files keep the real columns and read
 # back unchanged (a blank VAT number would otherwise come back as NULL).
-RUN_DIR = "run"
 SHIPMENT_DIR = "shipment"
 IMPORTER_DIR = "importer"
 BLANK_IMPORTER = "_blank_"
@@ -66,35 +65,28 @@ def write_audit_report(inputs: Inputs, path: str) -> DataFrame:
     return _row_counts(spark, path, AUDIT_OUTPUTS)
 
 
-def _write_documents(df: DataFrame, path: str, run: int, per_house: bool, order: list[str]) -> None:
-    """Write one document output of a run, split by shipment (and importer)."""
-    importer = F.when(F.col("vat_no") != "", F.col("vat_no")) if per_house else F.lit(None)
+def _write_documents(df: DataFrame, path: str, per_house: bool, order: list[str], shipments: DataFrame) -> None:
+    """Write one document output split by shipment (and importer), in place of the shipments' earlier one."""
     keyed = df.withColumn(SHIPMENT_DIR, F.col("shipment_id"))
     if per_house:
+        importer = F.when(F.col("vat_no") != "", F.col("vat_no"))
         keyed = keyed.withColumn(IMPORTER_DIR, F.coalesce(importer, F.lit(BLANK_IMPORTER)))
-    write_partitioned(keyed, f"{path}/{RUN_DIR}={run}",
-                      [SHIPMENT_DIR, IMPORTER_DIR] if per_house else [SHIPMENT_DIR], order)
+    replace_groups(keyed, path, [SHIPMENT_DIR, IMPORTER_DIR] if per_house else [SHIPMENT_DIR], order,
+                   shipments.select(F.col("shipment_id").alias(SHIPMENT_DIR)))
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """The current documents of an output: those of the newest run of each shipment.
-
-    A later run thus replaces all documents of its shipments, also those of
-    importers that no longer occur.
-    """
-    df = read_dataset(spark, path)
-    newest = df.groupBy("shipment_id").agg(F.max(RUN_DIR).alias(RUN_DIR))
-    return df.join(newest, ["shipment_id", RUN_DIR], "left_semi").drop(RUN_DIR, SHIPMENT_DIR, IMPORTER_DIR)
+    """The documents of an output, without the columns that its folders are named after."""
+    return read_dataset(spark, path).drop(SHIPMENT_DIR, IMPORTER_DIR)
 
 
 def write_clearance_docs(inputs: Inputs, path: str) -> DataFrame:
     """Write every clearance output split by shipment and importer.
 
     Returns one row per output and shipment with its row count.  Invoice and
-    packing-list files are sorted by position within each house.
+    packing-list files are sorted by position within each house.  A later run replaces
+    all documents of its shipments, also those of importers that no longer occur.
     """
-    spark = inputs.spark
-    run = time.time_ns()
     positioned = materialize(documents.document_positions(inputs.lines), "document-lines")
     lines = positioned.drop("position", "prev_carton_id", "prev_waybill")
     params, senders, as_of = inputs.params, inputs.senders, inputs.as_of
@@ -112,12 +104,13 @@ def write_clearance_docs(inputs: Inputs, path: str) -> DataFrame:
         "house_bill_summary": (documents.house_bill_summary(lines, params, senders, as_of, facts), False,
                                ["is_total", "house_bill"]),
     }
+    shipments, counts = facts.select("shipment_id").distinct(), []
     for name, (df, per_house, order) in outputs.items():
-        _write_documents(df, os.path.join(path, name), run, per_house, order)
-    return reduce(DataFrame.unionByName, [
-        read_dataset(spark, f"{path}/{name}/{RUN_DIR}={run}").groupBy("shipment_id")
-        .agg(F.count("*").alias("rows")).select(F.lit(name).alias("output"), "shipment_id", "rows")
-        for name in outputs])
+        stored = materialize(df, name)
+        _write_documents(stored, os.path.join(path, name), per_house, order, shipments)
+        counts.append(stored.groupBy("shipment_id").agg(F.count("*").alias("rows"))
+                      .select(F.lit(name).alias("output"), "shipment_id", "rows"))
+    return reduce(DataFrame.unionByName, counts)
 
 
 def audit_report(spark: SparkSession, folder: str, as_of: str,

@@ -63,6 +63,18 @@ def file_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str | N
                 before += end - start
 
 
+def file_headers(spark: SparkSession, path: str, widest: int = 100) -> list[tuple[str, list[str]]]:
+    """Path and headers of every ``*.csv`` file below ``path``, read in tasks by one job."""
+    def headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for header, rows, before in file_parts(batches):
+            if before < 0:
+                yield pa.RecordBatch.from_arrays([rows["path"], pa.array([header], pa.list_(pa.string()))],
+                                                 ["path", "header"])
+
+    found = raw_rows(spark, path, widest).mapInArrow(headers, "path string, header array<string>")
+    return sorted((unquote(r.path), [name or "" for name in r.header]) for r in found.collect())
+
+
 def column_positions(header: list[str | None]) -> dict[str, int]:
     """Where each manifest column stands in a file, by its spreadsheet header or its own name."""
     found: dict[str, int] = {}

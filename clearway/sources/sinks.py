@@ -8,6 +8,8 @@ produced.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,10 @@ from clearway import schemas
 from clearway.sources.tables import TEXT_OPTIONS
 
 
+#: How Spark names the folder of a missing partition value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
 def write_dataset(df: DataFrame, path: str) -> None:
     """Write ``df`` to ``path`` as Parquet, replacing earlier content.
 
@@ -40,6 +46,33 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
         .parquet(path))
 
 
+def replace_groups(df: DataFrame, path: str, partition_cols: list[str], sort_cols: list[str],
+                   groups: DataFrame) -> None:
+    """Write ``df`` partitioned by ``partition_cols`` so that nothing older is left of ``groups``.
+
+    ``groups`` holds the values of the first partition column that ``df`` stands for,
+    also those without rows.  Partitions that they had before and no longer have
+    become empty; all other groups stay as they are.  A table without any rows can be
+    read all the same.  After a stop, writing again
+    completes the change.
+    """
+    spark, first = df.sparkSession, partition_cols[0]
+    write_partitioned(df, path, partition_cols, sort_cols)
+    # As declared text, a partition named 007 isn't read as a number.
+    stored = spark.read.schema(", ".join(f"{c} string" for c in partition_cols))
+    folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
+    current = df.select(*[F.col(c).cast("string").alias(c) for c in partition_cols]).distinct()
+    gone = (stored.parquet(path).select(*partition_cols, folder).distinct()
+            .join(groups.select(F.col(first).cast("string").alias(first)).distinct(), first, "left_semi")
+            .join(current, partition_cols, "left_anti"))
+    nothing = df.drop(*partition_cols).where(F.lit(False))
+    # Only folders that lost all their rows, which corrections rarely cause.
+    for row in gone.select("folder").collect():
+        write_dataset(nothing, unquote(row.folder))
+    if stored.parquet(path).isEmpty():
+        write_dataset(nothing, "/".join([path, *[f"{c}={NO_VALUE}" for c in partition_cols]]))
+
+
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     """Read back a dataset written by this module."""
     return spark.read.parquet(path)

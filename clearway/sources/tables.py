@@ -98,6 +98,11 @@ def file_stem(path: F.Column) -> F.Column:
     return F.regexp_replace(name, r"\.[^.]*$", "")
 
 
+def file_key() -> F.Column:
+    """A short name of the file that a row is read from, which tells files apart by their full path."""
+    return F.lower(F.hex(F.xxhash64("_metadata.file_path")))
+
+
 def scan_manifest(spark: SparkSession, path: str | list[str], fmt: str = "parquet",
                   with_file: bool = False) -> DataFrame:
     """Load manifest files (Parquet or CSV) with the declared manifest schema.
@@ -124,7 +129,7 @@ def scan_manifest(spark: SparkSession, path: str | list[str], fmt: str = "parque
         renamed = renamed.withColumn("shipment_id", file_stem(F.col("_metadata.file_name")))
     if "received_at" not in mapped:
         renamed = renamed.withColumn("received_at", F.col("_metadata.file_modification_time"))
-    renamed = renamed.withColumn("source_file", F.lower(F.hex(F.xxhash64("_metadata.file_path"))))
+    renamed = renamed.withColumn("source_file", file_key())
     if "line_no" not in mapped:
         # A file is one workbook's lines, so a window by file stays small.
         renamed = renamed.withColumns({"__block": F.col("_metadata.file_block_start"),

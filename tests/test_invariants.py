@@ -127,3 +127,19 @@ def test_below_internal_benchmark(spark, odd):
         assert (key in flagged) == (r.value_per_kg < p10[r.hs_code])
         if key in flagged:
             assert flagged[key].p10 == p10[r.hs_code] and flagged[key].ratio < 1
+
+
+@pytest.mark.parametrize("name", [
+    "house_bill_numbers", "document_references", "declaration_item_numbers", "consignee_profile", "map_regime",
+    "address_lines", "shipment_overview", "allocate_freight", "freight_reconciliation", "importer_directory",
+    "document_order", "carton_count_flag", "waybill_runs", "carton_runs", "description_lists", "shared_cartons"])
+def test_narrow_jobs_store_no_manifest_copy(spark, odd, monkeypatch, name):
+    stored = []
+    monkeypatch.setattr(jobs, "materialize", lambda df, purpose="stage": stored.append(df.columns) or df)
+    getattr(jobs, name)(spark, odd).count()
+    assert not stored
+
+
+@pytest.mark.parametrize("summary", [documents.hs_summary, documents.description_lists])
+def test_commodity_summary_reads_the_lines_once(spark, odd, summary):
+    assert plan_text(summary(jobs.Inputs(spark, odd).shared_lines)).count("FileScan parquet") == 1

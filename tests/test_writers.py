@@ -105,3 +105,51 @@ def test_shipment_named_after_its_file(spark, data_root, scratch):
     assert loaded.columns == schemas.MANIFEST_COLUMNS
     assert {r.shipment_id for r in loaded.select("shipment_id").distinct().collect()} == {one}
     assert loaded.count() == len(rows)
+
+
+def test_documents_of_a_later_run_replace_earlier_ones(spark, data_root, scratch):
+    """The second run lacks one importer of a shipment and another shipment altogether."""
+    folder = os.path.join(data_root, "odd")
+    out = os.path.join(scratch, "docs")
+    reports.clearance_docs(spark, folder, AUDIT_DATE, out=out)
+    before = jobs.invoice_lines(spark, folder)
+    houses = before.groupBy("shipment_id").agg(F.min("vat_no").alias("vat_no"), F.countDistinct("vat_no").alias("n"))
+    changed = houses.where("n > 1 and vat_no <> ''").orderBy("shipment_id").first()
+    inputs = jobs.Inputs(spark, folder, AUDIT_DATE)
+    inputs.raw_manifest = inputs.raw_manifest.where(
+        (F.col("shipment_id") == changed.shipment_id) & (F.coalesce("vat_no", F.lit("")) != changed.vat_no))
+    reports.write_clearance_docs(inputs, out)
+    # Whoever reads the folder itself sees the same as read_documents.
+    found = spark.read.parquet(os.path.join(out, "invoice_lines")).groupBy("shipment_id", "vat_no").count().collect()
+    gone = (changed.shipment_id, changed.vat_no)
+    expected = before.groupBy("shipment_id", "vat_no").count().collect()
+    assert sorted(map(tuple, found)) == sorted(tuple(r) for r in expected if tuple(r)[:2] != gone)
+
+
+def test_corrected_file_replaces_all_its_lines(spark, data_root, scratch):
+    """A file named two shipments, one with a bad price; its correction names one, and no issue is left."""
+    row = {c: "1" for c in schemas.MANIFEST_COLUMNS} | {"hs_code": "1234567890", "received_at": "2024-03-01"}
+    source = os.path.join(scratch, "incoming")
+    os.makedirs(source)
+
+    def write(name, *rows):
+        with open(os.path.join(source, name), "w", newline="") as fh:
+            w = csv.DictWriter(fh, schemas.MANIFEST_COLUMNS)
+            w.writeheader()
+            w.writerows([row | r for r in rows])
+
+    def load():
+        result = ingest_manifest_files(spark, source, f"{scratch}/typed", f"{scratch}/quarantine", fmt="csv")
+        assert len(result.accepted) == 2 and not result.rejected
+        return [sorted(r[0] for r in spark.read.parquet(f"{scratch}/{t}").select("shipment_id").collect())
+                for t in ("typed", "quarantine")]
+
+    write("a.csv", {"shipment_id": "007"}, {"shipment_id": "S 2/b", "unit_price": "n/a"})
+    write("b.csv", {"shipment_id": "S3", "gross_kg": "?"})
+    assert load() == [["007", "S 2/b", "S3"], ["S 2/b", "S3"]]
+    write("a.csv", {"shipment_id": "007"})
+    assert load() == [["007", "S3"], ["S3"]]
+    write("a.csv")
+    assert load() == [["S3"], ["S3"]]
+    write("b.csv", {"shipment_id": "S3"})
+    assert load() == [["S3"], []]
