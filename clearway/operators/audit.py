@@ -103,3 +103,27 @@ def tariff_coverage(lines: DataFrame, tariff: DataFrame, extended: DataFrame) ->
         F.sum(known_after.cast("long")).alias("known_after"),
         F.coalesce(F.sum(F.when(known_after, F.col("line_value"))),
                    F.lit(0)).cast("decimal(38,4)").alias("value_known_after"))
+
+
+def masked_undervaluation(lines: DataFrame, tariff: DataFrame) -> DataFrame:
+    """Lines that reach the benchmark only because they weigh less than the product usually does.
+
+    A low declared weight raises the value per kilogram.  ``typical_kg`` is the median
+    weight per piece of all lines of the product (both names, in lower case without
+    outer spaces); with it these lines would fall below their code's highest
+    benchmark.  The median is exact; its memory grows with the distinct weights per
+    piece of a product, not with its lines.
+    """
+    names = {"product_en": F.lower(F.trim("name_en")), "product_zh": F.lower(F.trim("name_zh"))}
+    weighed = lines.where("quantity > 0 and gross_kg > 0").withColumns(
+        names | {"piece_kg": F.col("gross_kg").cast("double") / F.col("quantity")}) \
+        .where("product_en <> '' or product_zh <> ''")
+    typical = weighed.groupBy(*names).agg(F.percentile("piece_kg", F.lit(0.5)).alias("typical_kg"))
+    benchmarks = tariff.groupBy("hs_code").agg(F.max("benchmark_eur_kg").alias("benchmark_eur_kg"))
+    # The comparisons that need no median come first, so few lines meet the products.
+    passing = weighed.join(benchmarks, "hs_code").where("value_per_kg >= benchmark_eur_kg")
+    return (passing.join(typical, list(names)).where("piece_kg < typical_kg")
+            .withColumn("typical_value_per_kg", F.col("unit_price").cast("double") / F.col("typical_kg"))
+            .where("typical_value_per_kg < benchmark_eur_kg")
+            .select("shipment_id", "line_no", "vat_no", "hs_code", "value_per_kg", "benchmark_eur_kg",
+                    "piece_kg", "typical_kg", "typical_value_per_kg"))

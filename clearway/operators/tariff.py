@@ -307,3 +307,34 @@ def benchmark_refresh_diff(current: DataFrame, bench: DataFrame) -> DataFrame:
     return known.join(resolved, "cn8").select(
         "hs_code", "cn8", "stored", "computed",
         (F.col("computed") - F.col("stored")).alias("diff"), "looked_up_on")
+
+
+def renewable_codes(tariff: DataFrame, latest_pages: DataFrame) -> DataFrame:
+    """The newest pages of known codes that were fetched after every lookup of the code."""
+    # A missing lookup date is the oldest.
+    looked_up = F.coalesce("looked_up_on", F.lit("0001-01-01").cast("date"))
+    known = tariff.where("hs_code is not null").groupBy("hs_code").agg(F.max(looked_up).alias("known_on"))
+    return latest_pages.join(known, "hs_code").where("fetched_on > known_on").drop("known_on")
+
+
+def renew_tariff(tariff: DataFrame, renewals: DataFrame) -> DataFrame:
+    """The tariff with all rows of a renewed code replaced by its row in ``renewals``.
+
+    ``renewals`` has at most one row per code, each of a code that the tariff has.
+    ``old_duties`` and ``old_anti_dumping`` tell what the replaced rows said; they are
+    NULL on rows that stay as they were.
+    """
+    replaced = tariff.join(renewals.select("hs_code"), "hs_code", "left_semi").groupBy("hs_code").agg(
+        F.array_sort(F.collect_set("duty")).alias("old_duties"), F.max("anti_dumping").alias("old_anti_dumping"))
+    kept = tariff.join(renewals.select("hs_code"), "hs_code", "left_anti").select(
+        *schemas.TARIFF_COLUMNS, F.lit(False).alias("renewed"))
+    new = renewals.join(replaced, "hs_code").select(
+        *schemas.TARIFF_COLUMNS, F.lit(True).alias("renewed"), "old_duties", "old_anti_dumping")
+    return kept.unionByName(new, allowMissingColumns=True)
+
+
+def changed_rates(renewed: DataFrame) -> DataFrame:
+    """The renewed codes whose duty or anti-dumping flag isn't what it was."""
+    same = F.col("old_duties").eqNullSafe(F.array("duty")) & (F.col("old_anti_dumping") == F.col("anti_dumping"))
+    return renewed.where(F.col("renewed") & ~same).select(
+        "hs_code", "old_duties", "duty", "old_anti_dumping", "anti_dumping")

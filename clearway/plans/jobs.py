@@ -18,7 +18,7 @@ from clearway.operators import (analytics, audit, classification, declarations,
 from clearway.plans.ingest import read_current_lines
 from clearway.session import materialize, run_folder
 from clearway.sources import read_table, scan_tariff
-from clearway.sources.sinks import write_tariff_text
+from clearway.sources.sinks import write_dataset, write_tariff_text
 
 #: Manifest columns that the audit's distinct combinations come from.
 AUDITED = ["carton_id", "waybill", "hs_code", "name_en", "name_zh", "unit_price", "quantity", "gross_kg"]
@@ -388,6 +388,24 @@ def save_extended_tariff(spark: SparkSession, folder: str, as_of: str, out: str
     return scan_tariff(spark, path)
 
 
+def renew_tariff(spark: SparkSession, folder: str, as_of: str, out: str | None = None) -> DataFrame:
+    """The refreshed tariff with outdated rows replaced by what newer stored pages say.
+
+    Writes two folders below ``out``, a new folder: ``tariff``, the tariff file of the next
+    run, and ``changes``, the codes whose duty or anti-dumping flag changed.  Without
+    ``out`` they last as long as the process.
+    """
+    t = Inputs(spark, folder, as_of)
+    refreshed = materialize(t.refreshed, "tariff")
+    outdated = tariff.renewable_codes(refreshed, tariff.latest_tariff_pages(t.pages, as_of))
+    rows = materialize(tariff.buildable_tariff_rows(outdated, t.translations, t.stats_raw, as_of), "renewals")
+    renewed = tariff.renew_tariff(refreshed, rows)
+    path = out or run_folder(spark, "renewed-tariff")
+    write_tariff_text(renewed.withColumn("is_new", F.col("renewed")), f"{path}/tariff")
+    write_dataset(tariff.changed_rates(renewed), f"{path}/changes")
+    return renewed
+
+
 def tariff_current(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """One current tariff row per code, newest lookup first."""
     return tariff.tariff_current(Inputs(spark, folder, as_of).refreshed)
@@ -447,6 +465,13 @@ def undervaluation_summary(spark: SparkSession, folder: str, as_of: str) -> Data
     return audit.undervaluation_summary(audit.undervalued_lines(t.detail))
 
 
+def masked_undervaluation(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
+    """Lines that pass the valuation audit only through an unusually low weight."""
+    t = Inputs(spark, folder, as_of)
+    lines = materialize(t.line_columns("vat_no", "name_en", "name_zh"), "lines")
+    return audit.masked_undervaluation(lines, t.lookup_tariff)
+
+
 def shipment_audit_summary(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """Per shipment counts of candidates and of findings."""
     return audit.shipment_audit_summary(Inputs(spark, folder, as_of).detail)
@@ -641,8 +666,7 @@ def declaration_lines(spark: SparkSession, folder: str) -> DataFrame:
 def house_bill_summary(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """Shipment summary rows with totals."""
     t = Inputs(spark, folder, as_of)
-    lines = t.shared_lines
-    return documents.house_bill_summary(lines, t.params, t.senders, as_of, t.house_facts(lines))
+    return documents.house_bill_summary(t.lines, t.params, t.senders, as_of, t.house_facts(t.lines))
 
 
 def totals_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -665,6 +689,12 @@ def suggest_hs_codes(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     return classification.suggest_hs_codes(t.line_columns("name_en", "name_zh"), t.lookup_tariff)
 
 
+def classification_conflicts(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
+    """Products declared under several codes, and what each code costs in duty."""
+    t = Inputs(spark, folder, as_of)
+    return classification.classification_conflicts(t.weighed_lines("vat_no", "name_en"), t.lookup_tariff)
+
+
 def duty_forecast(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """Expected customs duty of every declaration item."""
     t = Inputs(spark, folder, as_of)

@@ -6,14 +6,21 @@ All rows are made up for the tests.
 from __future__ import annotations
 
 import datetime
+import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from clearway import schemas
-from clearway.operators import classification, declarations, manifest
+from clearway.operators import audit, classification, declarations, manifest
+from clearway.operators import tariff as tariff_steps
 from clearway.operators.components import connected_components
 from clearway.operators.importers import importer_groups
+from clearway.plans import jobs
+from clearway.sources import scan_tariff
+
+from conftest import AUDIT_DATE
 
 DAY = datetime.datetime(2024, 3, 1)
 LATER = DAY + datetime.timedelta(days=3)
@@ -151,3 +158,57 @@ def test_usual_code_is_suggested(spark):
         dict(name_en=None, name_zh=" ", hs_code="1"), dict(name_en="known", hs_code="1")), tariff).collect()}
     assert found == {"lamp": ("灯", 2, Decimal(6), "1", 1, 0.5), "cup": ("杯", 1, Decimal(6), "2", 2, 2 / 3),
                      "new": ("", 1, Decimal(6), None, 0, None), "": ("", 1, Decimal(6), None, 0, None)}
+
+
+def test_conflicting_codes(spark):
+    """A lamp under two codes, the second on more lines; a cup under one; a tie between two codes."""
+    tariff = tariff_of(spark, ("1", "10 %", False, None), ("2", "5 %", False, None), ("2", "7 %", False, None))
+    lines = lines_of(spark, dict(name_en="Lamp ", hs_code="1"), dict(name_en="lamp", hs_code="2"),
+                     dict(name_en="LAMP", hs_code="2", vat_no="V2", unit_price="n/a"), dict(name_en="cup", hs_code="1"),
+                     dict(name_en="lamp", hs_code="TBD"), dict(name_en=" ", hs_code="1"), dict(name_en=None, hs_code="2"),
+                     dict(name_en="tie", hs_code="9", unit_price=None), dict(name_en="tie", hs_code="1"))
+    found = {(r.product_en, r.hs_code): (r.lines, r.importers, r.value, r.main_code, r.duty_eur, r.main_duty_eur)
+             for r in classification.classification_conflicts(lines, tariff).collect()}
+    assert found == {
+        ("lamp", "1"): (1, 1, Decimal(6), "2", pytest.approx(0.6), pytest.approx(0.42)),
+        ("lamp", "2"): (2, 2, Decimal(6), "2", pytest.approx(0.42), pytest.approx(0.42)),
+        ("tie", "1"): (1, 1, Decimal(6), "1", pytest.approx(0.6), pytest.approx(0.6)),
+        ("tie", "9"): (1, 1, None, "1", None, None)}
+
+
+def test_low_weight_hides_a_low_value(spark):
+    """Pieces usually weigh 2 kg and cost 2; the benchmark is 1.5 per kg."""
+    tariff = tariff_of(spark, ("1234567890", "", False, None)).withColumn("benchmark_eur_kg", F.lit(1.5))
+    weights = ["2", "2", "1", "0", "n/a", "3"]
+    lines = lines_of(spark, *[dict(name_en=" Lamp" if i % 2 else "lamp", quantity="1", gross_kg=w) for i, w in enumerate(weights)],
+                     dict(name_en="alone", quantity="1", gross_kg="1"), dict(name_en="", name_zh=None, quantity="1", gross_kg="1"))
+    found = audit.masked_undervaluation(lines, tariff.union(tariff)).collect()
+    assert [tuple(r)[1:2] + tuple(r)[4:] for r in found] == [(3, 2.0, 1.5, 1.0, 2.0, 1.0)]
+
+
+def test_renewed_tariff(spark):
+    """Code 1 has an older lookup than its page, code 2 a newer one, code 3 none, and one row no code."""
+    old, page, new = (datetime.date(year, 1, 1) for year in (2022, 2023, 2024))
+    known = tariff_of(spark, ("1", "4 %", True, old), ("1", None, False, None), ("1", "4 %", True, old), ("2", "4 %", False, new),
+                      ("2", "4 %", False, old), ("3", "5 %", False, None), (None, "x", False, None), (None, "x", False, None))
+    pages = spark.createDataFrame([(c, page, "") for c in "1234"], "hs_code string, fetched_on date, html string")
+    assert sorted(r.hs_code for r in tariff_steps.renewable_codes(known, pages).collect()) == ["1", "3"]
+    renewals = tariff_of(spark, ("1", "6 %", False, new), ("3", "5 %", False, new))
+    renewed = tariff_steps.renew_tariff(known, renewals)
+    found = sorted((r.hs_code or "", r.duty, r.renewed, r.old_duties, r.old_anti_dumping) for r in renewed.collect())
+    assert found == [("", "x", False, None, None), ("", "x", False, None, None), ("1", "6 %", True, ["4 %"], True),
+                     ("2", "4 %", False, None, None), ("2", "4 %", False, None, None), ("3", "5 %", True, ["5 %"], False)]
+    assert [tuple(r) for r in tariff_steps.changed_rates(renewed).collect()] == [("1", ["4 %"], "6 %", True, False)]
+    again = renewed.select(*schemas.TARIFF_COLUMNS)
+    assert tariff_steps.renewable_codes(again, pages).count() == 0
+
+
+def test_renewed_tariff_is_the_next_tariff_file(spark, data_root, scratch):
+    """Renewing keeps every code, and the written file holds the same rows."""
+    folder = os.path.join(data_root, "odd")
+    renewed = jobs.renew_tariff(spark, folder, AUDIT_DATE, out=f"{scratch}/next").select(*schemas.TARIFF_COLUMNS)
+    refreshed = jobs.refresh_tariff(spark, folder, AUDIT_DATE)
+    codes = lambda rows: {r.hs_code for r in rows.select("hs_code").collect()}
+    assert codes(renewed) == codes(refreshed)
+    assert codes(scan_tariff(spark, f"{scratch}/next/tariff")) == codes(refreshed)
+    assert scan_tariff(spark, f"{scratch}/next/tariff").count() == renewed.count()
