@@ -160,7 +160,7 @@ def test_whole_numbers_written_as_floats(spark):
 def test_rerun_drops_documents_of_importers_that_are_gone(spark, scratch):
     for run, vat_no in enumerate(["V1", "V2"]):
         df = spark.createDataFrame([("S1", vat_no, 1), ("S2" if run == 0 else "S1", "V3", 2)], "shipment_id string, vat_no string, position int")
-        reports._write_documents(df, os.path.join(scratch, "out"), run, True, ["position"])
+        reports._write_documents(df, os.path.join(scratch, "out"), True, ["position"], df.select("shipment_id"))
     back = reports.read_documents(spark, os.path.join(scratch, "out"))
     assert sorted(tuple(r) for r in back.collect()) == [("S1", "V2", 1), ("S1", "V3", 2), ("S2", "V3", 2)]
 
