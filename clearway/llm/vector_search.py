@@ -1,8 +1,9 @@
 """Approximate nearest neighbours over balanced posting lists.
 
 Vectors lie in posting lists around centroids; those near a border lie in
-several.  A query finds its nearest centroids in an in-memory graph and reads
-the lists whose centroids are nearly as close as the nearest one.
+several.  A query reads the lists whose centroids are nearly as close as the
+nearest one.  How near is near enough is measured: some of the queries are compared
+with every vector, and the limits are those that find their neighbours.
 """
 
 from __future__ import annotations
@@ -44,107 +45,85 @@ def balanced_centroids(x: np.ndarray, count: int) -> np.ndarray:
                            balanced_centroids(x[order[cut:]], count - count // 2)])
 
 
-@dataclass
-class CentroidGraph:
-    """Centroids, each linked to its nearest ones, searched best first."""
-
-    centroids: np.ndarray
-    neighbours: np.ndarray
-
-    @classmethod
-    def build(cls, centroids: np.ndarray, degree: int = 16) -> CentroidGraph:
-        near = distances(centroids, centroids)
-        order = np.argsort(near, axis=1, kind="stable")[:, 1:degree + 1]
-        # A link to the next centroid keeps the graph in one piece.
-        ring = (np.arange(len(centroids)) + 1) % len(centroids)
-        return cls(centroids, np.concatenate([order, ring[:, None]], axis=1))
-
-    def search(self, x: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``width`` nearest centroids found for each vector, nearest first, with distances.
-
-        All vectors walk the graph together: each opens the nearest centroid of
-        its beam that it hasn't opened yet, until the whole beam is open.
-        """
-        count, rows = len(self.centroids), np.arange(len(x))
-        width = min(width, count)
-        found = np.full((len(x), count), np.inf)
-        opened = np.zeros((len(x), count), bool)
-        start = np.zeros(len(x), np.int64)
-        found[:, 0] = distances(x, self.centroids[:1])[:, 0]
-        while True:
-            opened[rows, start[rows]] = True
-            beyond = self.neighbours[start[rows]]
-            far = np.sqrt(np.maximum(
-                2 - 2 * np.einsum("rd,rnd->rn", x[rows], self.centroids[beyond]), 0))
-            found[rows[:, None], beyond] = far
-            closed = np.where(opened[rows], np.inf, found[rows])
-            start[rows] = closed.argmin(axis=1)
-            nearest = closed[np.arange(len(rows)), start[rows]]
-            limit = np.partition(found[rows], width - 1, axis=1)[:, width - 1]
-            rows = rows[(nearest <= limit) & np.isfinite(nearest)]
-            if not len(rows):
-                break
-        order = np.argsort(found, axis=1, kind="stable")[:, :width]
-        return order, np.take_along_axis(found, order, 1)
-
-
 @dataclass
 class ListIndex:
-    """What places vectors and queries: the graph and the limits of both searches."""
+    """What places vectors and queries: the centroids and the limits of both searches."""
 
-    graph: CentroidGraph
-    replicas: int
-    border: float
+    centroids: np.ndarray
     width: int
     ratio: float
+    replicas: int = 4
+    border: float = 1.15
+
+    def nearest(self, x: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``width`` nearest centroids of each vector, nearest first, with distances."""
+        far = distances(x, self.centroids)
+        order = np.argsort(far, axis=1, kind="stable")[:, :width]
+        return order, np.take_along_axis(far, order, 1)
 
     def lists_of(self, x: np.ndarray) -> list[np.ndarray]:
         """Posting lists of each vector: the nearest, and those about as near, up to ``replicas``."""
-        order, far = self.graph.search(x, self.replicas)
+        order, far = self.nearest(x, self.replicas)
         return [o[f <= f[0] * self.border + 1e-12] for o, f in zip(order, far)]
 
     def lists_for(self, x: np.ndarray) -> list[np.ndarray]:
         """Posting lists that a query reads: those within ``ratio`` of its nearest centroid."""
-        order, far = self.graph.search(x, self.width)
+        order, far = self.nearest(x, self.width)
         return [o[f <= f[0] * self.ratio + 1e-12] for o, f in zip(order, far)]
 
 
-def fit_index(sample: np.ndarray, count: int, neighbours: int, recall: float, replicas: int = 4,
-              border: float = 1.15) -> ListIndex:
-    """Centroids from a sample, and search limits that reach ``recall`` within it.
+def true_neighbours(held: DataFrame, ids: np.ndarray, x: np.ndarray, neighbours: int) -> DataFrame:
+    """The nearest rows of all for a few queries, with their vectors, by comparing every row.
 
-    The limits are those that find that share of the sample's own nearest neighbours; in the
-    whole table neighbours are nearer, and easier to find.
+    ``place`` is the query's position in ``x``.  Each task keeps only its best rows.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score, best = np.full((len(x), 0), 0.0), np.zeros((len(x), 0, x.shape[1]))
+        for batch in batches:
+            for start in range(0, batch.num_rows, 2000):
+                some = batch.slice(start, 2000)
+                y = unit(matrix(some["embedding"]))
+                near = x @ y.T
+                near[ids[:, None] == some["vec_id"].to_numpy()[None]] = -np.inf
+                top = np.argsort(-near, axis=1)[:, :neighbours]
+                score = np.concatenate([score, np.take_along_axis(near, top, 1)], axis=1)
+                best = np.concatenate([best, y[top]], axis=1)
+                top = np.argsort(-score, axis=1)[:, :neighbours]
+                score = np.take_along_axis(score, top, 1)
+                best = np.take_along_axis(best, top[:, :, None], 1)
+        place, i = np.nonzero(np.isfinite(score))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(place), pa.array(score[place, i]), pa.array(list(best[place, i]), pa.list_(pa.float64()))],
+            ["place", "score", "embedding"])
+
+    nearest = Window.partitionBy("place").orderBy(F.desc("score"))
+    return (held.select("vec_id", "embedding").mapInArrow(compare, "place long, score double, embedding array<double>")
+            .withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= neighbours))
+
+
+def set_limits(index: ListIndex, x: np.ndarray, place: np.ndarray, friends: np.ndarray, recall: float) -> None:
+    """Let queries read as many lists as find ``recall`` of the true neighbours of some of them.
+
+    ``friends`` are these neighbours, and ``place`` says whose they are in ``x``.
     """
-    graph = CentroidGraph.build(balanced_centroids(sample, count))
-    index = ListIndex(graph, replicas, border, len(graph.centroids), np.inf)
-    asked = sample[:500]
-    near = asked @ sample.T
-    near[np.arange(len(asked)), np.arange(len(asked))] = -np.inf
-    best = np.argsort(-near, axis=1)[:, :min(neighbours, len(sample) - 1)]
-    far = distances(asked, graph.centroids)
-    place = far.argsort(axis=1).argsort(axis=1)
-    held = index.lists_of(sample)
-    ratios, places = [0.0], [0]
-    for i, friends in enumerate(best):
-        for friend in friends:
-            lists = held[friend]
-            nearest = lists[far[i, lists].argmin()]
-            ratios.append(far[i, nearest] / max(far[i].min(), 1e-12))
-            places.append(place[i, nearest])
-    index.ratio = float(np.quantile(ratios, recall))
-    index.width = int(np.quantile(places, (1 + recall) / 2)) + 1
-    return index
+    far = distances(x, index.centroids)
+    ranks = far.argsort(axis=1, kind="stable").argsort(axis=1)
+    lists = [held[ranks[i, held].argmin()] for i, held in zip(place, index.lists_of(friends))]
+    share = (1 + recall) / 2  # both limits hold at once
+    ratios = far[place, lists] / np.maximum(far.min(axis=1)[place], 1e-12)
+    index.ratio = float(np.quantile(ratios, share, method="higher"))
+    index.width = int(np.quantile(ranks[place, lists], share, method="higher")) + 1
 
 
 def nearest_vectors(rows: DataFrame, queries: DataFrame, neighbours: int = 5, recall: float = 0.97,
-                    sample: int = 20_000, most: int = 2000) -> DataFrame:
+                    sample: int = 20_000, most: int = 2000, trial: int = 400) -> DataFrame:
     """The ``neighbours`` nearest ``rows`` by cosine for every row of ``queries``.
 
     Both have vec_id and embedding.  Returns query_id, rank (from 1), vec_id and
     score, nearest first, ties to the smaller vec_id; a query never finds its
-    own vec_id.  The index is fitted on about ``sample`` vectors and holds every
-    vector; lists of more than ``most`` rows are split over tasks.  Scores are
+    own vec_id.  The centroids are fitted on about ``sample`` vectors and the index holds
+    every vector; lists of more than ``most`` rows are split over tasks.  So many lists are
+    read that about ``trial`` queries find ``recall`` of their neighbours.  Scores are
     exact cosines in double precision.  Rows without an id or with a vector
     that can't be compared (see ``vectors.usable``) take no part; of several
     query rows with one id the smallest vector counts.  Vectors are compared with
@@ -156,26 +135,32 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, neighbours: int = 5, re
     length = F.size("embedding")
     first, *others = lengths_of(held) or [0]
     found = search_lists(held.where(length == first) if others else held, asked.where(length == first),
-                         neighbours, recall, sample, most)
+                         neighbours, recall, sample, most, trial)
     for n in others:
         found = found.unionByName(search_lists(held.where(length == n), asked.where(length == n),
-                                               neighbours, recall, sample, most))
+                                               neighbours, recall, sample, most, trial))
     return found
 
 
 def search_lists(held: DataFrame, asked: DataFrame, neighbours: int, recall: float, sample: int,
-                 most: int) -> DataFrame:
+                 most: int, trial: int) -> DataFrame:
     """:func:`nearest_vectors` for comparable vectors of one length."""
     # Bounded by ``sample``.
     known = sorted(bounded_sample(held, sample, "vec_id").collect())
-    if len(known) < 2:
-        index = ListIndex(CentroidGraph(np.zeros((1, 1)), np.zeros((1, 1), np.int64)), 1, 1, 1, 1)
-    else:
+    index = ListIndex(np.zeros((1, 1)), 1, 1)
+    # Bounded by ``trial``.
+    tried = sorted(bounded_sample(asked, trial, "vec_id").collect()) if len(known) > 1 else []
+    if tried:
         count = max(1, min(len(known) // 20, math.isqrt(held.count())))
         shuffled = np.random.default_rng(3).permutation(len(known))
         x = unit(np.array([r["embedding"] for r in known]))[shuffled]
-        index = fit_index(x, count, neighbours, recall)
-    single = len(index.graph.centroids) == 1
+        index = ListIndex(balanced_centroids(x, count), count, np.inf)
+        ids, x = np.array([r["vec_id"] for r in tried]), unit(np.array([r["embedding"] for r in tried]))
+        friends = true_neighbours(held, ids, x, neighbours).collect() if count > 1 else []
+        if friends:
+            set_limits(index, x, np.array([r["place"] for r in friends]),
+                       np.array([r["embedding"] for r in friends]), recall)
+    single = len(index.centroids) == 1
 
     def placed(search: str) -> F.Column:
         @F.arrow_udf("array<int>")

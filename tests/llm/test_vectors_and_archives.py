@@ -58,6 +58,22 @@ def test_search_finds_the_nearest(vectors):
     assert vector_search.nearest_vectors(few.where("false"), few.where("false")).count() == 0
 
 
+def test_search_finds_neighbours_in_many_small_groups(spark):
+    # Invented vectors: 400 tight groups, far more than a list's neighbours.
+    dice = np.random.default_rng(5)
+    x = np.repeat(dice.normal(size=(400, 32)), 25, axis=0) + dice.normal(size=(10_000, 32)) * 0.1
+    x = x[dice.permutation(len(x))]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    asked = np.arange(0, len(x), 50)
+    near = x[asked] @ x.T
+    near[np.arange(len(asked)), asked] = -1
+    best = {(q, v) for q, own in zip(asked.tolist(), near) for v in np.argsort(-own)[:5].tolist()}
+    found = vector_search.nearest_vectors(rows, rows.where("vec_id % 50 = 0")).collect()
+    assert len(found) == len(best)
+    assert len(best & {(r.query_id, r.vec_id) for r in found}) >= 0.95 * len(best)
+
+
 def test_near_duplicates_match_brute_force(vectors):
     rows = [r for r in vectors.collect() if r.vec_id < 2000]
     close = (cosines(rows) >= 0.98) & np.equal.outer([r.label for r in rows], [r.label for r in rows])
