@@ -33,3 +33,9 @@ def test_rows_are_moved_before_they_are_grouped(spark, folder):
     current = plan(jobs.current_manifest(spark, folder))
     assert current.count("Exchange") == 1
     assert current.rindex("Aggregate") < current.index("Exchange")
+
+
+def test_history_moves_rows_once(spark, folder):
+    history = manifest.line_history(jobs.Inputs(spark, folder).raw_manifest.withColumn("copies", F.lit(1)))
+    assert plan(history).count("Exchange") == 1
+    assert sorted((r.line_no, r.copies) for r in history.collect()) == [(1, 1), (2, 1), (2, 2)]
