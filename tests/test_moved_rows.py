@@ -39,3 +39,10 @@ def test_history_moves_rows_once(spark, folder):
     history = manifest.line_history(jobs.Inputs(spark, folder).raw_manifest.withColumn("copies", F.lit(1)))
     assert plan(history).count("Exchange") == 1
     assert sorted((r.line_no, r.copies) for r in history.collect()) == [(1, 1), (2, 1), (2, 2)]
+
+
+def test_quality_report_moves_rows_once(spark, folder):
+    report = jobs.manifest_quality_report(spark, folder)
+    assert plan(report).count("Exchange") == 2  # rows by line, then counts by shipment
+    found = report.first()
+    assert (found.raw_rows, found.repeated_rows, found.superseded_rows, found.current_lines) == (4, 1, 1, 2)
