@@ -35,6 +35,12 @@ def test_rows_are_moved_before_they_are_grouped(spark, folder):
     assert current.rindex("Aggregate") < current.index("Exchange")
 
 
+def test_exported_lines_are_moved_once(spark, folder):
+    raw = jobs.Inputs(spark, folder).raw_manifest
+    lines = manifest.current_manifest(raw, whole_shipments=True).repartition("shipment_id")
+    assert plan(lines).count("Exchange") == 1 and lines.count() == 2
+
+
 def test_history_moves_rows_once(spark, folder):
     history = manifest.line_history(jobs.Inputs(spark, folder).raw_manifest.withColumn("copies", F.lit(1)))
     assert plan(history).count("Exchange") == 1
