@@ -52,3 +52,10 @@ def test_quality_report_moves_rows_once(spark, folder):
     assert plan(report).count("Exchange") == 2  # rows by line, then counts by shipment
     found = report.first()
     assert (found.raw_rows, found.repeated_rows, found.superseded_rows, found.current_lines) == (4, 1, 1, 2)
+
+
+@pytest.mark.parametrize("job", [jobs.document_order, jobs.carton_count_flag, jobs.carton_runs, jobs.waybill_runs])
+def test_positions_need_few_columns(spark, folder, job):
+    moved = [x for x in job(spark, folder)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+             if "RepartitionByExpression" in x or "Window" in x]
+    assert moved and not any("product_url" in x for x in moved)
