@@ -59,3 +59,18 @@ def test_positions_need_few_columns(spark, folder, job):
     moved = [x for x in job(spark, folder)._jdf.queryExecution().optimizedPlan().toString().splitlines()
              if "RepartitionByExpression" in x or "Window" in x]
     assert moved and not any("product_url" in x for x in moved)
+
+
+def test_new_folders_are_written_without_replacing_partitions(spark, scratch, monkeypatch):
+    replaced = []
+    write = sinks.write_partitioned
+    monkeypatch.setattr(sinks, "write_partitioned", lambda *args: replaced.append(1) or write(*args))
+    rows = spark.createDataFrame([("a", "x", 2), ("a", "y", 1), ("b", "x", 1), ("a", "x", 1)], "ship string, house string, n int")
+    out = os.path.join(scratch, "docs")
+    sinks.replace_groups(rows, out, ["ship", "house"], ["n"], rows.select("ship"))
+    assert not replaced and sorted(map(tuple, spark.read.parquet(out).select("ship", "house", "n").collect())) == sorted(
+        map(tuple, rows.collect()))
+    sinks.replace_groups(rows.where("house = 'y'"), out, ["ship", "house"], ["n"], rows.select("ship"))
+    assert replaced and spark.read.parquet(out).count() == 1
+    sinks.replace_groups(rows.where("n > 5"), f"{out}-empty", ["ship", "house"], ["n"], rows.select("ship"))
+    assert spark.read.parquet(f"{out}-empty").count() == 0
