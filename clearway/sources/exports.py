@@ -30,7 +30,7 @@ def shipment_of(path: str) -> str:
     for folder in reversed(folders):
         if folder.startswith(SHIPMENT_FOLDER):
             return unquote(folder.removeprefix(SHIPMENT_FOLDER))
-    return name.rsplit(".", 1)[0]
+    return name.removesuffix(".gz").rsplit(".", 1)[0]
 
 
 def raw_rows(spark: SparkSession, path: str, widest: int) -> DataFrame:
@@ -38,7 +38,7 @@ def raw_rows(spark: SparkSession, path: str, widest: int) -> DataFrame:
     names = [f"c{i}" for i in range(widest)]
     schema = ", ".join(f"{n} string" for n in names)
     files = (spark.read.schema(schema).options(**TEXT_OPTIONS, recursiveFileLookup="true",
-                                               pathGlobFilter="*.csv").csv(path))
+                                               pathGlobFilter="*.{csv,csv.gz}").csv(path))
     return files.select(F.col("_metadata.file_path").alias("path"),
                         F.col("_metadata.file_modification_time").alias("received_at"), *names)
 
@@ -64,7 +64,7 @@ def file_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str | N
 
 
 def file_headers(spark: SparkSession, path: str, widest: int = 100) -> list[tuple[str, list[str]]]:
-    """Path and headers of every ``*.csv`` file below ``path``, read in tasks by one job."""
+    """Path and headers of every ``*.csv`` or ``*.csv.gz`` file below ``path``, read in tasks by one job."""
     def headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for header, rows, before in file_parts(batches):
             if before < 0:
@@ -84,7 +84,7 @@ def column_positions(header: list[str | None]) -> dict[str, int]:
 
 
 def scan_exports(spark: SparkSession, path: str, widest: int = 100) -> DataFrame:
-    """All lines of the exports below ``path`` (``*.csv``) as manifest lines.
+    """All lines of the exports below ``path`` (``*.csv``, ``*.csv.gz``) as manifest lines.
 
     The shipment is that of :func:`shipment_of`, ``line_no`` the position in the
     file from 1, and ``received_at`` the time the file was last written.  Cells are
@@ -135,8 +135,11 @@ def check_exports(spark: SparkSession, path: str, widest: int = 100) -> DataFram
 
 
 def write_exports(lines: DataFrame, path: str) -> None:
-    """Write manifest lines as one export per shipment, in ``line_no`` order, under the spreadsheet headers."""
+    """Write manifest lines as one export per shipment, in ``line_no`` order, under the spreadsheet headers.
+
+    The files are compressed: as plain text they are several times larger than the manifest.
+    """
     names = {column: name for name, column in schemas.MANIFEST_HEADERS.items()}
     kept = [F.col(c).alias(names.get(c, c)) for c in lines.columns if c not in ("line_no", "received_at")]
     (lines.repartition("shipment_id").sortWithinPartitions("shipment_id", "line_no").select(*kept)
-     .write.partitionBy("shipment_id").options(**TEXT_OPTIONS, quoteAll="true", header="true").csv(path))
+     .write.partitionBy("shipment_id").options(**TEXT_OPTIONS, quoteAll="true", header="true", compression="gzip").csv(path))

@@ -5,11 +5,14 @@ from __future__ import annotations
 import datetime
 import os
 
+from pyspark.sql import functions as F
+
 from clearway import schemas
 from clearway.operators import tariff
 from clearway.sources import scan_tariff
-from clearway.sources.exports import check_exports, scan_exports, write_exports
+from clearway.sources.exports import check_exports, scan_exports, shipment_of, write_exports
 from clearway.sources.sinks import write_tariff_text
+from clearway.sources.tables import file_stem
 
 DAY = datetime.datetime(2024, 3, 1)
 #: Cells that a careless reader or writer would change.
@@ -26,6 +29,7 @@ def test_exports_come_back_as_written(spark, scratch):
     rows = [{"shipment_id": s, "line_no": 10 * i, "name_en": cell, "regime": CELLS[i % len(CELLS)], "street": ""}
             for s in ships for i, cell in enumerate([*CELLS, None], start=1)]
     write_exports(lines_of(spark, rows[::-1]), f"{scratch}/out")
+    assert all(f.endswith(".csv.gz") for _, _, files in os.walk(f"{scratch}/out") for f in files if f.startswith("part-"))
     found = scan_exports(spark, f"{scratch}/out").collect()
     assert len(found) == len(rows)
     got = {(r.shipment_id, r.line_no): (r.name_en, r.regime, r.street) for r in found}
@@ -72,3 +76,9 @@ def test_saved_tariff_is_the_next_one(spark, scratch):
     order = lambda rows: sorted(rows, key=repr)
     expected = [tuple(None if v == "" else v for v in r) for r in tariff.refresh_tariff(known, new).collect()]
     assert order(tuple(r) for r in scan_tariff(spark, f"{scratch}/tariff").collect()) == order(expected)
+
+
+def test_compressed_file_is_named_like_a_plain_one(spark):
+    names = spark.createDataFrame([("/in/S 1.csv",), ("/in/S 1.csv.gz",), ("/in/a.b.parquet",)], "path string")
+    assert [r[0] for r in names.select(file_stem(F.col("path"))).collect()] == ["S 1", "S 1", "a.b"]
+    assert shipment_of("/in/S%201.csv.gz") == shipment_of("/in/S%201.csv") == "S 1"
