@@ -23,6 +23,7 @@ from clearway import schemas
 from clearway.operators import audit, manifest
 from clearway.plans.ingest import (BATCH, BUCKET, DEFAULT_BUCKETS, append_lines, read_current_lines,
                                    read_versions, shipment_bucket)
+from clearway.plans.jobs import AUDITED
 from clearway.sources import read_dataset, write_dataset
 
 
@@ -72,7 +73,7 @@ def start_audit_stream(spark: SparkSession, source: str, workdir: str, lookup_ta
         buckets = [r[0] for r in shipments.select(shipment_bucket(n_buckets)).distinct().collect()]
         versions = read_versions(batch.sparkSession, table).where(
             F.col(BUCKET).isin(buckets) & (F.col(BATCH) <= batch_id)).join(shipments, "shipment_id", "left_semi")
-        lines = manifest.valued_lines(manifest.current_manifest(versions))
+        lines = manifest.valued_lines(manifest.current_manifest(versions, AUDITED))
         write_dataset(audit.audit_invoice(lines, lookup_tariff), f"{detail}/{BATCH}={batch_id}")
 
     return _start(manifest_stream(spark, source, max_files_per_trigger, glob), workdir, step, available_now)
