@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clearway import schemas
-from clearway.operators import manifest
+from clearway.operators import documents, manifest
 from clearway.plans import jobs
 from clearway.sources import sinks
 
@@ -74,3 +74,20 @@ def test_new_folders_are_written_without_replacing_partitions(spark, scratch, mo
     assert replaced and spark.read.parquet(out).count() == 1
     sinks.replace_groups(rows.where("n > 5"), f"{out}-empty", ["ship", "house"], ["n"], rows.select("ship"))
     assert spark.read.parquet(f"{out}-empty").count() == 0
+
+
+def test_printed_lines_store_and_move_only_printed_columns(spark, folder, monkeypatch):
+    stored = []
+    keep = jobs.materialize
+    monkeypatch.setattr(jobs, "materialize", lambda df, purpose="stage": stored.append(df.columns) or keep(df, purpose))
+    for job in (jobs.invoice_lines, jobs.packing_list, jobs.totals_reconciliation):
+        job(spark, folder).collect()
+    assert stored and not any({"street", "consignee", "tracking_no"} & set(columns) for columns in stored)
+
+
+def test_first_lines_are_found_by_house(spark, folder):
+    lines = jobs.Inputs(spark, folder).lines
+    for found in (documents.house_facts(lines), documents.declaration_lines(
+            lines, *[spark.createDataFrame([], schemas.TABLES[t]) for t in ("shipment_params", "senders")])):
+        groups = [x for x in plan(found).splitlines() if "Aggregate(" in x and "min(struct(" in x]
+        assert groups and not any("hs_code" in x.split("functions=")[0] for x in groups)
