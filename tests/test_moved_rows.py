@@ -91,3 +91,8 @@ def test_first_lines_are_found_by_house(spark, folder):
             lines, *[spark.createDataFrame([], schemas.TABLES[t]) for t in ("shipment_params", "senders")])):
         groups = [x for x in plan(found).splitlines() if "Aggregate(" in x and "min(struct(" in x]
         assert groups and not any("hs_code" in x.split("functions=")[0] for x in groups)
+
+
+def test_moved_lines_stay_in_many_partitions(spark, folder):
+    moved = manifest.lines_together(jobs.Inputs(spark, folder).raw_manifest)
+    assert moved.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
